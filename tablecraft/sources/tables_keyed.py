@@ -1,0 +1,114 @@
+"""Keyed tables on plain Parquet that accept batches idempotently.
+
+`UpsertTable` is merge-on-read: each batch is written, whole, to its own folder named by batch id
+(re-running a batch overwrites exactly that folder), and a read keeps the newest version of every
+key across all batches. A batch write costs only the batch, never a rewrite of the table, and the
+result does not depend on the order in which batches arrive.
+
+`IncrementalSummary` keeps a small aggregate table current. Each merge records the ids it applied
+and writes a new summary version; a version counts only once Spark has committed it (its
+`_SUCCESS` marker exists), so a merge that fails half way is simply redone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tablecraft.sources.workspace import list_dirs, path_exists
+
+
+def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """The row with the greatest `order` per key (one row even on ties)."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() if isinstance(c, str) else c for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+class UpsertTable:
+    """A table keyed by `keys` in which the row with the greatest `version` columns wins."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], version: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.version = version
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores one batch; writing the same batch id again replaces it, so re-runs change nothing."""
+        slim = latest_per_key(batch, self.keys, self.version)
+        slim.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id):012d}")
+
+    def read(self) -> DataFrame:
+        """The current table: newest version per key over every stored batch."""
+        if not path_exists(self.spark, self.root):
+            raise FileNotFoundError(self.root)
+        stored = self.spark.read.option("basePath", self.root).parquet(self.root)
+        order = [F.col(c).desc() for c in self.version] + [F.col("batch").desc()]
+        w = Window.partitionBy(*self.keys).orderBy(*order)
+        return stored.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch")
+
+
+class IncrementalSummary:
+    """An aggregate table kept current batch by batch, applying each source id exactly once.
+
+    `summarize(df)` turns source rows into partial aggregate rows keyed by `keys`; `combine(a, b)`
+    column expressions add two partial rows. Both must be associative, like sums and counts.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        id_col: str,
+        id_type: T.DataType,
+        keys: list[str],
+        summarize: Callable[[DataFrame], DataFrame],
+        measures: dict[str, str],
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.id_col = id_col
+        self.id_schema = T.StructType([T.StructField(id_col, id_type)])
+        self.keys = keys
+        self.summarize = summarize
+        self.measures = measures  # measure column -> Spark SQL type it is stored as
+
+    def _committed(self) -> list[int]:
+        versions = []
+        for d in list_dirs(self.spark, f"{self.root}/summary"):
+            if d.startswith("v=") and path_exists(self.spark, f"{self.root}/summary/{d}/_SUCCESS"):
+                versions.append(int(d[2:]))
+        return sorted(versions)
+
+    def read(self) -> DataFrame:
+        versions = self._committed()
+        if not versions:
+            raise FileNotFoundError(f"{self.root} holds no committed summary")
+        return self.spark.read.parquet(f"{self.root}/summary/v={versions[-1]:08d}")
+
+    def merge(self, batch: DataFrame) -> None:
+        """Adds the rows of `batch` whose ids were not merged before, then commits a new version."""
+        versions = self._committed()
+        current = versions[-1] if versions else 0
+        fresh = batch.dropDuplicates([self.id_col])
+        if versions:
+            seen = self.spark.read.schema(self.id_schema).parquet(
+                *[f"{self.root}/ids/v={v:08d}" for v in versions]
+            )
+            fresh = fresh.join(seen, self.id_col, "left_anti")
+        fresh = fresh.persist()
+        nxt = current + 1
+        fresh.select(self.id_col).write.mode("overwrite").parquet(f"{self.root}/ids/v={nxt:08d}")
+        delta = self.summarize(fresh)
+        if versions:
+            merged = self.read().unionByName(delta)
+        else:
+            merged = delta
+        out = merged.groupBy(*self.keys).agg(
+            *[F.sum(m).cast(t).alias(m) for m, t in self.measures.items()]
+        )
+        out.write.mode("overwrite").parquet(f"{self.root}/summary/v={nxt:08d}")
+        fresh.unpersist()
