@@ -23,7 +23,7 @@ def parse_strict_date(c, fmt: str) -> Column:
     """Parses text in exactly one datetime pattern; any other shape or an impossible date gives NULL."""
     c = _col(c)
     shape = DATE_SHAPES.get(fmt)
-    parsed = F.try_to_date(c, F.lit(fmt))
+    parsed = F.try_to_date(c, fmt)
     if shape is None:
         return parsed
     return F.when(c.rlike(shape), parsed)

@@ -32,7 +32,7 @@ def top_rows_per_group(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return (
         df.join(best, keys)
         .where(F.col(value) == F.col("_best"))
-        .drop("_best")
+        .select(*df.columns)
     )
 
 
@@ -44,7 +44,7 @@ def nth_highest(df: DataFrame, keys: list[str], value: str, n: int = 2) -> DataF
     distinct = df.select(*keys, value).where(F.col(value).isNotNull()).distinct()
     w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
     nth = distinct.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") == n).drop("_r")
-    return df.join(nth, [*keys, value], "left_semi")
+    return df.join(nth, [*keys, value], "left_semi").select(*df.columns)
 
 
 def nth_highest_enriched(df: DataFrame, dim: DataFrame, key: str, value: str, take: list[str], n: int = 2) -> DataFrame:
