@@ -1,6 +1,5 @@
 """String, array and record-splitting operators."""
 
-from __future__ import annotations
 
 from collections.abc import Callable
 
