@@ -38,14 +38,14 @@ class UpsertTable:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Stores one batch; writing the same batch id again replaces it, so re-runs change nothing."""
-        slim = latest_per_key(batch, self.keys, self.version)
+        slim = latest_per_key(batch, self.keys, self.version) if self.version else batch.dropDuplicates(self.keys)
         slim.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id):012d}")
 
     def read(self) -> DataFrame:
         """The current table: newest version per key over every stored batch."""
         if not path_exists(self.spark, self.root):
             raise FileNotFoundError(self.root)
-        stored = self.spark.read.option("basePath", self.root).parquet(self.root)
+        stored = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
         order = [F.col(c).desc() for c in self.version] + [F.col("batch").desc()]
         w = Window.partitionBy(*self.keys).orderBy(*order)
         return stored.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch")
