@@ -44,7 +44,7 @@ SERVER_LOG_PARSE_CTE = _PARSE_TEMPLATE.format(
     labels=",\n    ".join(_LABEL_TEMPLATE.format(l=lbl, n=len(lbl) + 2) for lbl in ["excess", "client", "server", "request", "host"])
 )
 
-SERVER_LOG_CSV_PARSE_TEMPLATE = f"WITH {SERVER_LOG_PARSE_CTE.strip()} SELECT * FROM y"
+SERVER_LOG_CSV_PARSE_SQL = f"WITH {SERVER_LOG_PARSE_CTE.strip()} SELECT * FROM y"
 
 
 def server_error_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,10 +69,10 @@ def post_json_flatten_from(spark: SparkSession, path: str, schema=None) -> DataF
 
 
 POST_JSON_FLATTEN_SQL = """
-WITH m AS (SELECT post_id, user_id, created_at, msg, is_deleted, reactions, unnest(media) AS m FROM posts)
+WITH x AS (SELECT post_id, user_id, created_at, msg, is_deleted, reactions, unnest(media) AS md FROM posts)
 SELECT post_id, user_id, created_at, msg, is_deleted, reactions.likes AS reactions_likes,
        reactions.dislikes AS reactions_dislikes, reactions.user_action AS reactions_user_action,
-       m.media_id AS media_id, m.media_type AS media_media_type, m.name AS media_name, m.url AS media_url,
-       m.like_count AS media_like_count, m.created_at AS media_created_at, m.place AS media_place
-FROM m
+       md.media_id AS media_id, md.media_type AS media_media_type, md.name AS media_name, md.url AS media_url,
+       md.like_count AS media_like_count, md.created_at AS media_created_at, md.place AS media_place
+FROM x
 """

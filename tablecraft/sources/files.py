@@ -39,6 +39,7 @@ def csv_parse_modes(
         .option("quote", '"')
         .option("escape", '"')
         .option("columnPruning", False)
+        .option("recursiveFileLookup", True)
     )
     if mode.upper() == "PERMISSIVE":
         schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])

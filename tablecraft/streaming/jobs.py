@@ -9,6 +9,9 @@ re-run micro-batch replaces its own output.
 
 from __future__ import annotations
 
+import json
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +22,22 @@ from tablecraft.functions.columns import minutes_between, norm_text
 from tablecraft.sources.tables_keyed import UpsertTable
 
 
+def _epoch_ntz() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def event_time(col: str) -> F.Column:
+    """A TIMESTAMP_NTZ column as an absolute TIMESTAMP for watermarks and windows, independent of the
+    session time zone (wall-clock microseconds are taken as UTC microseconds)."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), F.col(col)))
+
+
+def wall_clock(col) -> F.Column:
+    """The inverse of `event_time`: an absolute TIMESTAMP back to TIMESTAMP_NTZ."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch_ntz())
+
+
 def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
@@ -38,7 +57,12 @@ def stream_event_dedup(spark: SparkSession, source: str, schema: T.StructType, s
     only until the arrival-time watermark passes it by `delay`: the state stays bounded.
     """
     events = _source(spark, source, schema, files_per_batch)
-    clean = events.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
+    clean = (
+        events.withColumn("_arrival", event_time("received_at"))
+        .withWatermark("_arrival", delay)
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .drop("_arrival")
+    )
     _run(clean.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.schema(schema).parquet(sink)
 
@@ -61,8 +85,9 @@ def stream_sensor_window_stats(spark: SparkSession, source: str, schema: T.Struc
     """
     readings = _source(spark, source, schema, files_per_batch)
     stats = (
-        readings.withWatermark("reading_ts", lateness)
-        .groupBy("sensor_id", "metric", F.window("reading_ts", "10 minutes").alias("w"))
+        readings.withColumn("_et", event_time("reading_ts"))
+        .withWatermark("_et", lateness)
+        .groupBy("sensor_id", "metric", F.window("_et", "10 minutes").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count("reading").alias("n_readings"),
@@ -70,7 +95,7 @@ def stream_sensor_window_stats(spark: SparkSession, source: str, schema: T.Struc
             F.min("reading").alias("min_reading"),
             F.max("reading").alias("max_reading"),
         )
-        .select("sensor_id", "metric", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        .select("sensor_id", "metric", wall_clock("w.start").alias("window_start"), wall_clock("w.end").alias("window_end"),
                 "n_rows", "n_readings", "avg_reading", "min_reading", "max_reading")
     )
     table = UpsertTable(spark, table_root, ["sensor_id", "metric", "window_start"], [])
@@ -110,29 +135,90 @@ def resolve_growing_sessions(rows: DataFrame, key: str, start: str, end: str) ->
     )
 
 
+USER_SESSIONS_STATE = T.StructType([T.StructField("sessions", T.StringType())])
+USER_SESSION_ROW = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("session_start", T.TimestampNTZType()),
+    T.StructField("session_end", T.TimestampNTZType()),
+    T.StructField("n_events", T.LongType()),
+])
+
+
+def merge_gap_sessions(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, gap_us: int):
+    """Merges intervals [start, last] (microseconds) whose gap is at most `gap_us` into sessions."""
+    order = np.argsort(starts, kind="stable")
+    s, l_, n = starts[order], lasts[order], counts[order]
+    reach = np.maximum.accumulate(l_)
+    new = np.ones(len(s), dtype=bool)
+    new[1:] = (s[1:] - reach[:-1]) > gap_us
+    group = np.cumsum(new) - 1
+    k = int(group[-1]) + 1 if len(group) else 0
+    out_s = np.full(k, np.iinfo("int64").max)
+    out_l = np.full(k, np.iinfo("int64").min)
+    np.minimum.at(out_s, group, s)
+    np.maximum.at(out_l, group, l_)
+    out_n = np.bincount(group, weights=n, minlength=k).astype("int64")
+    return out_s, out_l, out_n
+
+
+def _user_session_folder(gap_us: int):
+    def fold(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        saved = json.loads(state.get[0]) if state.exists else [[], [], []]
+        starts, lasts, counts = [np.asarray(saved[i], dtype="int64") for i in range(3)]
+        for pdf in batches:
+            ts = pdf["event_ts"].to_numpy(dtype="datetime64[us]").astype("int64")
+            starts = np.concatenate([starts, ts])
+            lasts = np.concatenate([lasts, ts])
+            counts = np.concatenate([counts, np.ones(len(ts), dtype="int64")])
+        s, l_, n = merge_gap_sessions(starts, lasts, counts, gap_us)
+        out = pd.DataFrame({
+            "user_id": np.full(len(s), key[0], dtype="int64"),
+            "session_start": s.astype("datetime64[us]"),
+            "session_end": (l_ + gap_us).astype("datetime64[us]"),
+            "n_events": n,
+        })
+        watermark_us = int(state.getCurrentWatermarkMs()) * 1000
+        live = (l_ + gap_us) >= watermark_us
+        if live.any():
+            state.update((json.dumps([s[live].tolist(), l_[live].tolist(), n[live].tolist()]),))
+            state.setTimeoutTimestamp(int((l_[live].max() + gap_us) // 1000) + 1)
+        else:
+            state.remove()
+        yield out
+
+    return fold
+
+
 def stream_session_windows(spark: SparkSession, source: str, schema: T.StructType, table_root: str,
                            checkpoint: str, gap_minutes: int = 30, lateness: str = "7 days",
                            files_per_batch: int = 2) -> DataFrame:
     """Per-user activity sessions split by more than `gap_minutes` of silence, from a late-arriving stream.
 
-    A gap of exactly `gap_minutes` continues a session, so the session window's gap is one
-    microsecond longer. session_end is the last event plus the gap.
+    Each user's open sessions are kept in state as intervals; a micro-batch merges its events into
+    them (a late event may join two sessions) and publishes the user's current sessions. A session
+    is evicted once the event-time watermark has passed its end, since no accepted event can reach
+    it any more. Superseded versions are dropped when the table is read. A gap of exactly
+    `gap_minutes` continues a session; session_end is the last event plus the gap.
     """
+    gap_us = int(gap_minutes) * 60 * 1_000_000
     events = _source(spark, source, schema, files_per_batch)
-    gap = f"{gap_minutes} minutes 1 microsecond"
     sessions = (
-        events.withWatermark("event_ts", lateness)
+        events.withColumn("_et", event_time("event_ts"))
+        .withWatermark("_et", lateness)
         .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy("user_id", F.session_window("event_ts", gap).alias("s"))
-        .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("_last"), F.count(F.lit(1)).alias("n_events"))
-        .select("user_id", "session_start",
-                (F.col("_last") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")).alias("session_end"), "n_events")
+        .select("user_id", "event_ts", "_et")
+        .groupBy("user_id")
+        .applyInPandasWithState(_user_session_folder(gap_us), USER_SESSION_ROW, USER_SESSIONS_STATE, "append",
+                                GroupStateTimeout.EventTimeTimeout)
     )
 
     def store(df, batch_id):
         df.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite").parquet(f"{table_root}/batch={int(batch_id):012d}")
 
-    _run(sessions.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+    _run(sessions.writeStream.outputMode("append").foreachBatch(store), checkpoint)
     stored = spark.read.parquet(f"{table_root}/batch=*")
     return resolve_growing_sessions(stored, "user_id", "session_start", "session_end").select(
         "user_id", "session_start", "session_end", "n_events"
@@ -184,9 +270,10 @@ def stream_zombie_sessions(spark: SparkSession, source: str, schema: T.StructTyp
     """
     events = _source(spark, source, schema, files_per_batch).where(F.col("session_id").isNotNull())
     counts = (
-        events.withWatermark("event_ts", lateness)
+        events.withColumn("_et", event_time("event_ts"))
+        .withWatermark("_et", lateness)
         .dropDuplicatesWithinWatermark(["event_id"])
-        .select("session_id", "event_ts", "user_id", norm_text("event_type").alias("kind"))
+        .select("session_id", "event_ts", "_et", "user_id", norm_text("event_type").alias("kind"))
         .groupBy("session_id")
         .applyInPandasWithState(_fold_session, SESSION_ROW, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
