@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_FLUSH_ROWS = 2_000_000
+_FLUSH_ROWS = 4_000_000
+_BLOCK_ROWS = 500_000
 
 
 def _pairs_of_sorted(baskets: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,50 +38,84 @@ def _pairs_of_sorted(baskets: np.ndarray, items: np.ndarray) -> tuple[np.ndarray
     return np.concatenate(firsts), np.concatenate(seconds)
 
 
+_CODE_BITS = 31
+
+
+def _reduce(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Adds up the counts of equal (a, b) pairs.
+
+    Non-negative integer items below 2**31 are packed into one int64 code and reduced with a sort;
+    other item types go through a pandas group-by.
+    """
+    if len(a) == 0:
+        return a, b, n
+    if a.dtype.kind in "iu" and a.min() >= 0 and b.min() >= 0 and max(a.max(), b.max()) < (1 << _CODE_BITS):
+        codes = (a.astype("int64") << _CODE_BITS) | b.astype("int64")
+        uniq, inverse = np.unique(codes, return_inverse=True)
+        total = np.bincount(inverse, weights=n, minlength=len(uniq)).astype("int64")
+        return (uniq >> _CODE_BITS).astype(a.dtype), (uniq & ((1 << _CODE_BITS) - 1)).astype(b.dtype), total
+    g = pd.DataFrame({"_a": a, "_b": b, "_n": n}).groupby(["_a", "_b"], as_index=False, sort=False)["_n"].sum()
+    return g["_a"].to_numpy(), g["_b"].to_numpy(), g["_n"].to_numpy(dtype="int64")
+
+
 def pair_counts(
     df: DataFrame,
     basket: str,
     item: str,
     min_count: int = 1,
     out: tuple[str, str, str] = ("item_1", "item_2", "basket_count"),
+    block_rows: int = _BLOCK_ROWS,
 ) -> DataFrame:
-    """One row per pair item_1 < item_2 with the number of distinct baskets holding both, kept from `min_count`."""
+    """One row per pair item_1 < item_2 with the number of distinct baskets holding both, kept from `min_count`.
+
+    Each task reads its sorted slice in blocks of about `block_rows` rows; a basket cut by a
+    block border is carried into the next block.
+    """
     item_type = df.schema[item].dataType
-    basket_type = df.schema[basket].dataType
     distinct = df.select(basket, item).where(F.col(basket).isNotNull() & F.col(item).isNotNull()).distinct()
     sliced = distinct.repartition(basket).sortWithinPartitions(basket, item)
     schema = T.StructType(
         [T.StructField("_a", item_type), T.StructField("_b", item_type), T.StructField("_n", T.LongType())]
     )
-    del basket_type
 
     def count(batches):
-        partial = []
+        acc_a, acc_b, acc_n = [], [], []
         held = 0
         carry = None
+
+        def add(frame):
+            nonlocal held
+            a, b = _pairs_of_sorted(frame[basket].to_numpy(), frame[item].to_numpy())
+            if len(a):
+                ra, rb, rn = _reduce(a, b, np.ones(len(a), dtype="int64"))
+                acc_a.append(ra)
+                acc_b.append(rb)
+                acc_n.append(rn)
+                held += len(ra)
+
+        pending, pending_rows = [], 0
         for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last = pdf[basket].iloc[-1]
-            tail = pdf[basket].to_numpy() == last
-            carry = pdf[tail]
-            body = pdf[~tail]
-            a, b = _pairs_of_sorted(body[basket].to_numpy(), body[item].to_numpy())
-            if len(a):
-                partial.append(pd.DataFrame({"_a": a, "_b": b}).value_counts().rename("_n").reset_index())
-                held += len(partial[-1])
+            pending.append(pdf)
+            pending_rows += len(pdf)
+            if pending_rows < block_rows:
+                continue
+            block = pd.concat(([carry] if carry is not None else []) + pending, ignore_index=True)
+            pending, pending_rows = [], 0
+            tail = block[basket].to_numpy() == block[basket].iloc[-1]
+            carry = block[tail]
+            add(block[~tail])
             if held > _FLUSH_ROWS:
-                merged = pd.concat(partial).groupby(["_a", "_b"], as_index=False)["_n"].sum()
-                partial, held = [merged], len(merged)
+                ra, rb, rn = _reduce(np.concatenate(acc_a), np.concatenate(acc_b), np.concatenate(acc_n))
+                acc_a, acc_b, acc_n, held = [ra], [rb], [rn], len(ra)
+        if pending:
+            carry = pd.concat(([carry] if carry is not None else []) + pending, ignore_index=True)
         if carry is not None and len(carry):
-            a, b = _pairs_of_sorted(carry[basket].to_numpy(), carry[item].to_numpy())
-            if len(a):
-                partial.append(pd.DataFrame({"_a": a, "_b": b}).value_counts().rename("_n").reset_index())
-        if partial:
-            merged = pd.concat(partial).groupby(["_a", "_b"], as_index=False)["_n"].sum()
-            yield merged.astype({"_n": "int64"})
+            add(carry)
+        if acc_a:
+            ra, rb, rn = _reduce(np.concatenate(acc_a), np.concatenate(acc_b), np.concatenate(acc_n))
+            yield pd.DataFrame({"_a": ra, "_b": rb, "_n": rn})
 
     a, b, n = out
     return (

@@ -9,14 +9,9 @@ re-run micro-batch replaces its own output.
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tablecraft.functions.columns import minutes_between, norm_text
 from tablecraft.sources.tables_keyed import UpsertTable
@@ -119,169 +114,94 @@ def stream_account_balances(spark: SparkSession, source: str, schema: T.StructTy
     return table.read()
 
 
-def resolve_growing_sessions(rows: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    """Keeps each key's final sessions from a log of session updates.
+def sessions_from_buckets(buckets: DataFrame, key: str, gap_us: int) -> DataFrame:
+    """Joins per-key time buckets (first, last, n) into gap sessions.
 
-    A session only grows as events arrive, so every earlier version of it lies inside the final
-    one; a row whose interval is covered by an earlier-starting or wider row of the same key is a
-    superseded version. Ties go to the later micro-batch.
+    Buckets are no wider than the gap, so no two events inside one bucket are more than the gap
+    apart; a session can only end between one bucket's last event and the next non-empty bucket's
+    first event. A key's bucket count is bounded by its active time, not by its number of events.
     """
-    w = Window.partitionBy(key).orderBy(F.col(start).asc(), F.col(end).desc(), F.col("batch").desc())
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        rows.withColumn("_cover", F.max(end).over(before))
-        .where(F.col("_cover").isNull() | (F.col("_cover") < F.col(end)))
-        .drop("_cover", "batch")
+    w = Window.partitionBy(key).orderBy("first_ts")
+    prev_last = F.lag("last_ts").over(w)
+    gap_before = F.timestamp_diff("MICROSECOND", prev_last, F.col("first_ts"))
+    flagged = buckets.withColumn("_new", F.when(prev_last.isNull() | (gap_before > gap_us), 1).otherwise(0))
+    numbered = flagged.withColumn("_s", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(key, "_s").agg(
+        F.min("first_ts").alias("session_start"),
+        F.max("last_ts").alias("_last"),
+        F.sum("n").cast("bigint").alias("n_events"),
     )
 
 
-USER_SESSIONS_STATE = T.StructType([T.StructField("sessions", T.StringType())])
-USER_SESSION_ROW = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("session_start", T.TimestampNTZType()),
-    T.StructField("session_end", T.TimestampNTZType()),
-    T.StructField("n_events", T.LongType()),
-])
-
-
-def merge_gap_sessions(starts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, gap_us: int):
-    """Merges intervals [start, last] (microseconds) whose gap is at most `gap_us` into sessions."""
-    order = np.argsort(starts, kind="stable")
-    s, l_, n = starts[order], lasts[order], counts[order]
-    reach = np.maximum.accumulate(l_)
-    new = np.ones(len(s), dtype=bool)
-    new[1:] = (s[1:] - reach[:-1]) > gap_us
-    group = np.cumsum(new) - 1
-    k = int(group[-1]) + 1 if len(group) else 0
-    out_s = np.full(k, np.iinfo("int64").max)
-    out_l = np.full(k, np.iinfo("int64").min)
-    np.minimum.at(out_s, group, s)
-    np.maximum.at(out_l, group, l_)
-    out_n = np.bincount(group, weights=n, minlength=k).astype("int64")
-    return out_s, out_l, out_n
-
-
-def _user_session_folder(gap_us: int):
-    def fold(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        saved = json.loads(state.get[0]) if state.exists else [[], [], []]
-        starts, lasts, counts = [np.asarray(saved[i], dtype="int64") for i in range(3)]
-        for pdf in batches:
-            ts = pdf["event_ts"].to_numpy(dtype="datetime64[us]").astype("int64")
-            starts = np.concatenate([starts, ts])
-            lasts = np.concatenate([lasts, ts])
-            counts = np.concatenate([counts, np.ones(len(ts), dtype="int64")])
-        s, l_, n = merge_gap_sessions(starts, lasts, counts, gap_us)
-        out = pd.DataFrame({
-            "user_id": np.full(len(s), key[0], dtype="int64"),
-            "session_start": s.astype("datetime64[us]"),
-            "session_end": (l_ + gap_us).astype("datetime64[us]"),
-            "n_events": n,
-        })
-        watermark_us = int(state.getCurrentWatermarkMs()) * 1000
-        live = (l_ + gap_us) >= watermark_us
-        if live.any():
-            state.update((json.dumps([s[live].tolist(), l_[live].tolist(), n[live].tolist()]),))
-            state.setTimeoutTimestamp(int((l_[live].max() + gap_us) // 1000) + 1)
-        else:
-            state.remove()
-        yield out
-
-    return fold
-
-
 def stream_session_windows(spark: SparkSession, source: str, schema: T.StructType, table_root: str,
                            checkpoint: str, gap_minutes: int = 30, lateness: str = "7 days",
                            files_per_batch: int = 2) -> DataFrame:
     """Per-user activity sessions split by more than `gap_minutes` of silence, from a late-arriving stream.
 
-    Each user's open sessions are kept in state as intervals; a micro-batch merges its events into
-    them (a late event may join two sessions) and publishes the user's current sessions. A session
-    is evicted once the event-time watermark has passed its end, since no accepted event can reach
-    it any more. Superseded versions are dropped when the table is read. A gap of exactly
-    `gap_minutes` continues a session; session_end is the last event plus the gap.
+    The stream keeps, per user and `gap_minutes`-wide event-time bucket, the first and last event
+    time and the event count; a bucket's state is dropped once the watermark (`lateness` behind the
+    newest event) passes it. Updated buckets are upserted each micro-batch, and sessions are formed
+    from the buckets when the table is read. A gap of exactly `gap_minutes` continues a session;
+    session_end is the last event plus the gap.
     """
     gap_us = int(gap_minutes) * 60 * 1_000_000
     events = _source(spark, source, schema, files_per_batch)
-    sessions = (
+    buckets = (
         events.withColumn("_et", event_time("event_ts"))
         .withWatermark("_et", lateness)
         .dropDuplicatesWithinWatermark(["event_id"])
-        .select("user_id", "event_ts", "_et")
-        .groupBy("user_id")
-        .applyInPandasWithState(_user_session_folder(gap_us), USER_SESSION_ROW, USER_SESSIONS_STATE, "append",
-                                GroupStateTimeout.EventTimeTimeout)
+        .groupBy("user_id", F.window("_et", f"{int(gap_minutes)} minutes").alias("_w"))
+        .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.count(F.lit(1)).alias("n"))
+        .select("user_id", F.col("_w.start").alias("bucket"), "first_ts", "last_ts", "n")
     )
-
-    def store(df, batch_id):
-        df.withColumn("batch", F.lit(int(batch_id))).write.mode("overwrite").parquet(f"{table_root}/batch={int(batch_id):012d}")
-
-    _run(sessions.writeStream.outputMode("append").foreachBatch(store), checkpoint)
-    stored = spark.read.parquet(f"{table_root}/batch=*")
-    return resolve_growing_sessions(stored, "user_id", "session_start", "session_end").select(
-        "user_id", "session_start", "session_end", "n_events"
+    table = UpsertTable(spark, table_root, ["user_id", "bucket"], [])
+    _run(buckets.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.write_batch(df, bid)), checkpoint)
+    sessions = sessions_from_buckets(table.read(), "user_id", gap_us)
+    return sessions.select(
+        "user_id", "session_start",
+        F.timestamp_add("MICROSECOND", F.lit(gap_us), F.col("_last")).alias("session_end"), "n_events",
     )
 
 
-SESSION_STATE = T.StructType([
-    T.StructField("first_ts", T.TimestampNTZType()),
-    T.StructField("last_ts", T.TimestampNTZType()),
-    T.StructField("user_id", T.LongType()),
-    T.StructField("scrolls", T.LongType()),
-    T.StructField("clicks", T.LongType()),
-    T.StructField("purchases", T.LongType()),
-])
-SESSION_ROW = T.StructType([T.StructField("session_id", T.StringType())] + list(SESSION_STATE.fields))
-
-
-def _fold_session(key, batches, state):
-    """Folds a micro-batch of one session's events into its running counts; evicts the state on timeout."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    first = last = user = None
-    scrolls = clicks = purchases = 0
-    if state.exists:
-        first, last, user, scrolls, clicks, purchases = state.get
-    for pdf in batches:
-        kinds = pdf["kind"]
-        lo, hi, u = pdf["event_ts"].min(), pdf["event_ts"].max(), pdf["user_id"].min()
-        first = lo if first is None or lo < first else first
-        last = hi if last is None or hi > last else last
-        user = u if user is None or u < user else user
-        scrolls += int((kinds == "scroll").sum())
-        clicks += int((kinds == "click").sum())
-        purchases += int((kinds == "purchase").sum())
-    state.update((first, last, user, scrolls, clicks, purchases))
-    state.setTimeoutTimestamp(int(pd.Timestamp(last).value // 1_000_000) + 1)
-    yield pd.DataFrame([{"session_id": key[0], "first_ts": first, "last_ts": last, "user_id": user,
-                         "scrolls": scrolls, "clicks": clicks, "purchases": purchases}])
-
-
 def stream_zombie_sessions(spark: SparkSession, source: str, schema: T.StructType, table_root: str,
-                           checkpoint: str, lateness: str = "7 days", files_per_batch: int = 2) -> DataFrame:
+                           checkpoint: str, lateness: str = "7 days", bucket: str = "1 day",
+                           files_per_batch: int = 2) -> DataFrame:
     """Flags long, scroll-heavy sessions without purchases from the clickstream as it arrives.
 
-    Per-session counts are kept in state until the event-time watermark passes the session's last
-    event (no later event can change it), then dropped. Each update is upserted; the flag rule is
-    applied to the current counts.
+    Counts are kept per session and event-time `bucket`; once the watermark passes a bucket no
+    accepted event can change it and its state is dropped. Updated buckets are upserted each
+    micro-batch; reading the table adds a session's buckets together and applies the flag rule.
     """
     events = _source(spark, source, schema, files_per_batch).where(F.col("session_id").isNotNull())
-    counts = (
+    kind = norm_text("event_type")
+    parts = (
         events.withColumn("_et", event_time("event_ts"))
         .withWatermark("_et", lateness)
         .dropDuplicatesWithinWatermark(["event_id"])
-        .select("session_id", "event_ts", "_et", "user_id", norm_text("event_type").alias("kind"))
+        .groupBy("session_id", F.window("_et", bucket).alias("_w"))
+        .agg(
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+            F.min("user_id").alias("user_id"),
+            F.count_if(kind == "scroll").alias("scrolls"),
+            F.count_if(kind == "click").alias("clicks"),
+            F.count_if(kind == "purchase").alias("purchases"),
+        )
+        .select("session_id", F.col("_w.start").alias("bucket"), "first_ts", "last_ts", "user_id", "scrolls", "clicks", "purchases")
+    )
+    table = UpsertTable(spark, table_root, ["session_id", "bucket"], [])
+    _run(parts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.write_batch(df, bid)), checkpoint)
+    current = (
+        table.read()
         .groupBy("session_id")
-        .applyInPandasWithState(_fold_session, SESSION_ROW, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        .agg(
+            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.min("user_id").alias("user_id"),
+            F.sum("scrolls").alias("scrolls"), F.sum("clicks").alias("clicks"), F.sum("purchases").alias("purchases"),
+        )
+        .withColumn("duration_minutes", minutes_between("first_ts", "last_ts"))
     )
-    table = UpsertTable(spark, table_root, ["session_id"], [])
-    _run(counts.writeStream.outputMode("append").foreachBatch(lambda df, bid: table.write_batch(df, bid)), checkpoint)
-    current = table.read().withColumn("duration_minutes", minutes_between("first_ts", "last_ts"))
     flagged = current.where(
         (F.col("duration_minutes") > 30) & (F.col("scrolls") >= 5)
         & (F.col("clicks") < F.lit(0.2) * F.col("scrolls")) & (F.col("purchases") == 0)
     )
-    return flagged.select("session_id", "user_id", "duration_minutes", F.col("scrolls").alias("scroll_count"))
+    return flagged.select("session_id", "user_id", "duration_minutes", F.col("scrolls").cast("bigint").alias("scroll_count"))

@@ -150,6 +150,12 @@ def test_pair_counts_matches_brute_force_with_a_hot_basket(spark):
             counts[(a, c)] = counts.get((a, c), 0) + 1
     want = sorted(((a, c, n) for (a, c), n in counts.items() if n >= 3), key=repr)
     assert rows(pair_counts(df, "b", "item", 3)) == want
+    # small Arrow batches and blocks, so baskets are cut by batch and block borders
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        assert rows(pair_counts(df, "b", "item", 3, block_rows=7)) == want
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_time_to_followup(spark):

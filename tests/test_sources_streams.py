@@ -118,12 +118,13 @@ def test_stream_event_dedup_restart(spark):
     assert rows(out, "event_id") == [(1,), (2,)]
 
 
-def test_resolve_growing_sessions(spark):
+def test_sessions_from_buckets(spark):
     def t(k):
         return dt.datetime(2024, 1, 1) + dt.timedelta(minutes=k)
 
     df = spark.createDataFrame(
-        [(1, t(0), t(30), 1, 0), (1, t(0), t(60), 2, 1), (1, t(50), t(80), 1, 1), (1, t(0), t(80), 3, 2), (1, t(200), t(230), 1, 2)],
-        "u int, s timestamp_ntz, e timestamp_ntz, n int, batch int",
+        [(1, t(0), t(20), 3), (1, t(50), t(55), 1), (1, t(86), t(88), 2), (2, t(0), t(0), 1)],
+        "u int, first_ts timestamp_ntz, last_ts timestamp_ntz, n int",
     )
-    assert rows(jobs.resolve_growing_sessions(df, "u", "s", "e")) == [(1, t(0), t(80), 3), (1, t(200), t(230), 1)]
+    out = rows(jobs.sessions_from_buckets(df, "u", 30 * 60 * 1_000_000), "u", "session_start", "_last", "n_events")
+    assert out == [(1, t(0), t(55), 4), (1, t(86), t(88), 2), (2, t(0), t(0), 1)]
