@@ -10,7 +10,6 @@ folder once, which fixes the slices and lets a lost executor's work be re-read i
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,3 +153,69 @@ def gap_sessions(
         .withColumn(out_col, (F.col("_local_no") + F.coalesce(F.col("_shift"), F.lit(0))).cast("bigint"))
         .drop("_slice", "_local_no", "_shift", "_ts_us")
     )
+
+
+def neighbour_values(
+    df: DataFrame,
+    key: str,
+    order: list,
+    cols: list[str],
+    direction: str = "next",
+    prefix: str | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Adds, for every row, `cols` of the next (or previous) row of the same key in `order`.
+
+    The columns are named `<prefix><col>`, plus `<prefix>exists`, false on a key's last (or first)
+    row, where the values are NULL. Rows are range-partitioned on (key, order), so a key holding a
+    third of all rows spans many slices; a window over each slice finds neighbours inside it, and a
+    table of one row per slice supplies the neighbour across a slice border.
+    """
+    if direction not in ("next", "previous"):
+        raise ValueError("direction must be 'next' or 'previous'")
+    prefix = prefix if prefix is not None else ("next_" if direction == "next" else "prev_")
+    spark = df.sparkSession
+    shared_checkpoint_dir(spark)
+    keys = [F.col(key)] + _sort_keys(order)
+    n = _num_slices(df, num_partitions)
+    sliced = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("_slice").orderBy("_local")
+    shift = F.lead if direction == "next" else F.lag
+    inner = sliced.withColumn("_nk", shift(key).over(within)).withColumn("_nhas", shift(F.lit(True)).over(within))
+    for c in cols:
+        inner = inner.withColumn(f"_n_{c}", shift(c).over(within))
+
+    # the row at each slice edge that faces the neighbouring slice
+    if direction == "next":
+        edge_rows = sliced.where(F.col("_local") == 0)
+        border_order = Window.orderBy("_slice")
+        border = edge_rows.select(
+            F.col("_slice").alias("_bslice"),
+            *[F.lead(x).over(border_order).alias(f"_b_{x}") for x in [key, *cols]],
+            F.lead(F.lit(True)).over(border_order).alias("_bhas"),
+        )
+    else:
+        last = sliced.groupBy("_slice").agg(F.max_by(F.struct(key, *cols), F.col("_local")).alias("_e"))
+        border_order = Window.orderBy("_slice")
+        border = last.select(
+            F.col("_slice").alias("_bslice"),
+            *[F.lag(F.col("_e")[x]).over(border_order).alias(f"_b_{x}") for x in [key, *cols]],
+            F.lag(F.lit(True)).over(border_order).alias("_bhas"),
+        )
+    joined = inner.join(F.broadcast(border), (F.col("_slice") == F.col("_bslice")) & F.col("_nhas").isNull(), "left")
+    same_inner = F.col("_nhas").isNotNull() & (F.col("_nk") == F.col(key))
+    same_border = F.col("_nhas").isNull() & F.col("_bhas").isNotNull() & (F.col(f"_b_{key}") == F.col(key))
+    out = joined.withColumn(f"{prefix}exists", same_inner | same_border)
+    for c in cols:
+        out = out.withColumn(
+            f"{prefix}{c}",
+            F.when(same_inner, F.col(f"_n_{c}")).when(same_border, F.col(f"_b_{c}")),
+        )
+    drop = ["_slice", "_local", "_nk", "_nhas", "_bslice", "_bhas", f"_b_{key}"] + [f"_n_{c}" for c in cols] + [f"_b_{c}" for c in cols]
+    return out.drop(*drop)

@@ -6,15 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.operators.joins import drop_violating_groups
+from tablecraft.operators.ordered import neighbour_values
 
 
 def _cols(order: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def state_transitions(df: DataFrame, key: str, state: Column | str, order: list, before: str, after: str) -> DataFrame:
-    """Rows in state `after` whose immediate predecessor (same key, in `order`) is in state `before`."""
+def state_transitions(df: DataFrame, key: str, state: Column | str, order: list, before: str, after: str,
+                      spread_keys: bool = False) -> DataFrame:
+    """Rows in state `after` whose immediate predecessor (same key, in `order`) is in state `before`.
+
+    With `spread_keys` the predecessor is found by the range-split scan, for keys too large for one task.
+    """
     s = F.col(state) if isinstance(state, str) else state
+    if spread_keys:
+        with_state = df.withColumn("_state", s)
+        prev = neighbour_values(with_state, key, order, ["_state"], "previous", "_p")
+        return prev.where((F.col("_state") == after) & (F.col("_p_state") == before)).drop("_state", "_p_state", "_pexists")
     w = Window.partitionBy(key).orderBy(*_cols(order))
     return (
         df.withColumn("_state", s)
@@ -24,8 +33,14 @@ def state_transitions(df: DataFrame, key: str, state: Column | str, order: list,
     )
 
 
-def next_delta(df: DataFrame, key: str, value: str, order: list, out: str = "delta") -> DataFrame:
-    """Next value minus this value in `order` per key; each key's last row is dropped."""
+def next_delta(df: DataFrame, key: str, value: str, order: list, out: str = "delta", spread_keys: bool = False) -> DataFrame:
+    """Next value minus this value in `order` per key; each key's last row is dropped.
+
+    With `spread_keys` the next row is found by the range-split scan, for keys too large for one task.
+    """
+    if spread_keys:
+        nxt = neighbour_values(df, key, order, [value], "next", "_n")
+        return nxt.where("_nexists").withColumn(out, F.col(f"_n{value}") - F.col(value)).drop(f"_n{value}", "_nexists")
     w = Window.partitionBy(key).orderBy(*_cols(order))
     return (
         df.withColumn("_has_next", F.lead(F.lit(1)).over(w).isNotNull())

@@ -11,10 +11,14 @@ from tablecraft.sources.tables import read_table
 
 
 def sensor_next_delta(spark: SparkSession, folder: str) -> DataFrame:
-    """For each reading, the change to the sensor's next reading in time order; each sensor's last row dropped."""
+    """For each reading, the change to the sensor's next reading in time order; each sensor's last row dropped.
+
+    A gateway sensor carries a large share of all readings, so the next reading is found by the
+    range-split scan rather than a window over each sensor.
+    """
     r = read_table(spark, folder, "sensor_readings").distinct()
     order = [F.col("reading_ts"), F.col("received_at"), F.col("reading").asc_nulls_last(), F.col("metric")]
-    return next_delta(r, "sensor_id", "reading", order, "delta").select(
+    return next_delta(r, "sensor_id", "reading", order, "delta", spread_keys=True).select(
         "sensor_id", "reading_ts", "received_at", "reading", "delta"
     )
 

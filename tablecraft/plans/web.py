@@ -161,9 +161,12 @@ FROM e GROUP BY 1
 
 
 def click_then_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase events whose immediately preceding event in the same session is a click."""
+    """Purchase events whose immediately preceding event in the same session is a click.
+
+    Crawler sessions are long, so the preceding event is found by the range-split scan.
+    """
     e = _events(spark, folder, ["session_id", "event_ts", "event_type"]).where(F.col("session_id").isNotNull())
-    return wn.state_transitions(e, "session_id", "kind", ["event_ts", "event_id"], "click", "purchase").select(
+    return wn.state_transitions(e, "session_id", "kind", ["event_ts", "event_id"], "click", "purchase", spread_keys=True).select(
         "event_id", "session_id", "event_ts"
     )
 

@@ -111,7 +111,24 @@ def test_state_transitions(spark):
 
 def test_next_delta_drops_only_last_row(spark):
     df = spark.createDataFrame([(1, 1, 0.0), (1, 2, -3.0), (1, 3, 5.0), (2, 1, None), (2, 2, 1.0)], "k int, t int, v double")
-    assert rows(wn.next_delta(df, "k", "v", ["t"]), "k", "t", "delta") == [(1, 1, -3.0), (1, 2, 8.0), (2, 1, None)]
+    want = [(1, 1, -3.0), (1, 2, 8.0), (2, 1, None)]
+    assert rows(wn.next_delta(df, "k", "v", ["t"]), "k", "t", "delta") == want
+    assert rows(wn.next_delta(df, "k", "v", ["t"], spread_keys=True), "k", "t", "delta") == want
+
+
+def test_spread_keys_match_windows_on_a_hot_key(spark):
+    import random
+
+    random.seed(4)
+    data = [(0 if random.random() < 0.6 else random.randint(1, 30), i, random.choice(["a", "b", "c"]), random.random())
+            for i in range(3000)]
+    df = spark.createDataFrame(data, "k int, t int, s string, v double").repartition(4)
+    a = wn.next_delta(df, "k", "v", ["t"])
+    b = wn.next_delta(df, "k", "v", ["t"], spread_keys=True)
+    assert rows(a, "k", "t", "delta") == rows(b, "k", "t", "delta")
+    c = wn.state_transitions(df, "k", "s", ["t"], "a", "b")
+    d = wn.state_transitions(df, "k", "s", ["t"], "a", "b", spread_keys=True)
+    assert rows(c, "k", "t") == rows(d, "k", "t") and c.count() > 100
 
 
 def test_previous_delta_zero_is_a_value(spark):
