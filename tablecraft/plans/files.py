@@ -10,14 +10,7 @@ from pyspark.sql import types as T
 from tablecraft.functions.columns import norm_text
 from tablecraft.functions.text import exactly_one_at
 from tablecraft.operators.dedup import priority_merge
-from tablecraft.operators.ordered import row_positions
-from tablecraft.sources.files import (
-    clean_load_csv,
-    csv_partitioned_sink,
-    csv_scan,
-    json_array_chunks_sink,
-    read_json_array_chunks,
-)
+from tablecraft.sources.files import clean_load_csv, csv_partitioned_sink, csv_to_json_chunks
 from tablecraft.sources.workspace import work_dir
 
 STAFF_EXPORT_COLUMNS = ["emp_id", "emp_name", "email", "salary", "dept_id"]
@@ -51,12 +44,9 @@ def staff_csv_to_json_chunks(spark: SparkSession, src: str, out: str, size: int
     Returns, read back from the written files, one row per chunk: its number, record count and first
     and last emp_id.
     """
-    rows = csv_scan(spark, src)
     fields = ["emp_id", "emp_name", "email", "city"]
     order = [F.col("emp_id").cast("bigint").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in fields]
-    positioned = row_positions(rows.select(*fields), order, "_pos").withColumn("chunk", F.floor(F.col("_pos") / size).cast("bigint"))
-    json_array_chunks_sink(positioned, out, "chunk", "_pos", fields)
-    back = read_json_array_chunks(spark, out, "chunk", fields)
+    back = csv_to_json_chunks(spark, src, out, order, fields, size)
     return back.select(
         "chunk",
         F.size("records").cast("bigint").alias("n_records"),
@@ -99,13 +89,13 @@ def validate_and_partition_events(spark: SparkSession, src: str, out: str, quara
     raw.where(~F.coalesce(known, F.lit(False))).write.mode("overwrite").parquet(quarantine)
     clean = (
         raw.where(known)
-        .dropDuplicates(["event_id"])
+        .distinct()
         .withColumn("event_type", kind)
         .withColumn("event_date", F.to_date("event_ts"))
         .select(*CLEAN_EVENT_COLUMNS)
     )
     (
-        clean.repartition("event_date")
+        clean.hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

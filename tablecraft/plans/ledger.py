@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tablecraft.functions.columns import norm_text
 from tablecraft.operators.aggregates import monthly_summary, signed_balance
-from tablecraft.sources.tables import read_table
+from tablecraft.sources.tables import inline_table, read_table
 from tablecraft.sources.tables_keyed import IncrementalSummary
 
 MONEY = "decimal(28,2)"
@@ -65,7 +65,7 @@ def ledger_status_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
     The ledger is counted per normalised status first; the three-row lookup then joins the counts.
     """
-    lookup = spark.createDataFrame(STATUS_CODES, "status string, status_code string, status_label string")
+    lookup = inline_table(spark, STATUS_CODES, "status string, status_code string, status_label string")
     counts = read_table(spark, folder, "ledger").groupBy(norm_text("status").alias("status")).agg(
         F.count(F.lit(1)).alias("txn_count")
     )

@@ -16,7 +16,7 @@ from tablecraft.operators.dedup import dedup_keep_first
 from tablecraft.operators.joins import extremes_imbalance
 from tablecraft.functions.columns import micros_between
 from tablecraft.plans.common import SALES_CTE, current_sales, sale_amounts
-from tablecraft.sources.tables import read_table
+from tablecraft.sources.tables import inline_table, read_table, sql_over_views
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +209,7 @@ REQUIRED_PRODUCTS = (100001, 100002, 100003)
 def buyers_of_all_listed_products(spark: SparkSession, folder: str, required=REQUIRED_PRODUCTS) -> DataFrame:
     """Customers with a purchase of every product in `required` (other products do not count)."""
     sales = _sales(spark, folder).where(F.col("kind") == "purchase")
-    req = spark.createDataFrame([(int(p),) for p in required], "product_id bigint")
+    req = inline_table(spark, [(int(p),) for p in required], "product_id bigint")
     return jn.relational_division(sales, F.broadcast(req), "customer_id", "product_id")
 
 
@@ -372,8 +372,7 @@ HAVING purchase_count >= 5 AND total_spend > (SELECT avg(total_spend) FROM spend
 def high_value_customers_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with at least five purchases and above-average spend, stated in SQL over named views
     (a common table expression, HAVING and a scalar subquery)."""
-    read_table(spark, folder, "purchases").createOrReplaceTempView("purchases")
-    return spark.sql(HIGH_VALUE_CUSTOMERS_SQL)
+    return sql_over_views(spark, HIGH_VALUE_CUSTOMERS_SQL, purchases=read_table(spark, folder, "purchases"))
 
 
 def purchase_ingest_lag_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,3 +129,18 @@ def read_json_array_chunks(spark: SparkSession, path: str, chunk_col: str, field
     schema = T.ArrayType(text_schema(fields))
     raw = spark.read.option("wholetext", True).text(path)
     return raw.select(F.col(chunk_col).cast("bigint").alias(chunk_col), F.from_json("value", schema).alias("records"))
+
+
+def csv_to_json_chunks(spark: SparkSession, src: str, dst: str, order: list, fields: list[str], size: int = 1000) -> DataFrame:
+    """Converts a headed CSV into files that each hold one JSON array of up to `size` records.
+
+    Records are put in the total order `order` (Columns or names) by a range-split row numbering,
+    record p goes to chunk p div size, and each chunk is written as one file under `dst`. Returns
+    the chunks read back from `dst`, one row per chunk with its parsed records.
+    """
+    from tablecraft.operators.ordered import row_positions
+
+    rows = csv_scan(spark, src).select(*fields)
+    positioned = row_positions(rows, order, "_pos").withColumn("chunk", F.floor(F.col("_pos") / size).cast("bigint"))
+    json_array_chunks_sink(positioned, dst, "chunk", "_pos", fields)
+    return read_json_array_chunks(spark, dst, "chunk", fields)

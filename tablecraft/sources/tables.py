@@ -7,6 +7,7 @@ later in a job reach the Parquet scan (pushed filters, pruned read schema).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +18,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables at once, in the order named."""
     return [read_table(spark, folder, n) for n in names]
+
+
+def inline_table(spark: SparkSession, rows: list[tuple], schema: list[str] | str | T.StructType) -> DataFrame:
+    """A small lookup table from literal rows. `schema` is a list of names (types inferred), a DDL string
+    or a full StructType. Meant for fixed, hand-written lookups, which are safe to broadcast."""
+    return spark.createDataFrame(rows, schema)
+
+
+def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Runs `sql` with each keyword DataFrame registered as a temporary view of that name.
+
+    CTEs, derived tables, scalar and IN subqueries and HAVING are all planned by Catalyst like the
+    equivalent DataFrame code.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -149,8 +149,15 @@ def test_gap_sessions_hot_key_across_slices(spark):
         events.append((key, base + dt.timedelta(seconds=random.randint(0, 40) * step), eid))
         eid += 1
     df = spark.createDataFrame(events, "k int, ts timestamp_ntz, id int").repartition(3)
-    got = {r["id"]: r["session_no"] for r in ordered.gap_sessions(df, "k", "ts", "id", 1800, num_partitions=7).collect()}
     want = _brute_sessions([(k, t, i) for k, t, i in events], 1800)
+    got = {r["id"]: r["session_no"] for r in ordered.gap_sessions(df, "k", "ts", "id", 1800, num_partitions=7).collect()}
+    assert got == want
+    # small Arrow batches, so a key also continues across batches inside one slice
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        got = {r["id"]: r["session_no"] for r in ordered.gap_sessions(df, "k", "ts", "id", 1800, num_partitions=3).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == want
 
 
