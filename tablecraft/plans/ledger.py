@@ -98,6 +98,7 @@ def ledger_summary_table(spark: SparkSession, root: str) -> IncrementalSummary:
             "trans_total": MONEY,
             "approved_total": MONEY,
         },
+        id_partition=lambda df: F.date_format(df["txn_ts"], "yyyy-MM"),
     )
 
 

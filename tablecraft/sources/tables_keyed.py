@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,8 +54,10 @@ class UpsertTable:
 class IncrementalSummary:
     """An aggregate table kept current batch by batch, applying each source id exactly once.
 
-    `summarize(df)` turns source rows into partial aggregate rows keyed by `keys`; `combine(a, b)`
-    column expressions add two partial rows. Both must be associative, like sums and counts.
+    `summarize(df)` turns source rows into aggregate rows keyed by `keys`; `measures` names the
+    summed columns and their stored types, so partial rows of old and new batches add up. The
+    merged ids are stored partitioned by `id_partition(df)` (for a ledger, the month of the
+    transaction time): a batch reads back only the id partitions it touches, not the whole history.
     """
 
     def __init__(
@@ -67,14 +69,17 @@ class IncrementalSummary:
         keys: list[str],
         summarize: Callable[[DataFrame], DataFrame],
         measures: dict[str, str],
+        id_partition: Callable[[DataFrame], Column] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.id_col = id_col
-        self.id_schema = T.StructType([T.StructField(id_col, id_type)])
+        self.id_schema = T.StructType([T.StructField(id_col, id_type), T.StructField("part", T.StringType()),
+                                       T.StructField("v", T.IntegerType())])
         self.keys = keys
         self.summarize = summarize
-        self.measures = measures  # measure column -> Spark SQL type it is stored as
+        self.measures = measures
+        self.id_partition = id_partition or (lambda df: F.lit("all"))
 
     def _committed(self) -> list[int]:
         versions = []
@@ -90,25 +95,31 @@ class IncrementalSummary:
         return self.spark.read.parquet(f"{self.root}/summary/v={versions[-1]:08d}")
 
     def merge(self, batch: DataFrame) -> None:
-        """Adds the rows of `batch` whose ids were not merged before, then commits a new version."""
+        """Adds the rows of `batch` whose ids were not merged before, then commits a new version.
+
+        A version counts once its summary is committed; ids written by a merge that failed before
+        that point are ignored and overwritten when the merge is redone.
+        """
         versions = self._committed()
         current = versions[-1] if versions else 0
-        fresh = batch.dropDuplicates([self.id_col])
+        nxt = current + 1
+        fresh = batch.dropDuplicates([self.id_col]).withColumn("part", self.id_partition(batch).cast("string"))
         if versions:
-            seen = self.spark.read.schema(self.id_schema).parquet(
-                *[f"{self.root}/ids/v={v:08d}" for v in versions]
+            parts = [r[0] for r in fresh.select("part").distinct().collect()]
+            seen = (
+                self.spark.read.schema(self.id_schema)
+                .option("basePath", f"{self.root}/ids")
+                .parquet(f"{self.root}/ids")
+                .where(F.col("v").isin(versions) & F.col("part").isin(parts))
+                .select(self.id_col, "part")
             )
-            fresh = fresh.join(seen, self.id_col, "left_anti")
+            fresh = fresh.join(seen, [self.id_col, "part"], "left_anti")
         fresh = fresh.persist()
-        nxt = current + 1
-        fresh.select(self.id_col).write.mode("overwrite").parquet(f"{self.root}/ids/v={nxt:08d}")
-        delta = self.summarize(fresh)
-        if versions:
-            merged = self.read().unionByName(delta)
-        else:
-            merged = delta
-        out = merged.groupBy(*self.keys).agg(
-            *[F.sum(m).cast(t).alias(m) for m, t in self.measures.items()]
+        fresh.select(self.id_col, "part").repartition("part").write.mode("overwrite").partitionBy("part").parquet(
+            f"{self.root}/ids/v={nxt}"
         )
+        delta = self.summarize(fresh.drop("part"))
+        merged = self.read().unionByName(delta) if versions else delta
+        out = merged.groupBy(*self.keys).agg(*[F.sum(m).cast(t).alias(m) for m, t in self.measures.items()])
         out.write.mode("overwrite").parquet(f"{self.root}/summary/v={nxt:08d}")
         fresh.unpersist()
