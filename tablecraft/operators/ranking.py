@@ -27,13 +27,23 @@ def top_k_by_total(df: DataFrame, key: str, value: str, k: int = 3, out=("rank",
 
 
 def top_rows_per_group(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """All rows tied for their group's maximum `value` (NULL values never win)."""
-    best = df.groupBy(*keys).agg(F.max(value).alias("_best"))
-    return (
-        df.join(best, keys)
-        .where(F.col(value) == F.col("_best"))
-        .select(*df.columns)
-    )
+    """All rows tied for their group's maximum `value` (NULL values never win).
+
+    The maxima come from a grouped aggregate and join back on (group, value), so even a group
+    with a third of all rows is matched on a well-spread key.
+    """
+    best = df.groupBy(*keys).agg(F.max(value).alias(value)).where(F.col(value).isNotNull())
+    return _semi_join_null_safe(df, best, [*keys, value])
+
+
+def _semi_join_null_safe(df: DataFrame, other: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of `df` matching a row of `other` on `cols`, NULL matching NULL."""
+    renamed = other.select(*[F.col(c).alias(f"_o_{c}") for c in cols])
+    cond = None
+    for c in cols:
+        eq = F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+        cond = eq if cond is None else cond & eq
+    return df.join(renamed, cond, "left_semi").select(*df.columns)
 
 
 def nth_highest(df: DataFrame, keys: list[str], value: str, n: int = 2) -> DataFrame:
@@ -44,7 +54,7 @@ def nth_highest(df: DataFrame, keys: list[str], value: str, n: int = 2) -> DataF
     distinct = df.select(*keys, value).where(F.col(value).isNotNull()).distinct()
     w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
     nth = distinct.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") == n).drop("_r")
-    return df.join(nth, [*keys, value], "left_semi").select(*df.columns)
+    return _semi_join_null_safe(df, nth, [*keys, value])
 
 
 def nth_highest_enriched(df: DataFrame, dim: DataFrame, key: str, value: str, take: list[str], n: int = 2) -> DataFrame:

@@ -392,3 +392,28 @@ SELECT CAST(sale_ts AS DATE) AS sale_date, count(*) AS n_rows,
        max(epoch_us(ingested_at) - epoch_us(sale_ts)) / 3600000000.0 AS max_lag_hours
 FROM purchases GROUP BY 1
 """
+
+
+def store_refund_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and month: purchase rows, refund rows and the refund share of the two, to spot refund spikes."""
+    sales = _sales(spark, folder)
+    k = F.col("kind")
+    g = sales.groupBy("store_id", F.date_format("sale_ts", "yyyy-MM").alias("month")).agg(
+        F.count_if(k == "purchase").alias("purchases"), F.count_if(k == "refund").alias("refunds")
+    )
+    total = F.col("purchases") + F.col("refunds")
+    rate = F.round(F.col("refunds").cast("decimal(38,12)") / total.cast("decimal(38,12)"), 4).cast("double")
+    return g.withColumn("refund_rate", F.when(total > 0, rate))
+
+
+STORE_REFUND_RATE_BY_MONTH_SQL = f"""
+WITH {SALES_CTE},
+g AS (
+  SELECT store_id, strftime(sale_ts, '%Y-%m') AS month, count(*) FILTER (WHERE kind = 'purchase') AS purchases,
+         count(*) FILTER (WHERE kind = 'refund') AS refunds
+  FROM s GROUP BY 1, 2
+)
+SELECT *, CASE WHEN purchases + refunds > 0
+               THEN CAST(round(CAST(refunds AS DECIMAL(38,12)) / CAST(purchases + refunds AS DECIMAL(38,12)), 4) AS DOUBLE) END AS refund_rate
+FROM g
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators.sketches import approx_quantiles_per_group
+from tablecraft.operators.ordered import neighbour_values
 from tablecraft.operators.windows import next_delta
 from tablecraft.sources.tables import read_table
 
@@ -38,3 +39,32 @@ def approx_sensor_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     """Per sensor: non-NULL reading count and approximate median and 95th percentile (rank error n / accuracy)."""
     r = read_table(spark, folder, "sensor_readings")
     return approx_quantiles_per_group(r, ["sensor_id"], "reading", {"median": 0.5, "p95": 0.95}, accuracy, "n_readings")
+
+
+def sensor_spike_flags(spark: SparkSession, folder: str, threshold: float = 100.0) -> DataFrame:
+    """Readings that jump by more than `threshold` from the previous reading of the same sensor and metric.
+
+    Exact repeats count once; readings are ordered by reading_ts, received_at, then reading (NULL
+    last). The previous reading comes from the range-split scan, since a gateway sensor carries a
+    large share of all readings.
+    """
+    r = read_table(spark, folder, "sensor_readings").distinct().withColumn("_series", F.struct("sensor_id", "metric"))
+    order = [F.col("reading_ts"), F.col("received_at"), F.col("reading").asc_nulls_last()]
+    prev = neighbour_values(r, "_series", order, ["reading"], "previous", "prev_")
+    jump = F.col("reading") - F.col("prev_reading")
+    return (
+        prev.where(F.col("prev_exists") & (F.abs(jump) > threshold))
+        .select("sensor_id", "metric", "reading_ts", "reading", "prev_reading", jump.alias("jump"))
+    )
+
+
+SENSOR_SPIKE_FLAGS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM sensor_readings),
+l AS (
+  SELECT sensor_id, metric, reading_ts, reading,
+         lag(reading) OVER (PARTITION BY sensor_id, metric ORDER BY reading_ts, received_at, reading NULLS LAST) AS prev_reading
+  FROM r
+)
+SELECT sensor_id, metric, reading_ts, reading, prev_reading, reading - prev_reading AS jump FROM l
+WHERE abs(reading - prev_reading) > 100
+"""

@@ -228,3 +228,26 @@ def user_event_type_totals(wide: DataFrame, cols: list[str], key: str = "user_id
     from tablecraft.operators.rows import row_total
 
     return row_total(wide.select(key, *cols), cols, out="total")
+
+
+def late_event_share_by_day(spark: SparkSession, folder: str, delay_seconds: int = 3600) -> DataFrame:
+    """Per event date: events, events received more than `delay_seconds` after they happened, and their
+    share, to size streaming watermarks."""
+    e = _events(spark, folder, ["event_ts", "received_at"])
+    late = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("received_at")) > F.lit(delay_seconds * 1_000_000)
+    g = e.groupBy(F.to_date("event_ts").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(late).alias("late_events")
+    )
+    share = F.round(F.col("late_events").cast("decimal(38,12)") / F.col("events").cast("decimal(38,12)"), 4)
+    return g.withColumn("late_share", share.cast("double"))
+
+
+LATE_EVENT_SHARE_BY_DAY_SQL = """
+WITH e AS (SELECT DISTINCT event_id, event_ts, received_at FROM web_events),
+g AS (
+  SELECT CAST(event_ts AS DATE) AS event_date, count(*) AS events,
+         count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_ts) > 3600000000) AS late_events
+  FROM e GROUP BY 1
+)
+SELECT *, CAST(round(CAST(late_events AS DECIMAL(38,12)) / CAST(events AS DECIMAL(38,12)), 4) AS DOUBLE) AS late_share FROM g
+"""

@@ -172,9 +172,10 @@ def test_top_k_tie_break(spark):
 
 
 def test_top_rows_and_nth_highest(spark):
-    df = spark.createDataFrame([(1, "a", 5), (1, "b", 5), (1, "c", 3), (2, "d", 7), (2, "e", None)], "g int, m string, v int")
-    assert rows(rk.top_rows_per_group(df, ["g"], "v"), "m") == [("a",), ("b",), ("d",)]
-    assert rows(rk.nth_highest(df, ["g"], "v", 2), "m") == [("c",)]
+    df = spark.createDataFrame([(1, "a", 5), (1, "b", 5), (1, "c", 3), (2, "d", 7), (2, "e", None), (None, "f", 4), (None, "g", 1)],
+                               "g int, m string, v int")
+    assert rows(rk.top_rows_per_group(df, ["g"], "v"), "m") == [("a",), ("b",), ("d",), ("f",)]
+    assert rows(rk.nth_highest(df, ["g"], "v", 2), "m") == [("c",), ("g",)]
 
 
 def test_most_occurrences(spark):
