@@ -35,8 +35,12 @@ SELECT sensor_id, reading_ts, received_at, reading, delta FROM l WHERE has_next
 """
 
 
-def approx_sensor_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
-    """Per sensor: non-NULL reading count and approximate median and 95th percentile (rank error n / accuracy)."""
+def approx_sensor_quantiles(spark: SparkSession, folder: str, accuracy: int = 1_000) -> DataFrame:
+    """Per sensor: non-NULL reading count and approximate median and 95th percentile.
+
+    The rank error is at most n / `accuracy` (0.1% by default, ten times inside the 1% asked for),
+    and each sensor's sketch holds on the order of `accuracy` entries whatever its number of readings.
+    """
     r = read_table(spark, folder, "sensor_readings")
     return approx_quantiles_per_group(r, ["sensor_id"], "reading", {"median": 0.5, "p95": 0.95}, accuracy, "n_readings")
 

@@ -102,8 +102,12 @@ def json_document_scan(spark: SparkSession, path: str, schema: T.StructType | No
 
 
 def csv_partitioned_sink(df: DataFrame, path: str, by: list[str], header: bool = True) -> None:
-    """Overwrites `path` with CSV files, one folder per value of the `by` columns (NULL has its own folder)."""
-    df.write.mode("overwrite").partitionBy(*by).option("header", header).csv(path)
+    """Overwrites `path` with CSV files, one folder per value of the `by` columns (NULL has its own folder).
+
+    The rebalance hint groups each value's rows into few tasks (splitting a large value over
+    several) so every folder gets a few well-sized files instead of one file per task.
+    """
+    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).option("header", header).csv(path)
 
 
 def json_array_chunks_sink(df: DataFrame, path: str, chunk_col: str, pos_col: str, fields: list[str]) -> None:

@@ -128,3 +128,17 @@ def test_sessions_from_buckets(spark):
     )
     out = rows(jobs.sessions_from_buckets(df, "u", 30 * 60 * 1_000_000), "u", "session_start", "_last", "n_events")
     assert out == [(1, t(0), t(55), 4), (1, t(86), t(88), 2), (2, t(0), t(0), 1)]
+
+
+def test_cli_runs_a_file_job_by_name(spark):
+    from tablecraft import cli
+
+    base = tempfile.mkdtemp(prefix="cli-")
+    src = os.path.join(base, "src")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.csv"), "w") as fh:
+        fh.write("emp_id,emp_name,email,salary,dept_id\n1,A,a@x,1,2\n2,B\n")
+    cli.main(["staff_csv_clean_load", "--input", src, "--output", os.path.join(base, "out"),
+              "--quarantine", os.path.join(base, "bad")])
+    assert spark.read.parquet(os.path.join(base, "out")).count() == 1
+    assert [r[0] for r in spark.read.parquet(os.path.join(base, "bad")).collect()] == ["2,B"]
