@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import _col
 from tablecraft.functions.text import exactly_one_at
 from tablecraft.operators.ordered import row_positions
 

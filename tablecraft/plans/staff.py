@@ -7,8 +7,6 @@ extracted_at (`current_staff`); jobs about the extract itself use every row.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -41,14 +41,43 @@ class UpsertTable:
         slim = latest_per_key(batch, self.keys, self.version) if self.version else batch.dropDuplicates(self.keys)
         slim.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id):012d}")
 
+    def _base(self) -> int | None:
+        """Batch id of the newest committed compaction, if any."""
+        bases = [
+            int(d.split("=", 1)[1])
+            for d in list_dirs(self.spark, self.root)
+            if d.startswith("base=") and path_exists(self.spark, f"{self.root}/{d}/_SUCCESS")
+        ]
+        return max(bases) if bases else None
+
+    def _stored(self) -> DataFrame:
+        base = self._base()
+        batches = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
+        if base is None:
+            return batches
+        compacted = self.spark.read.parquet(f"{self.root}/base={base:012d}")
+        return compacted.unionByName(batches.where(F.col("batch") > base))
+
     def read(self) -> DataFrame:
-        """The current table: newest version per key over every stored batch."""
+        """The current table: newest version per key over the last compaction and every later batch."""
         if not path_exists(self.spark, self.root):
             raise FileNotFoundError(self.root)
-        stored = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
         order = [F.col(c).desc() for c in self.version] + [F.col("batch").desc()]
         w = Window.partitionBy(*self.keys).orderBy(*order)
-        return stored.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch")
+        return self._stored().withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch")
+
+    def compact(self) -> None:
+        """Writes the current table as one compacted base, so later reads skip the batches before it.
+
+        Older batch folders are left in place; only batches that will not be re-run should be
+        compacted over (for a stream, those of committed micro-batches).
+        """
+        stored = self._stored()
+        last = stored.select(F.max("batch")).collect()[0][0]
+        if last is None:
+            return
+        current = self.read().withColumn("batch", F.lit(int(last)).cast(stored.schema["batch"].dataType))
+        current.write.mode("overwrite").parquet(f"{self.root}/base={int(last):012d}")
 
 
 class IncrementalSummary:

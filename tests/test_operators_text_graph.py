@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablecraft.functions.dates import parse_date_formats
 from tablecraft.operators import graph, nested, ordered, sketches

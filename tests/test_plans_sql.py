@@ -2,11 +2,10 @@
 tables: at sf0.01, and on the small tables full of NULLs, repeats and repeated keys."""
 
 import importlib
-import os
 
 import pytest
 
-from oracle import assert_same, duck_rows, spark_rows
+from oracle import assert_same
 
 MODULES = ["sales", "staff", "pay", "web", "ledger", "sensors", "trips", "posts", "logs", "catalog", "products", "files"]
 

@@ -6,11 +6,8 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from tablecraft.plans import files, ledger
-from tablecraft.sources import files as fsrc
-from tablecraft.sources.tables_keyed import IncrementalSummary, UpsertTable
+from tablecraft.sources.tables_keyed import UpsertTable
 from tablecraft.streaming import jobs
 
 
@@ -68,6 +65,9 @@ def test_upsert_table_is_order_independent_and_idempotent(spark):
     table.write_batch(b1, 1)
     table.write_batch(b2, 0)
     assert rows(table.read()) == [(1, 5, t1), (2, 9, t1), (3, 7, t0)]
+    table.compact()
+    table.write_batch(spark.createDataFrame([(3, 8, t1), (1, 0, t0)], b1.schema), 2)
+    assert rows(table.read()) == [(1, 5, t1), (2, 9, t1), (3, 8, t1)]
 
 
 def test_incremental_summary_applies_each_id_once(spark):
