@@ -187,14 +187,21 @@ QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY ingested_at) = 1
 def latest_purchase_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's most recent sale of any type; ties on time go to the larger sale_id.
 
-    `max_by` over (sale_ts, sale_id) is an aggregate, so a reseller with millions of sales is reduced
-    map-side instead of landing in one window partition.
+    (sale_ts, sale_id) is packed into one decimal, so the per-customer maximum is a plain hash
+    aggregate combined map-side (a reseller with millions of sales costs one partial row per task).
+    The winning sale_id is then joined back on sale_id, on which the deduplicated sales are
+    already partitioned. Sale ids are non-negative.
     """
     sales = _sales(spark, folder)
-    latest = sales.groupBy("customer_id").agg(
-        F.max_by(F.struct("sale_id", "sale_ts", "product_id", "quantity"), F.struct("sale_ts", "sale_id")).alias("_s")
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("sale_ts"))
+    scale = F.lit(str(10**19)).cast("decimal(38,0)")
+    packed = micros.cast("decimal(38,0)") * scale + F.col("sale_id").cast("decimal(38,0)")
+    best = sales.groupBy("customer_id").agg(F.max(packed).alias("_k")).select(
+        "customer_id", F.pmod(F.col("_k"), scale).cast("bigint").alias("sale_id")
+    )
+    return sales.join(best.select("sale_id"), "sale_id", "left_semi").select(
+        "customer_id", "sale_id", "sale_ts", "product_id", "quantity"
     )
-    return latest.select("customer_id", "_s.sale_id", "_s.sale_ts", "_s.product_id", "_s.quantity")
 
 
 LATEST_PURCHASE_PER_CUSTOMER_SQL = f"""
