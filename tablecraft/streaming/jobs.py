@@ -170,7 +170,8 @@ def stream_zombie_sessions(spark: SparkSession, source: str, schema: T.StructTyp
 
     Counts are kept per session and event-time `bucket`; once the watermark passes a bucket no
     accepted event can change it and its state is dropped. Updated buckets are upserted each
-    micro-batch; reading the table adds a session's buckets together and applies the flag rule.
+    micro-batch into `<table_root>/batch=*`; at the end of each run a session's buckets are added
+    together, the flag rule applied, and the flagged sessions published to `<table_root>/flagged`.
     """
     events = _source(spark, source, schema, files_per_batch).where(F.col("session_id").isNotNull())
     kind = norm_text("event_type")
@@ -189,7 +190,7 @@ def stream_zombie_sessions(spark: SparkSession, source: str, schema: T.StructTyp
         )
         .select("session_id", F.col("_w.start").alias("bucket"), "first_ts", "last_ts", "user_id", "scrolls", "clicks", "purchases")
     )
-    table = UpsertTable(spark, table_root, ["session_id", "bucket"], [])
+    table = UpsertTable(spark, f"{table_root}/buckets", ["session_id", "bucket"], [])
     _run(parts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.write_batch(df, bid)), checkpoint)
     current = (
         table.read()
@@ -204,4 +205,6 @@ def stream_zombie_sessions(spark: SparkSession, source: str, schema: T.StructTyp
         (F.col("duration_minutes") > 30) & (F.col("scrolls") >= 5)
         & (F.col("clicks") < F.lit(0.2) * F.col("scrolls")) & (F.col("purchases") == 0)
     )
-    return flagged.select("session_id", "user_id", "duration_minutes", F.col("scrolls").cast("bigint").alias("scroll_count"))
+    out = flagged.select("session_id", "user_id", "duration_minutes", F.col("scrolls").cast("bigint").alias("scroll_count"))
+    out.write.mode("overwrite").parquet(f"{table_root}/flagged")
+    return spark.read.parquet(f"{table_root}/flagged")
