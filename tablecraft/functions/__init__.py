@@ -3,6 +3,7 @@
 from tablecraft.functions.columns import (
     norm_text,
     round_half_up,
+    ratio_half_up,
     strip_ws,
     minutes_between,
     micros_between,
@@ -19,6 +20,7 @@ from tablecraft.functions.text import (
 __all__ = [
     "norm_text",
     "round_half_up",
+    "ratio_half_up",
     "strip_ws",
     "minutes_between",
     "micros_between",

@@ -29,6 +29,21 @@ def round_half_up(c, scale: int = 2) -> Column:
     return F.round(_col(c).cast("decimal(38,12)"), scale).cast("double")
 
 
+def ratio_half_up(num, den, scale: int = 2) -> Column:
+    """num / den rounded half up to `scale` places, for non-negative whole numbers; NULL when den is 0.
+
+    Computed in integer arithmetic, floor((2 * num * 10^scale + den) / (2 * den)) / 10^scale, so no
+    intermediate rounding can move a value across a rounding boundary.
+    """
+    n = _col(num).cast("bigint")
+    d = _col(den).cast("bigint")
+    p = 10**scale
+    q = F.lit(2) * n * F.lit(p) + d
+    two_d = F.lit(2) * d
+    whole = (q - F.pmod(q, two_d)) / two_d
+    return F.when(d != 0, whole / F.lit(float(p)))
+
+
 def micros_between(start, end) -> Column:
     """Whole microseconds from `start` to `end`; works on TIMESTAMP_NTZ columns."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.functions.columns import ratio_half_up
 from tablecraft.operators.cooccurrence import pair_counts
 
 
@@ -253,11 +254,5 @@ def extremes_imbalance(
     return (
         hi.join(lo, group)
         .where(F.col(dq) < F.col(cq))
-        .withColumn(
-            ratio,
-            F.when(
-                F.col(dq) != 0,
-                F.round(F.col(cq).cast("decimal(38,12)") / F.col(dq).cast("decimal(38,12)"), 2),
-            ).cast("double"),
-        )
+        .withColumn(ratio, ratio_half_up(cq, dq, 2))
     )

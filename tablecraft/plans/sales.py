@@ -14,7 +14,7 @@ from tablecraft.operators import joins as jn
 from tablecraft.operators import ranking as rk
 from tablecraft.operators.dedup import dedup_keep_first
 from tablecraft.operators.joins import extremes_imbalance
-from tablecraft.functions.columns import micros_between
+from tablecraft.functions.columns import micros_between, ratio_half_up
 from tablecraft.plans.common import SALES_CTE, current_sales, sale_amounts
 from tablecraft.sources.tables import inline_table, read_table, sql_over_views
 
@@ -119,8 +119,7 @@ st AS (
 )
 SELECT d.store_id, d.product_id AS dearest_product_id, c.product_id AS cheapest_product_id,
        d.units AS dearest_units, c.units AS cheapest_units,
-       CASE WHEN d.units = 0 THEN NULL
-            ELSE CAST(round(CAST(c.units AS DECIMAL(38,12)) / CAST(d.units AS DECIMAL(38,12)), 2) AS DOUBLE) END AS ratio
+       CASE WHEN d.units = 0 THEN NULL ELSE ((2 * c.units * 100 + d.units) // (2 * d.units)) / 100.0 END AS ratio
 FROM st JOIN u d ON d.store_id = st.store_id AND d.price = st.pmax
         JOIN u c ON c.store_id = st.store_id AND c.price = st.pmin
 WHERE d.units < c.units
@@ -408,9 +407,7 @@ def store_refund_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     g = sales.groupBy("store_id", F.date_format("sale_ts", "yyyy-MM").alias("month")).agg(
         F.count_if(k == "purchase").alias("purchases"), F.count_if(k == "refund").alias("refunds")
     )
-    total = F.col("purchases") + F.col("refunds")
-    rate = F.round(F.col("refunds").cast("decimal(38,12)") / total.cast("decimal(38,12)"), 4).cast("double")
-    return g.withColumn("refund_rate", F.when(total > 0, rate))
+    return g.withColumn("refund_rate", ratio_half_up("refunds", F.col("purchases") + F.col("refunds"), 4))
 
 
 STORE_REFUND_RATE_BY_MONTH_SQL = f"""
@@ -421,6 +418,6 @@ g AS (
   FROM s GROUP BY 1, 2
 )
 SELECT *, CASE WHEN purchases + refunds > 0
-               THEN CAST(round(CAST(refunds AS DECIMAL(38,12)) / CAST(purchases + refunds AS DECIMAL(38,12)), 4) AS DOUBLE) END AS refund_rate
+               THEN ((2 * refunds * 10000 + purchases + refunds) // (2 * (purchases + refunds))) / 10000.0 END AS refund_rate
 FROM g
 """

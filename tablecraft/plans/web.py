@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions.columns import ratio_half_up
 from tablecraft.operators import aggregates as ag, joins as jn, windows as wn
 from tablecraft.operators.ordered import gap_sessions
 from tablecraft.operators.sketches import approx_distinct_per_group
@@ -237,8 +238,7 @@ def late_event_share_by_day(spark: SparkSession, folder: str, delay_seconds: int
     g = e.groupBy(F.to_date("event_ts").alias("event_date")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(late).alias("late_events")
     )
-    share = F.round(F.col("late_events").cast("decimal(38,12)") / F.col("events").cast("decimal(38,12)"), 4)
-    return g.withColumn("late_share", share.cast("double"))
+    return g.withColumn("late_share", ratio_half_up("late_events", "events", 4))
 
 
 LATE_EVENT_SHARE_BY_DAY_SQL = """
@@ -248,5 +248,5 @@ g AS (
          count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_ts) > 3600000000) AS late_events
   FROM e GROUP BY 1
 )
-SELECT *, CAST(round(CAST(late_events AS DECIMAL(38,12)) / CAST(events AS DECIMAL(38,12)), 4) AS DOUBLE) AS late_share FROM g
+SELECT *, ((2 * late_events * 10000 + events) // (2 * events)) / 10000.0 AS late_share FROM g
 """

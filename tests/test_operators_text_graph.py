@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tablecraft.functions.columns import ratio_half_up, round_half_up
 from tablecraft.functions.dates import parse_date_formats
 from tablecraft.operators import graph, nested, ordered, sketches
 from tablecraft.operators import text as tx
@@ -179,3 +180,12 @@ def test_parse_date_formats(spark):
     got = [r[0] for r in df.select(parse_date_formats("t")).collect()]
     d = dt.date(2024, 3, 1)
     assert got == [d, d, d, None, None, None, None, None, None]
+
+
+def test_ratio_and_rounding_half_up(spark):
+    df = spark.createDataFrame([(2, 226), (1, 8), (3, 0), (0, 5), (1, 3)], "n long, d long")
+    got = [r[0] for r in df.select(ratio_half_up("n", "d", 4)).collect()]
+    assert got == [0.0088, 0.125, None, 0.0, 0.3333]
+    assert [r[0] for r in df.select(ratio_half_up("n", "d", 2)).collect()] == [0.01, 0.13, None, 0.0, 0.33]
+    vals = spark.createDataFrame([(0.125,), (2.675,), (-0.125,), (None,)], "v double")
+    assert [r[0] for r in vals.select(round_half_up("v", 2)).collect()] == [0.13, 2.68, -0.13, None]
