@@ -18,6 +18,7 @@ from tablecraft.operators.dedup import dedup_by_identity, drop_first_duplicate,
 from tablecraft.operators.ranking import nth_highest
 from tablecraft.plans.common import STAFF_CTE, current_staff
 from tablecraft.sources.tables import read_table
+from tablecraft.sources.workspace import work_dir
 
 
 def _staff(spark, folder):
@@ -262,9 +263,13 @@ def standardize_hire_dates(staff: DataFrame) -> tuple[DataFrame, DataFrame]:
     return out, out.where(~F.col("is_valid"))
 
 
-def staff_hire_date_standardize(spark: SparkSession, folder: str) -> DataFrame:
-    """Hire dates parsed from yyyy-MM-dd, dd-MM-yyyy or dd-MMM-yyyy text, with a validity flag."""
-    out, _quarantine = standardize_hire_dates(_staff(spark, folder))
+def staff_hire_date_standardize(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Hire dates parsed from yyyy-MM-dd, dd-MM-yyyy or dd-MMM-yyyy text, with a validity flag.
+
+    Rows whose hire date does not parse are also written to `quarantine` (a new work folder by default).
+    """
+    out, bad = standardize_hire_dates(_staff(spark, folder))
+    bad.write.mode("overwrite").parquet(quarantine or work_dir(spark, "hire_date_quarantine"))
     return out
 
 
@@ -321,10 +326,14 @@ def clean_missing_ages(staff: DataFrame, min_age: int = 18) -> tuple[DataFrame,
     return filled, missing
 
 
-def staff_missing_values_cleanup(spark: SparkSession, folder: str) -> DataFrame:
-    """All staff rows with missing ages filled by the rounded mean age, adults only."""
+def staff_missing_values_cleanup(spark: SparkSession, folder: str, side_output: str | None = None) -> DataFrame:
+    """All staff rows with missing ages filled by the rounded mean age, adults only.
+
+    The rows whose age was missing are written, unchanged, to `side_output` (a new work folder by default).
+    """
     staff = _staff(spark, folder).select("emp_id", "emp_name", "age", "city")
-    filled, _missing = clean_missing_ages(staff)
+    filled, missing = clean_missing_ages(staff)
+    missing.write.mode("overwrite").parquet(side_output or work_dir(spark, "missing_age_rows"))
     return filled
 
 

@@ -142,3 +142,17 @@ def test_cli_runs_a_file_job_by_name(spark):
               "--quarantine", os.path.join(base, "bad")])
     assert spark.read.parquet(os.path.join(base, "out")).count() == 1
     assert [r[0] for r in spark.read.parquet(os.path.join(base, "bad")).collect()] == ["2,B"]
+
+
+def test_side_outputs_of_cleaning_jobs(spark, sf_dir):
+    from tablecraft.plans import staff
+
+    base = tempfile.mkdtemp(prefix="side-")
+    out = staff.staff_hire_date_standardize(spark, sf_dir, os.path.join(base, "q"))
+    quarantined = spark.read.parquet(os.path.join(base, "q"))
+    assert quarantined.count() == out.where("NOT is_valid").count() > 0
+    staff.staff_missing_values_cleanup(spark, sf_dir, os.path.join(base, "m"))
+    raw = spark.read.parquet(os.path.join(sf_dir, "staff.parquet"))
+    side = spark.read.parquet(os.path.join(base, "m"))
+    assert side.count() == raw.where("age IS NULL").count() > 0
+    assert side.where("age IS NOT NULL").count() == 0
