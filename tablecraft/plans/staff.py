@@ -15,7 +15,7 @@ from tablecraft.functions.text import exactly_one_at
 from tablecraft.operators import graph, joins as jn, rows as rw, text as tx
 from tablecraft.operators.aggregates import collect_distinct, group_count, null_profile
 from tablecraft.operators.dedup import dedup_by_identity, drop_first_duplicate, dedup_keep_latest
-from tablecraft.operators.ranking import nth_highest
+from tablecraft.operators.ranking import nth_highest, top_rows_per_group
 from tablecraft.plans.common import STAFF_CTE, current_staff
 from tablecraft.sources.tables import read_table
 from tablecraft.sources.workspace import work_dir
@@ -347,13 +347,16 @@ WHERE COALESCE(age, (SELECT m FROM m)) >= 18
 def employee_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One row per employee: current HR data, department, latest recorded pay and review summary.
 
-    Pay and reviews are reduced to one row per employee before joining, so every join is one-to-one.
+    Pay and reviews are reduced to one row per employee before joining, so every join is one-to-one;
+    the latest pay row is found with a hash aggregate of the latest year and a semi-join back
+    (repeated pay rows are identical copies).
     """
     cs = current_staff(_staff(spark, folder)).select("emp_id", F.trim("emp_name").alias("emp_name"), "dept_id")
     depts = read_table(spark, folder, "departments").select("dept_id", "dept_name")
-    pay = read_table(spark, folder, "pay_history").groupBy("emp_id").agg(
-        F.max_by(F.struct(F.col("pay_year").alias("latest_pay_year"), F.col("salary").alias("latest_salary")), "pay_year").alias("_p")
-    ).select("emp_id", "_p.latest_pay_year", "_p.latest_salary")
+    pay_rows = read_table(spark, folder, "pay_history").select("emp_id", "pay_year", "salary")
+    pay = top_rows_per_group(pay_rows, ["emp_id"], "pay_year").distinct().select(
+        "emp_id", F.col("pay_year").alias("latest_pay_year"), F.col("salary").alias("latest_salary")
+    )
     rev = read_table(spark, folder, "reviews").groupBy("emp_id").agg(
         F.count(F.lit(1)).alias("review_count"), F.avg("rating").alias("avg_rating")
     )
