@@ -17,9 +17,12 @@ EARLY_TYPES = ["view", "scroll", "click", "add_to_cart", "login", "error"]
 
 
 def session_features(events: DataFrame, early: int = 5) -> DataFrame:
-    """One row per session: features from its first `early` non-purchase events and label = any purchase.
+    """One row per session: features from its first `early` events before any purchase, and label =
+    whether the session holds a purchase.
 
-    The first events are chosen with a per-session limit, which Spark applies before the shuffle.
+    Only events before the session's first purchase feed the features, so the label cannot leak
+    into them. The first events are chosen with a per-session limit, which Spark applies before
+    the shuffle.
     """
     e = unique_events(events, ["user_id", "session_id", "event_ts", "event_type", "page", "device"]).where(
         F.col("session_id").isNotNull()
@@ -27,9 +30,13 @@ def session_features(events: DataFrame, early: int = 5) -> DataFrame:
     labels = e.groupBy("session_id").agg(
         F.max(F.when(F.col("kind") == "purchase", 1).otherwise(0)).cast("double").alias("label"),
         F.min("user_id").alias("user_id"),
+        F.min(F.when(F.col("kind") == "purchase", F.col("event_ts"))).alias("_first_purchase"),
     )
     w = Window.partitionBy("session_id").orderBy("event_ts", "event_id")
-    head = e.where(F.col("kind") != "purchase").withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= early)
+    before_purchase = e.join(labels.select("session_id", "_first_purchase"), "session_id").where(
+        F.col("_first_purchase").isNull() | (F.col("event_ts") < F.col("_first_purchase"))
+    )
+    head = before_purchase.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= early)
     feats = head.groupBy("session_id").agg(
         *[F.count_if(F.col("kind") == t).cast("double").alias(f"f_{t}") for t in EARLY_TYPES],
         F.count_distinct("page").cast("double").alias("f_pages"),
@@ -37,7 +44,7 @@ def session_features(events: DataFrame, early: int = 5) -> DataFrame:
         F.count_if(F.col("device").isNull()).cast("double").alias("f_no_device"),
         F.min(F.hour("event_ts")).cast("double").alias("f_hour"),
     )
-    return labels.join(feats, "session_id", "left").na.fill(0.0)
+    return labels.drop("_first_purchase").join(feats, "session_id", "left").na.fill(0.0)
 
 
 FEATURES = [f"f_{t}" for t in EARLY_TYPES] + ["f_pages", "f_span_s", "f_no_device", "f_hour"]
