@@ -399,3 +399,37 @@ SELECT emp_id,
        CASE WHEN max(depth) <= (SELECT count(*) FROM cs) THEN CAST(max(depth) AS INTEGER) END AS depth
 FROM walk GROUP BY emp_id
 """
+
+
+def payroll_salary_drift(spark: SparkSession, folder: str, threshold: float = 0.1) -> DataFrame:
+    """Employees whose latest payroll salary differs from their latest HR salary by more than `threshold`
+    of the HR salary; drift = (payroll - hr) / hr rounded half up to 4 places.
+
+    Both feeds are reduced to one row per employee before the join, so the join is one-to-one.
+    """
+    s = _staff(spark, folder).where(F.col("salary").isNotNull())
+    hr = dedup_keep_latest(s.where(F.col("source") == "hr_core"), ["emp_id"], ["extracted_at"]).select(
+        "emp_id", F.col("salary").alias("hr_salary")
+    )
+    pay = dedup_keep_latest(s.where(F.col("source") == "payroll"), ["emp_id"], ["extracted_at"]).select(
+        "emp_id", F.col("salary").alias("payroll_salary")
+    )
+    diff = F.col("payroll_salary") - F.col("hr_salary")
+    drift = F.round(diff.cast("decimal(20,0)") / F.col("hr_salary").cast("decimal(20,0)"), 4).cast("double")
+    return (
+        hr.join(pay, "emp_id")
+        .where((F.col("hr_salary") > 0) & (F.abs(diff) > F.lit(threshold) * F.col("hr_salary")))
+        .select("emp_id", "hr_salary", "payroll_salary", drift.alias("drift"))
+    )
+
+
+PAYROLL_SALARY_DRIFT_SQL = """
+WITH h AS (SELECT emp_id, salary AS hr_salary FROM staff WHERE source = 'hr_core' AND salary IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY extracted_at DESC) = 1),
+     p AS (SELECT emp_id, salary AS payroll_salary FROM staff WHERE source = 'payroll' AND salary IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY extracted_at DESC) = 1)
+SELECT h.emp_id, hr_salary, payroll_salary,
+       CAST(round(CAST(payroll_salary - hr_salary AS DECIMAL(20,0)) / CAST(hr_salary AS DECIMAL(20,0)), 4) AS DOUBLE) AS drift
+FROM h JOIN p USING (emp_id)
+WHERE hr_salary > 0 AND abs(payroll_salary - hr_salary) > 0.1 * hr_salary
+"""
