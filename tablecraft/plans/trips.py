@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions.columns import ratio_half_up
 from tablecraft.operators.aggregates import half_year_improvement
 from tablecraft.operators.graph import connected_components
 from tablecraft.operators.joins import round_trips
@@ -62,3 +63,29 @@ reach(city, other) AS (
 )
 SELECT city, min(other) AS component FROM reach GROUP BY city
 """
+
+
+def driver_route_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver and directed route: trips, their share of the driver's trips (4 places, half up) and
+    whether it is one of the driver's most driven routes (ties kept).
+
+    Trips are counted per (driver, route) map-side first; the per-driver totals and maxima then work
+    on those counts, so a busy driver adds one row per route, not per trip.
+    """
+    t = read_table(spark, folder, "trips")
+    routes = t.groupBy("driver_id", "origin", "destination").agg(F.count(F.lit(1)).alias("trips"))
+    per_driver = routes.groupBy("driver_id").agg(F.sum("trips").alias("_total"), F.max("trips").alias("_best"))
+    return routes.join(per_driver, "driver_id").select(
+        "driver_id", "origin", "destination", "trips",
+        ratio_half_up("trips", "_total", 4).alias("share"),
+        (F.col("trips") == F.col("_best")).alias("is_top"),
+    )
+
+
+DRIVER_ROUTE_SHARE_SQL = """
+WITH r AS (SELECT driver_id, origin, destination, count(*) AS trips FROM trips GROUP BY 1, 2, 3),
+d AS (SELECT driver_id, sum(trips) AS total, max(trips) AS best FROM r GROUP BY 1)
+SELECT r.driver_id, origin, destination, trips, ((2 * trips * 10000 + total) // (2 * total)) / 10000.0 AS share,
+       trips = best AS is_top
+FROM r JOIN d USING (driver_id)
+"""
