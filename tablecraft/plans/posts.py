@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.functions.columns import ratio_half_up
 from tablecraft.operators.nested import flatten_nested, nest_columns
 from tablecraft.sources.files import json_document_scan
 from tablecraft.sources.tables import read_table
@@ -76,3 +77,33 @@ SELECT post_id, user_id, created_at, msg, is_deleted, reactions.likes AS reactio
        md.like_count AS media_like_count, md.created_at AS media_created_at, md.place AS media_place
 FROM x
 """
+
+
+def post_media_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and media type: media items on the user's live posts, with the share of the user's live
+    posts that carry any media (4 places, half up). Users without media items give no rows.
+
+    Media arrays hold a handful of items per post, so exploding them is a narrow step; counts are
+    combined map-side per (user, type) and per user.
+    """
+    p = read_table(spark, folder, "posts").where(~F.col("is_deleted")).select("post_id", "user_id", "media")
+    n_media = F.when(F.col("media").isNull(), F.lit(0)).otherwise(F.size("media"))
+    per_user = p.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_posts"), F.count_if(n_media > 0).alias("_with_media")
+    )
+    items = p.select("user_id", F.explode("media").alias("m")).groupBy("user_id", F.col("m.media_type").alias("media_type")).agg(
+        F.count(F.lit(1)).alias("n_items")
+    )
+    return items.join(per_user, "user_id").select(
+        "user_id", "media_type", "n_items", ratio_half_up("_with_media", "_posts", 4).alias("media_post_share")
+    )
+
+
+POST_MEDIA_TYPE_MIX_SQL = """
+WITH p AS (SELECT post_id, user_id, media FROM posts WHERE NOT is_deleted),
+u AS (SELECT user_id, count(*) AS posts, count(*) FILTER (WHERE COALESCE(len(media), 0) > 0) AS with_media FROM p GROUP BY 1),
+i AS (SELECT user_id, m.media_type AS media_type, count(*) AS n_items
+      FROM (SELECT user_id, unnest(media) AS m FROM p) GROUP BY 1, 2)
+SELECT i.user_id, media_type, n_items, ((2 * with_media * 10000 + posts) // (2 * posts)) / 10000.0 AS media_post_share
+FROM i JOIN u USING (user_id)
+"""
