@@ -156,3 +156,39 @@ def test_side_outputs_of_cleaning_jobs(spark, sf_dir):
     side = spark.read.parquet(os.path.join(base, "m"))
     assert side.count() == raw.where("age IS NULL").count() > 0
     assert side.where("age IS NOT NULL").count() == 0
+
+
+def test_stream_sensor_windows_accept_late_rows_across_restart(spark):
+    t = dt.datetime(2024, 1, 1, 12, 0)
+    schema = "sensor_id long, reading_ts timestamp_ntz, reading double, metric string, received_at timestamp_ntz"
+    # made-up readings: the last one belongs to the first window but arrives hours later, after a restart
+    first = [(1, t, 1.0, "temp", t), (1, t + dt.timedelta(minutes=5), None, "temp", t), (1, t + dt.timedelta(minutes=12), 4.0, "temp", t)]
+    late = [(1, t + dt.timedelta(minutes=9), 7.0, "temp", t + dt.timedelta(hours=5)), (2, t + dt.timedelta(hours=5), 2.0, "hum", t)]
+    root = tempfile.mkdtemp(prefix="sensor-")
+    src = os.path.join(root, "src")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(src)
+    df_schema = spark.createDataFrame(first, schema).schema
+    jobs.stream_sensor_window_stats(spark, src, df_schema, os.path.join(root, "out"), os.path.join(root, "ck"))
+    spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(src)
+    out = jobs.stream_sensor_window_stats(spark, src, df_schema, os.path.join(root, "out"), os.path.join(root, "ck"))
+    assert rows(out, "sensor_id", "window_start", "n_rows", "n_readings", "avg_reading", "min_reading", "max_reading") == [
+        (1, t, 3, 2, 4.0, 1.0, 7.0),
+        (1, t + dt.timedelta(minutes=10), 1, 1, 4.0, 4.0, 4.0),
+        (2, t + dt.timedelta(hours=5), 1, 1, 2.0, 2.0, 2.0),
+    ]
+
+
+def test_stream_account_balances(spark):
+    t = dt.datetime(2024, 1, 1)
+    schema = "txn_id long, account_id long, txn_ts timestamp_ntz, amount decimal(18,2), txn_type string"
+    d = decimal.Decimal
+    rows_ = [(1, 7, t, d("10.00"), "credit"), (2, 7, t + dt.timedelta(days=1), d("3.00"), " DEBIT"),
+             (3, 7, t + dt.timedelta(days=2), d("5.00"), "fee"), (4, 8, t, d("1.00"), None)]
+    root = tempfile.mkdtemp(prefix="bal-")
+    src = os.path.join(root, "src")
+    spark.createDataFrame(rows_[:2], schema).coalesce(1).write.parquet(src)
+    sch = spark.createDataFrame(rows_, schema).schema
+    jobs.stream_account_balances(spark, src, sch, os.path.join(root, "out"), os.path.join(root, "ck"))
+    spark.createDataFrame(rows_[2:], schema).coalesce(1).write.mode("append").parquet(src)
+    out = jobs.stream_account_balances(spark, src, sch, os.path.join(root, "out"), os.path.join(root, "ck"))
+    assert rows(out) == [(7, d("7.00"), 3, t + dt.timedelta(days=2)), (8, d("0.00"), 1, t)]
