@@ -113,7 +113,8 @@ def test_stream_event_dedup_restart(spark):
     src = os.path.join(root, "src")
     df.where("event_id = 1").coalesce(1).write.parquet(src)
     jobs.stream_event_dedup(spark, src, df.schema, os.path.join(root, "out"), os.path.join(root, "ckpt"))
-    df.where("event_id = 2").coalesce(1).write.mode("append").parquet(src)
+    # the second delivery repeats event 1 after the restart; the checkpointed state drops it
+    df.where("event_id = 2").union(df.where("event_id = 1").limit(1)).coalesce(1).write.mode("append").parquet(src)
     out = jobs.stream_event_dedup(spark, src, df.schema, os.path.join(root, "out"), os.path.join(root, "ckpt"))
     assert rows(out, "event_id") == [(1,), (2,)]
 
