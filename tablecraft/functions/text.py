@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,4 @@ def char_frequency(text) -> Column:
 
 
 def _regex_literal(s: str) -> str:
-    import re
-
     return re.escape(s)

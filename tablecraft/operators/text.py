@@ -1,6 +1,6 @@
 """String, array and record-splitting operators."""
 
-
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -77,8 +77,6 @@ def parse_log_fields(df: DataFrame, text: str, labels=LOG_LABELS, message: str =
 
 def split_records(df: DataFrame, text: str, fields: list[str], sep: str = "|", index_col: str = "seq") -> DataFrame:
     """Cuts a delimited string into rows of len(fields) values each, numbered from 0; a short tail pads with NULL."""
-    import re
-
     k = len(fields)
     parts = F.split(F.col(text), re.escape(sep), -1)
     n_records = F.ceil(F.size(parts) / F.lit(k)).cast("int")
