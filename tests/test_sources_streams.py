@@ -193,3 +193,17 @@ def test_stream_account_balances(spark):
     spark.createDataFrame(rows_[2:], schema).coalesce(1).write.mode("append").parquet(src)
     out = jobs.stream_account_balances(spark, src, sch, os.path.join(root, "out"), os.path.join(root, "ck"))
     assert rows(out) == [(7, d("7.00"), 3, t + dt.timedelta(days=2)), (8, d("0.00"), 1, t)]
+
+
+def test_stream_purchase_upsert_keeps_newest_version(spark):
+    t = dt.datetime(2024, 1, 1)
+    schema = "sale_id long, quantity int, ingested_at timestamp_ntz"
+    root = tempfile.mkdtemp(prefix="ups-")
+    src = os.path.join(root, "src")
+    # the newer version of sale 1 arrives first, the older one (and a repeat) after a restart
+    spark.createDataFrame([(1, 5, t + dt.timedelta(days=1)), (2, 1, t)], schema).coalesce(1).write.parquet(src)
+    sch = spark.createDataFrame([], schema).schema
+    jobs.stream_purchase_upsert(spark, src, sch, os.path.join(root, "out"), os.path.join(root, "ck"))
+    spark.createDataFrame([(1, 3, t), (2, 1, t)], schema).coalesce(1).write.mode("append").parquet(src)
+    out = jobs.stream_purchase_upsert(spark, src, sch, os.path.join(root, "out"), os.path.join(root, "ck"))
+    assert rows(out) == [(1, 5, t + dt.timedelta(days=1)), (2, 1, t)]
