@@ -63,44 +63,37 @@ def chain_top(nodes: DataFrame, node: str, parent: str, out=("top_id", "depth"),
     )
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, node_out: str = "node", label_out: str = "component",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str, node_out: str = "node", label_out: str = "component") -> DataFrame:
     """Labels every node with the smallest node of its connected component (edges taken undirected).
 
-    Min-label propagation over the distinct edges, with a pointer-jumping step each round, stops
-    when a round changes no label.
+    Each round hooks every node that has a smaller neighbour to its smallest one, follows the hooks
+    to their ends, and replaces the remaining edges by edges between those ends. Every round removes
+    at least one end from each component that still has edges, and the work is over when no edge is
+    left, so paths of any length are labelled in full. Edges with a NULL end are ignored.
     """
     spark = edges.sparkSession
     shared_checkpoint_dir(spark)
-    und = (
-        edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b"))
-        .unionByName(edges.select(F.col(dst).alias("_a"), F.col(src).alias("_b")))
-        .where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
-        .distinct()
-        .checkpoint(eager=True)
-    )
+    known = edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b")).where("_a IS NOT NULL AND _b IS NOT NULL")
+    links = _ordered_links(known, F.col("_a"), F.col("_b"))
     labels = (
-        und.groupBy("_a").agg(F.least(F.min("_b"), F.col("_a")).alias("_l"))
-        .withColumnRenamed("_a", "_v")
-        .checkpoint(eager=True)
+        known.select(F.explode(F.array("_a", "_b")).alias("_v")).distinct().withColumn("_l", F.col("_v")).checkpoint()
     )
-    for _ in range(max_rounds):
-        # neighbours' labels
-        spread = und.join(labels.select(F.col("_v").alias("_b"), F.col("_l").alias("_nl")), "_b").groupBy("_a").agg(
-            F.min("_nl").alias("_m")
-        )
-        step = labels.join(spread, labels["_v"] == spread["_a"], "left").select(
-            "_v", F.least(F.col("_l"), F.coalesce(F.col("_m"), F.col("_l"))).alias("_l")
+    while not links.isEmpty():
+        hooks = links.groupBy("_b").agg(F.min("_a").alias("_a"))
+        ends = chain_top(hooks, "_b", "_a", out=("_end", "_hops")).select(F.col("_b").alias("_n"), "_end")
+        labels = (
+            labels.join(ends, labels["_l"] == ends["_n"], "left")
+            .select("_v", F.coalesce("_end", "_l").alias("_l"))
+            .checkpoint()
         )
-        # pointer jumping: adopt the label of one's label
-        jump = step.select(F.col("_v").alias("_j"), F.col("_l").alias("_jl"))
-        nxt = step.join(jump, step["_l"] == jump["_j"], "left").select(
-            "_v", F.least(F.col("_l"), F.coalesce(F.col("_jl"), F.col("_l"))).alias("_l")
-        ).checkpoint(eager=True)
-        changed = nxt.join(labels.select(F.col("_v"), F.col("_l").alias("_old")), "_v").where(
-            F.col("_l") != F.col("_old")
-        ).count()
-        labels = nxt
-        if changed == 0:
-            break
+        low = ends.select(F.col("_n").alias("_na"), F.col("_end").alias("_ea"))
+        moved = links.join(ends, links["_b"] == ends["_n"]).join(low, F.col("_a") == F.col("_na"), "left")
+        links = _ordered_links(moved, F.coalesce("_ea", "_a"), F.col("_end"))
     return labels.select(F.col("_v").alias(node_out), F.col("_l").alias(label_out))
+
+
+def _ordered_links(df: DataFrame, a, b) -> DataFrame:
+    """Distinct links between different nodes, the smaller node first."""
+    return (
+        df.select(F.least(a, b).alias("_a"), F.greatest(a, b).alias("_b")).where("_a < _b").distinct().checkpoint()
+    )

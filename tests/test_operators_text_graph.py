@@ -189,3 +189,29 @@ def test_ratio_and_rounding_half_up(spark):
     assert [r[0] for r in df.select(ratio_half_up("n", "d", 2)).collect()] == [0.01, 0.13, None, 0.0, 0.33]
     vals = spark.createDataFrame([(0.125,), (2.675,), (-0.125,), (None,)], "v double")
     assert [r[0] for r in vals.select(round_half_up("v", 2)).collect()] == [0.13, 2.68, -0.13, None]
+
+
+def _components_by_union(edges):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        a, b = find(a), find(b)
+        parent[max(a, b)] = min(a, b)
+    return {x: find(x) for x in parent}
+
+
+def test_components_of_long_paths_and_random_graphs(spark):
+    rng = random.Random(5)
+    order = list(range(200))
+    rng.shuffle(order)
+    path = list(zip(order, order[1:]))
+    scattered = [(1000 + rng.randrange(150), 1000 + rng.randrange(150)) for _ in range(100)]
+    edges = path + scattered
+    df = spark.createDataFrame(edges + [(None, 3)], "a long, b long")
+    got = {r.node: r.component for r in graph.connected_components(df, "a", "b").collect()}
+    assert got == _components_by_union(edges)
