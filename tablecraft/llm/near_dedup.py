@@ -5,9 +5,10 @@ a shingle on a circle of 2**32 points, the second, turned by one more point for
 ranks the points. Documents that agree in all rows of a band fall into one bucket, and links between
 them are confirmed on the full sets. Equal sets are one member from the start.
 
-A bucket is never expanded into all its pairs. In each round a few pivots of every bucket, drawn from
-different components, are compared with the members outside their component and then retired, so a
-round's work follows the number of members. Buckets whose members are all connected are done.
+A bucket is not expanded into all its pairs. In each round a few pivots of every bucket are compared
+with the members of other components and then retired. They are drawn from outside the bucket's
+largest component, so a group of copies that is already connected costs nothing more, and a bucket is
+done once its members are all connected or compared. Each round draws four times as many as the last.
 """
 
 from __future__ import annotations
@@ -119,26 +120,29 @@ def similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
 def _components(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """`_node` and `_label`, the smallest node it is connected with, for all nodes in shared buckets."""
     labels = texts.select("_node", F.col("_node").alias("_label"))
+    pivots = PIVOTS
     while True:
         tagged = members.join(labels, "_node")
-        drawn = [F.min(F.struct(F.xxhash64("_label", F.lit(i)), "_label", "_node")).alias(f"_p{i}") for i in range(PIVOTS)]
-        mixed = (
-            tagged.groupBy("_bucket")
-            .agg(F.min("_label").alias("_low"), F.max("_label").alias("_high"), *drawn)
-            .where("_low < _high")
-            .select("_bucket", F.array_distinct(F.array(*[F.struct(f"_p{i}._label", f"_p{i}._node") for i in range(PIVOTS)])).alias("_pivots"))
+        largest = (
+            tagged.groupBy("_bucket", "_label").count()
+            .groupBy("_bucket")
+            .agg(F.max_by("_label", F.struct("count", "_label")).alias("_main"), (F.sum("count") - F.max("count")).alias("_outside"))
+            .where("_outside > 0")
         )
-        open_buckets = stored(tagged.join(mixed, "_bucket"), "open-buckets")
-        if open_buckets.isEmpty():
+        chance = F.pmod(F.xxhash64("_node", F.lit(pivots)), F.lit(1 << 20)) / (1 << 20)
+        drawn = (F.col("_label") != F.col("_main")) & (chance * F.col("_outside") < pivots)
+        tagged = stored(tagged.join(largest, "_bucket").select("_bucket", "_node", "_label", drawn.alias("_pivot")), "open-buckets")
+        if tagged.isEmpty():
             return labels
+        other = tagged.where("_pivot").select("_bucket", F.col("_node").alias("_n"), F.col("_label").alias("_l"))
         pairs = (
-            open_buckets.select("_node", "_label", F.explode("_pivots").alias("_pivot"))
-            .where("_label != _pivot._label")
-            .select(F.least("_node", "_pivot._node").alias("a"), F.greatest("_node", "_pivot._node").alias("b"))
+            tagged.join(other, "_bucket").where("_label != _l")
+            .select(F.least("_node", "_n").alias("a"), F.greatest("_node", "_n").alias("b"))
             .distinct()
         )
         links = stored(similar(pairs, texts, size, percent), "links")
-        members = open_buckets.where(~F.array_contains("_pivots._node", F.col("_node"))).select("_bucket", "_node")
+        members = tagged.where("NOT _pivot").select("_bucket", "_node")
+        pivots *= 4
         if not links.isEmpty():
             named = [labels.select(F.col("_node").alias(side), F.col("_label").alias(f"_{side}")) for side in ("a", "b")]
             joined = connected_components(links.join(named[0], "a").join(named[1], "b"), "_a", "_b", "_old", "_new")
