@@ -16,6 +16,7 @@ from tablecraft.llm.near_dedup import near_duplicates
 from tablecraft.llm.rule_classifier import classify_quality
 from tablecraft.llm.sentencepieces import encode_pieces
 from tablecraft.llm.tables import stored
+from tablecraft.llm.words import unused_name
 from tablecraft.sources.tables import read_table
 
 
@@ -40,9 +41,10 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The mix takes whole runs of documents; one that it takes in part is kept if that is half or more.
     """
-    plan = mix_sources(docs).select(F.col("doc_id").alias("_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    planned = docs.join(plan.where("_copies > 0"), F.col("doc_id") == F.col("_id"))
-    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    copies = unused_name(docs)
+    taken = mix_sources(docs).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias(copies))
+    repeated = docs.join(taken.where(F.col(copies) > 0), "doc_id")
+    return repeated.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

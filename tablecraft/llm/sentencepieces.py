@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from tablecraft.llm.words import RUN_BYTES, bytes_of, mix
+from tablecraft.llm.words import RUN_BYTES, bytes_of, mix, unused_name
 
 SPACE = "▁"
 KNOWN_WORDS = 800_000
@@ -292,7 +292,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", out: str
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists], names=names)
                 done += len(texts)
 
-    return docs.select("*", bytes_of(F.col(text)).alias("_utf8")).mapInArrow(run, schema)
+    return docs.select("*", bytes_of(F.col(text)).alias(unused_name(docs))).mapInArrow(run, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:

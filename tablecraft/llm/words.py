@@ -119,6 +119,11 @@ class Words:
         return self.data[self.start[i] : self.end[i]].tobytes()
 
 
+def unused_name(df: DataFrame) -> str:
+    """A column name that `df` doesn't have."""
+    return "_" * (1 + max(map(len, df.columns)))
+
+
 def bytes_of(column: Column) -> Column:
     """A text column as UTF-8 bytes, null as empty."""
     return F.coalesce(column.cast("binary"), F.lit(b""))
@@ -126,6 +131,8 @@ def bytes_of(column: Column) -> Column:
 
 def text_runs(column: pa.Array, whole: bool = False) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Row range, bytes and offsets of consecutive texts with about RUN_BYTES bytes in each run, or of all at once."""
+    if not len(column):
+        return
     wide = pa.types.is_large_binary(column.type)
     ends = np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
