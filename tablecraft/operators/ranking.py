@@ -63,10 +63,16 @@ def nth_highest_enriched(df: DataFrame, dim: DataFrame, key: str, value: str, ta
 
 
 def top_total_per_group(df: DataFrame, group: list[str], member: str, value: Column | str, out: str = "total") -> DataFrame:
-    """Sums per group and member; keeps every member tied for the group's largest sum."""
+    """Sums per group and member; keeps every member tied for the group's largest sum.
+
+    Floating-point values are summed as decimals, so a sum is the same in whatever order its rows
+    arrive, and equal totals tie.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    totals = df.groupBy(*group, member).agg(F.sum(v).alias(out))
-    return top_rows_per_group(totals, group, out)
+    floating = df.select(v).schema[0].dataType.typeName() in ("double", "float")
+    totals = df.groupBy(*group, member).agg(F.sum(v.cast("decimal(28,8)") if floating else v).alias(out))
+    best = top_rows_per_group(totals, group, out)
+    return best.withColumn(out, F.col(out).cast("double")) if floating else best
 
 
 def top_item_per_period(sales: DataFrame, dim: DataFrame, period: Column, item: str, qty: str, name: str,

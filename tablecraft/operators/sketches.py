@@ -1,4 +1,4 @@
-"""Approximate aggregates with stated error bounds (HyperLogLog++ and Greenwald-Khanna sketches)."""
+"""Approximate aggregates with stated error bounds (HyperLogLog and Greenwald-Khanna sketches)."""
 
 from __future__ import annotations
 
@@ -6,36 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_group(df: DataFrame, keys: list, value: str, rsd: float = 0.01, out: str = "approx_distinct",
-                              exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct count of `value` per group, plus the exact row count.
+def approx_distinct_per_group(df: DataFrame, keys: list[str], value: str, lg_buckets: int = 14, out: str = "approx_distinct") -> DataFrame:
+    """Estimated distinct count of non-NULL `value` per group, plus the exact row count, in one pass.
 
-    Large groups use a HyperLogLog++ sketch (relative standard deviation `rsd`); its error is
-    relative only on average, and a single register collision among a handful of values is already
-    a large relative error. Groups whose estimate is under `exact_below` are therefore counted
-    exactly in a second pass restricted to those groups, whose distinct pairs number at most
-    `exact_below` per group.
+    A HyperLogLog sketch lists its few first values as they are, so small groups come out exact, and
+    moves to 2**`lg_buckets` registers as a group grows; the relative standard error stays under 1% at 14.
     """
-    names = [k if isinstance(k, str) else None for k in keys]
-    if None in names:
-        raise TypeError("keys must be column names")
-    sketch = df.groupBy(*keys).agg(
-        F.approx_count_distinct(value, rsd).alias("_approx"),
+    return df.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_buckets)).cast("double").alias(out),
         F.count(F.lit(1)).alias("n_rows"),
     )
-    small = sketch.where(F.col("_approx") < exact_below).select(*keys)
-    exact = (
-        df.select(*keys, value)
-        .join(small, keys, "left_semi")
-        .where(F.col(value).isNotNull())
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return (
-        sketch.join(exact, keys, "left")
-        .select(*keys, F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias(out), "n_rows")
-    )
 
 
 def approx_quantiles_per_group(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],

@@ -12,39 +12,41 @@ from pyspark.sql import functions as F
 from tablecraft.functions.columns import micros_between
 from tablecraft.plans.common import unique_events
 from tablecraft.sources.tables import read_table
+from tablecraft.sources.workspace import shared_checkpoint_dir
 
 EARLY_TYPES = ["view", "scroll", "click", "add_to_cart", "login", "error"]
 
 
 def session_features(events: DataFrame, early: int = 5) -> DataFrame:
-    """One row per session: features from its first `early` events before any purchase, and label =
-    whether the session holds a purchase.
+    """Sessions at the moment of their `early`-th event: features of the events so far, and as label
+    whether a purchase follows.
 
-    Only events before the session's first purchase feed the features, so the label cannot leak
-    into them. The first events are chosen with a per-session limit, which Spark applies before
-    the shuffle.
+    Sessions that end or buy before that moment are left out, since there is nothing to predict for
+    them, so neither a purchase nor a missing history can give the label away.
     """
     e = unique_events(events, ["user_id", "session_id", "event_ts", "event_type", "page", "device"]).where(
         F.col("session_id").isNotNull()
     )
-    labels = e.groupBy("session_id").agg(
-        F.max(F.when(F.col("kind") == "purchase", 1).otherwise(0)).cast("double").alias("label"),
-        F.min("user_id").alias("user_id"),
-        F.min(F.when(F.col("kind") == "purchase", F.col("event_ts"))).alias("_first_purchase"),
-    )
     w = Window.partitionBy("session_id").orderBy("event_ts", "event_id")
-    before_purchase = e.join(labels.select("session_id", "_first_purchase"), "session_id").where(
-        F.col("_first_purchase").isNull() | (F.col("event_ts") < F.col("_first_purchase"))
-    )
-    head = before_purchase.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= early)
-    feats = head.groupBy("session_id").agg(
-        *[F.count_if(F.col("kind") == t).cast("double").alias(f"f_{t}") for t in EARLY_TYPES],
-        F.count_distinct("page").cast("double").alias("f_pages"),
-        (micros_between(F.min("event_ts"), F.max("event_ts")) / F.lit(1e6)).cast("double").alias("f_span_s"),
-        F.count_if(F.col("device").isNull()).cast("double").alias("f_no_device"),
-        F.min(F.hour("event_ts")).cast("double").alias("f_hour"),
+    e = e.withColumn("_early", F.row_number().over(w) <= early)
+    seen, bought = F.col("_early"), F.col("kind") == "purchase"
+    first, last = (f(F.when(seen, F.col("event_ts"))) for f in (F.min, F.max))
+    return (
+        e.groupBy("session_id")
+        .agg(
+            F.coalesce(F.max((bought & ~seen).cast("double")), F.lit(0.0)).alias("label"),
+            F.min("user_id").alias("user_id"),
+            F.count_if(seen).alias("_events"),
+            F.count_if(seen & bought).alias("_bought"),
+            *[F.count_if(seen & (F.col("kind") == t)).cast("double").alias(f"f_{t}") for t in EARLY_TYPES],
+            F.size(F.collect_set(F.when(seen, F.col("page")))).cast("double").alias("f_pages"),
+            (micros_between(first, last) / F.lit(1e6)).cast("double").alias("f_span_s"),
+            F.count_if(seen & F.col("device").isNull()).cast("double").alias("f_no_device"),
+            F.hour(first).cast("double").alias("f_hour"),
+        )
+        .where((F.col("_events") == early) & (F.col("_bought") == 0))
+        .drop("_events", "_bought")
     )
-    return labels.drop("_first_purchase").join(feats, "session_id", "left").na.fill(0.0)
 
 
 FEATURES = [f"f_{t}" for t in EARLY_TYPES] + ["f_pages", "f_span_s", "f_no_device", "f_hour"]
@@ -56,7 +58,8 @@ def train_propensity(sessions: DataFrame, holdout_share: float = 0.2):
     `scored` has every session with its purchase score and whether it was held out.
     """
     split = (F.pmod(F.xxhash64("session_id"), F.lit(1000)) < int(holdout_share * 1000)).alias("is_holdout")
-    data = sessions.withColumn("is_holdout", split)
+    shared_checkpoint_dir(sessions.sparkSession)
+    data = sessions.withColumn("is_holdout", split).checkpoint()
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
@@ -68,6 +71,6 @@ def train_propensity(sessions: DataFrame, holdout_share: float = 0.2):
 
 
 def session_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    """Every browsing session with its model score for ending in a purchase, from its early events."""
+    """Browsing sessions at their fifth event, with the model's score that a purchase follows."""
     _model, scored = train_propensity(session_features(read_table(spark, folder, "web_events")))
     return scored

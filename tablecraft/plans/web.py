@@ -203,10 +203,10 @@ FROM f
 """
 
 
-def approx_daily_unique_users(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Per day, the estimated number of distinct users (HyperLogLog++, well within 5%) and the exact row count."""
+def approx_daily_unique_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the estimated number of distinct users (HyperLogLog, well within 5%) and the exact row count."""
     e = read_table(spark, folder, "web_events").withColumn("event_date", F.to_date("event_ts"))
-    return approx_distinct_per_group(e, ["event_date"], "user_id", rsd, "approx_users").withColumnRenamed(
+    return approx_distinct_per_group(e, ["event_date"], "user_id", out="approx_users").withColumnRenamed(
         "n_rows", "n_events"
     )
 

@@ -11,8 +11,12 @@ CORRUPT = "_corrupt_record"
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header, every column read as text; short rows padded with NULL."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """CSV with a header, every column read as text; short rows padded with NULL.
+
+    Quoted fields may hold commas, line breaks and doubled quotes.
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+    return reader.option("quote", '"').option("escape", '"').csv(path)
 
 
 def text_schema(columns: list[str]) -> T.StructType:

@@ -139,12 +139,13 @@ class IncrementalSummary:
                 self.spark.read.schema(self.id_schema)
                 .option("basePath", f"{self.root}/ids")
                 .parquet(f"{self.root}/ids")
-                .where(F.col("v").isin(versions) & F.col("part").isin(parts))
+                .where(F.col("v").isin(versions) & (F.col("part").isin(parts) | F.col("part").isNull()))
                 .select(self.id_col, "part")
             )
-            fresh = fresh.join(seen, [self.id_col, "part"], "left_anti")
+            known = seen.select(F.col(self.id_col).alias("_id"), F.col("part").alias("_part"))
+            fresh = fresh.join(known, (F.col(self.id_col) == F.col("_id")) & F.col("part").eqNullSafe(F.col("_part")), "left_anti")
         fresh = fresh.persist()
-        fresh.select(self.id_col, "part").repartition("part").write.mode("overwrite").partitionBy("part").parquet(
+        fresh.select(self.id_col, "part").hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(
             f"{self.root}/ids/v={nxt}"
         )
         delta = self.summarize(fresh.drop("part"))

@@ -95,3 +95,29 @@ def test_csv_partitioned_sink_round_trip(spark):
     back = spark.read.option("header", True).csv(out)
     assert rows(back.select(F.col("id").cast("int"), F.col("dept").cast("int"))) == [(1, 10), (2, None), (3, 10)]
     assert sorted(d for d in os.listdir(out) if d.startswith("dept=")) == ["dept=10", "dept=__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_csv_scan_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
+    names = ['Ann "AJ" Lee, Jr.', "two\nlines", "plain"]
+    df = spark.createDataFrame([(str(i), n, "end") for i, n in enumerate(names)], "id string, name string, last string")
+    path = str(tmp_path / "people")
+    df.write.option("header", True).option("quoteAll", True).option("escape", '"').csv(path)
+    assert rows(fs.csv_scan(spark, path)) == sorted((str(i), n, "end") for i, n in enumerate(names))
+
+
+def test_top_totals_tie_whatever_the_order_of_addition(spark):
+    from tablecraft.operators.ranking import top_total_per_group
+
+    amounts = [0.1, 0.2, 0.3, 1e6, 0.7]
+    data = [(1, m, a) for m, order in ((1, amounts), (2, amounts[::-1])) for a in order] + [(1, 3, 5.0), (None, 4, 1.0)]
+    df = spark.createDataFrame(data, "store int, member int, amount double").repartition(7)
+    got = {(r.store, r.member, round(r.total, 6)) for r in top_total_per_group(df, ["store"], "member", "amount").collect()}
+    assert got == {(1, 1, 1000001.3), (1, 2, 1000001.3), (None, 4, 1.0)}
+
+
+def test_distinct_estimates_hold_for_small_and_large_groups(spark):
+    from tablecraft.operators.sketches import approx_distinct_per_group
+
+    df = spark.range(60_000).selectExpr("id", "CASE WHEN id < 4 THEN 'few' WHEN id < 2000 THEN 'some' ELSE 'many' END AS day")
+    got = {r.day: r.n for r in approx_distinct_per_group(df, ["day"], "id", out="n").collect()}
+    assert got["few"] == 4 and abs(got["some"] / 1996 - 1) < 0.05 and abs(got["many"] / 58_000 - 1) < 0.05
