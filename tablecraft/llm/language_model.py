@@ -60,11 +60,10 @@ def level_counts(most: int = 100) -> np.ndarray:
     return np.concatenate([[0.0], np.sqrt(low * high)])
 
 
-def _probes(grams: np.ndarray, step: np.ndarray | int, bits: np.ndarray | int) -> Iterator[np.ndarray]:
-    code = mix(grams + np.asarray(step).astype(np.uint64) * _NEXT)
-    other = mix(code) | np.uint64(1)
-    for i in range(PROBES):
-        yield (code + np.uint64(i) * other) % np.asarray(bits).astype(np.uint64)
+def _codes(grams: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where an n-gram's probes for a step begin, and how far apart they lie."""
+    code = mix(grams + np.uint64(step * int(_NEXT) % (1 << 64)))
+    return code, mix(code) | np.uint64(1)
 
 
 def fill_segment(grams: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
@@ -75,8 +74,9 @@ def fill_segment(grams: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.n
     grams, steps = grams[fits], steps[fits]
     bits = np.zeros(8 * max(1, math.ceil(steps.sum() * BITS_PER_ENTRY / 8)), dtype=bool)
     for step in range(1, int(steps.max(initial=0)) + 1):
-        for at in _probes(grams[steps >= step], step, len(bits)):
-            bits[at] = True
+        code, apart = _codes(grams[steps >= step], step)
+        for i in range(PROBES):
+            bits[(code + np.uint64(i) * apart) % np.uint64(len(bits))] = True
     return np.packbits(bits)
 
 
@@ -89,19 +89,19 @@ class CountFilter(NamedTuple):
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """About how often each n-gram occurred in training."""
         part = part_of(grams, len(self.begins) - 1)
-        begin, bits = self.begins[part] * 8, (self.begins[part + 1] - self.begins[part]) * 8
-        found = np.zeros(len(grams), dtype=np.int64)
+        begin, bits = self.begins[part] * 8, ((self.begins[part + 1] - self.begins[part]) * 8).astype(np.uint64)
+        levels, known = np.zeros(len(grams), dtype=np.int64), level_counts()
         live = np.flatnonzero(bits)
-        step = 0
-        while len(live):
-            step += 1
-            for at in _probes(grams[live], step, bits[live]):
-                at = at.astype(np.int64) + begin[live]
-                hit = (self.data[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
-                found[live[hit == 0]] = -step
-            live = live[found[live] >= 0]
-        # a failed step is noted as a negative number; the one before it is the n-gram's level
-        return level_counts()[np.maximum(-found - 1, 0)]
+        for step in range(1, len(known)):
+            code, apart = _codes(grams[live], step)
+            for i in range(PROBES):  # most absent n-grams are gone after a probe or two
+                at = ((code + np.uint64(i) * apart) % bits[live]).astype(np.int64) + begin[live]
+                hit = (self.data[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+                live, code, apart = live[hit], code[hit], apart[hit]
+            if not len(live):
+                break
+            levels[live] = step
+        return known[levels]
 
 
 def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
