@@ -3,7 +3,8 @@
 `UpsertTable` is merge-on-read: each batch is written, whole, to its own folder named by batch id
 (re-running a batch overwrites exactly that folder), and a read keeps the newest version of every
 key across all batches. A batch write costs only the batch, never a rewrite of the table, and the
-result does not depend on the order in which batches arrive.
+result does not depend on the order in which batches arrive. `TotalsTable` does the same for sums,
+counts and extremes, and `DistinctRows` keeps each row of a repeating feed once.
 
 `IncrementalSummary` keeps a small aggregate table current. Each merge records the ids it applied
 and writes a new summary version; a version counts only once Spark has committed it (its
@@ -13,6 +14,7 @@ and writes a new summary version; a version counts only once Spark has committed
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,57 +29,141 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-class UpsertTable:
-    """A table keyed by `keys` in which the row with the greatest `version` columns wins."""
+def finished(spark: SparkSession, root: str, kind: str) -> list[int]:
+    """Numbers of the folders `<kind>=<number>` under `root` whose write came to its end."""
+    found = [d for d in list_dirs(spark, root) if d.startswith(f"{kind}=") and path_exists(spark, f"{root}/{d}/_SUCCESS")]
+    return sorted(int(d.split("=", 1)[1]) for d in found)
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], version: list[str]):
+
+class BatchTable:
+    """Batches in folders of their own, merged when the table is read; subclasses say how."""
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        base = max(finished(self.spark, self.root, "base"), default=None)
+        if base is not None and batch_id <= base:
+            raise ValueError(f"batch {batch_id} is already part of the compacted table and can't be replaced")
+        batch.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id):012d}")
+
+    def _loose(self) -> tuple[int | None, list[int]]:
+        """The newest compaction and the batches after it."""
+        base = max(finished(self.spark, self.root, "base"), default=None)
+        return base, [b for b in finished(self.spark, self.root, "batch") if base is None or b > base]
+
+    def stored(self) -> DataFrame:
+        """The rows of the last compaction and of every later batch, with their `batch` number."""
+        base, batches = self._loose()
+        if base is None and not batches:
+            raise FileNotFoundError(f"{self.root} holds no finished batch")
+        folders = [(b, f"{self.root}/batch={b:012d}") for b in batches]
+        if base is not None:
+            folders.append((base, f"{self.root}/base={base:012d}"))
+        parts = [self.spark.read.parquet(path).withColumn("batch", F.lit(b).cast("bigint")) for b, path in folders]
+        return reduce(DataFrame.unionByName, parts)
+
+    def read(self) -> DataFrame:
+        """The current table."""
+        return self._merged(self.stored())
+
+    def compact(self, least: int = 1) -> None:
+        """Writes the current table as one base, so later reads skip the batches in it; does nothing while
+        fewer than `least` batches came after the last base.
+
+        Older batch folders are left in place. Only batches that will not be re-run should be compacted
+        (for a stream, those of committed micro-batches).
+        """
+        _, batches = self._loose()
+        if len(batches) >= least:
+            self.read().write.mode("overwrite").parquet(f"{self.root}/base={batches[-1]:012d}")
+
+
+class UpsertTable(BatchTable):
+    """A table keyed by `keys` in which the row with the greatest `version` columns wins."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], version: list[str]):
+        super().__init__(spark, root)
         self.keys = keys
         self.version = version
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Stores one batch; writing the same batch id again replaces it, so re-runs change nothing."""
-        slim = latest_per_key(batch, self.keys, self.version) if self.version else batch.dropDuplicates(self.keys)
-        slim.write.mode("overwrite").parquet(f"{self.root}/batch={int(batch_id):012d}")
-
-    def _base(self) -> int | None:
-        """Batch id of the newest committed compaction, if any."""
-        bases = [
-            int(d.split("=", 1)[1])
-            for d in list_dirs(self.spark, self.root)
-            if d.startswith("base=") and path_exists(self.spark, f"{self.root}/{d}/_SUCCESS")
-        ]
-        return max(bases) if bases else None
-
-    def _stored(self) -> DataFrame:
-        base = self._base()
-        batches = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
-        if base is None:
-            return batches
-        compacted = self.spark.read.parquet(f"{self.root}/base={base:012d}")
-        return compacted.unionByName(batches.where(F.col("batch") > base))
+        self._write(latest_per_key(batch, self.keys, self.version) if self.version else batch.dropDuplicates(self.keys), batch_id)
 
-    def read(self) -> DataFrame:
-        """The current table: newest version per key over the last compaction and every later batch."""
-        if not path_exists(self.spark, self.root):
-            raise FileNotFoundError(self.root)
-        order = [F.col(c).desc() for c in self.version] + [F.col("batch").desc()]
-        w = Window.partitionBy(*self.keys).orderBy(*order)
-        return self._stored().withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch")
-
-    def compact(self) -> None:
-        """Writes the current table as one compacted base, so later reads skip the batches before it.
-
-        Older batch folders are left in place; only batches that will not be re-run should be
-        compacted over (for a stream, those of committed micro-batches).
-        """
-        stored = self._stored()
-        last = stored.select(F.max("batch")).collect()[0][0]
-        if last is None:
-            return
-        current = self.read().withColumn("batch", F.lit(int(last)).cast(stored.schema["batch"].dataType))
-        current.write.mode("overwrite").parquet(f"{self.root}/base={int(last):012d}")
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        return latest_per_key(stored, self.keys, [*self.version, "batch"]).drop("batch")
+
+
+class TotalsTable(BatchTable):
+    """Aggregates kept as one part per batch and put together when read, so rows may arrive at any delay.
+
+    `combine` names each measure's aggregate function, such as `F.sum` or `F.min`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], combine: dict[str, Callable[[str], Column]]):
+        super().__init__(spark, root)
+        self.keys = keys
+        self.combine = combine
+
+    def write_batch(self, parts: DataFrame, batch_id: int) -> None:
+        """Stores the aggregates of one batch of rows; the same batch id again replaces them."""
+        self._write(parts, batch_id)
+
+    def _merged(self, stored: DataFrame) -> DataFrame:
+        measures = [f(m).cast(stored.schema[m].dataType).alias(m) for m, f in self.combine.items()]
+        return stored.groupBy(*self.keys).agg(*measures)
+
+    def touched_by(self, batch_id: int) -> DataFrame:
+        """The current totals of the keys that batch `batch_id` changed."""
+        stored = self.stored()
+        changed = stored.where(F.col("batch") == batch_id).select(*self.keys).distinct()
+        return self._merged(stored.join(changed, self.keys, "left_semi"))
+
+
+class DistinctRows:
+    """The rows of a feed that may deliver a row again, each kept once however late the repeat comes.
+
+    Rows lie in folders by batch and by the period of `time`, a date pattern. A repeat carries the same
+    time, so a batch is compared only with the ids of the periods that it touches, and no state is held
+    in memory between batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, time: str, period: str = "yyyy-MM"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.time = time
+        self.period = period
+
+    def read(self, batches: list[int] | None = None) -> DataFrame:
+        """All rows, or those that the given batches brought first."""
+        return self._rows(finished(self.spark, self.root, "batch") if batches is None else batches).select(*self.schema.names)
+
+    def _rows(self, batches: list[int]) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField("_period", T.StringType())])
+        if not batches:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/batch={b:012d}" for b in batches]
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores the rows whose key no earlier batch holds; the same batch id again replaces them."""
+        period = F.coalesce(F.date_format(self.time, self.period), F.lit("none"))
+        fresh = batch.select(*self.schema.names).dropDuplicates([self.key]).withColumn("_period", period)
+        earlier = [b for b in finished(self.spark, self.root, "batch") if b < batch_id]
+        if earlier:
+            periods = [r[0] for r in batch.select(period).distinct().collect()]
+            seen = self._rows(earlier).where(F.col("_period").isin(periods)).select(F.col(self.key).alias("_seen"))
+            fresh = fresh.join(seen, F.col(self.key).eqNullSafe(F.col("_seen")), "left_anti")
+        fresh.hint("rebalance", "_period").write.mode("overwrite").partitionBy("_period").parquet(
+            f"{self.root}/batch={int(batch_id):012d}"
+        )
 
 
 class IncrementalSummary:
@@ -111,11 +197,7 @@ class IncrementalSummary:
         self.id_partition = id_partition or (lambda df: F.lit("all"))
 
     def _committed(self) -> list[int]:
-        versions = []
-        for d in list_dirs(self.spark, f"{self.root}/summary"):
-            if d.startswith("v=") and path_exists(self.spark, f"{self.root}/summary/{d}/_SUCCESS"):
-                versions.append(int(d[2:]))
-        return sorted(versions)
+        return finished(self.spark, f"{self.root}/summary", "v")
 
     def read(self) -> DataFrame:
         versions = self._committed()

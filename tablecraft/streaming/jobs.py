@@ -1,10 +1,10 @@
 """Continuous versions of the clickstream, sales, sensor and ledger jobs.
 
 Every job runs with `trigger(availableNow=True)`: it processes whatever input has arrived and
-stops, and a later run resumes from the checkpoint. Results go either to a Parquet file sink
-(exactly-once through its commit log) or, for jobs whose rows change over time, through
-`foreachBatch` into an `UpsertTable` whose batch folders are named by the micro-batch id, so a
-re-run micro-batch replaces its own output.
+stops, and a later run resumes from the checkpoint. Every micro-batch goes through `foreachBatch`
+into tables whose batch folders are named by the micro-batch id, so a re-run micro-batch replaces
+its own output. What the jobs know of earlier batches lies in these tables, not in watermarked state:
+no row is ever too late, and the tables can be read at any time.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecraft.functions.columns import minutes_between, norm_text
-from tablecraft.sources.tables_keyed import UpsertTable
+from tablecraft.sources.tables_keyed import DistinctRows, TotalsTable, UpsertTable
+
+#: A run that leaves more uncompacted batches than this compacts its table.
+COMPACT_AFTER = 50
 
 
 def _epoch_ntz() -> F.Column:
@@ -37,80 +40,79 @@ def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batc
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(batches: DataFrame, add, checkpoint: str, *tables) -> None:
+    """Hands every new micro-batch and its id to `add`, then compacts those `tables` that need it."""
+    q = batches.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    for table in tables:
+        table.compact(COMPACT_AFTER)
+
+
+def _picked(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType([schema[n] for n in names])
 
 
 def stream_event_dedup(spark: SparkSession, source: str, schema: T.StructType, sink: str, checkpoint: str,
-                       delay: str = "6 hours", files_per_batch: int = 2) -> DataFrame:
+                       files_per_batch: int = 2) -> DataFrame:
     """Appends each clickstream event once to a Parquet table, dropping at-least-once repeats.
 
-    Repeats are identical rows, arrival time included, so the dedup state for an event id is held
-    only until the arrival-time watermark passes it by `delay`: the state stays bounded.
+    Repeats are identical rows, arrival time included, so a batch is compared with the stored events
+    of the months in which its own events arrived.
     """
-    events = _source(spark, source, schema, files_per_batch)
-    clean = (
-        events.withColumn("_arrival", event_time("received_at"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_arrival")
-    )
-    _run(clean.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-    return spark.read.schema(schema).parquet(sink)
+    events = DistinctRows(spark, sink, schema, "event_id", "received_at")
+    _run(_source(spark, source, schema, files_per_batch), events.write_batch, checkpoint)
+    return events.read()
 
 
 def stream_purchase_upsert(spark: SparkSession, source: str, schema: T.StructType, table_root: str, checkpoint: str,
                            files_per_batch: int = 2) -> DataFrame:
     """Merges every micro-batch of the sales feed into a table keyed by sale_id; the newest ingested_at wins."""
     table = UpsertTable(spark, table_root, ["sale_id"], ["ingested_at"])
-    feed = _source(spark, source, schema, files_per_batch)
-    _run(feed.writeStream.foreachBatch(lambda df, batch_id: table.write_batch(df, batch_id)), checkpoint)
+    _run(_source(spark, source, schema, files_per_batch), table.write_batch, checkpoint, table)
     return table.read()
 
 
 def stream_sensor_window_stats(spark: SparkSession, source: str, schema: T.StructType, table_root: str,
-                               checkpoint: str, lateness: str = "1 day", files_per_batch: int = 2) -> DataFrame:
+                               checkpoint: str, files_per_batch: int = 2) -> DataFrame:
     """Ten-minute tumbling windows of reading_ts per sensor and metric: rows, readings, mean, min and max.
 
-    Rows later than the watermark allows (`lateness`) would be dropped, so it is set above the
-    feed's worst delay. Updated windows are upserted each micro-batch; the last update of a window wins.
+    Each micro-batch adds its own counts, sums and extremes, so a row counts however late it arrives.
     """
-    readings = _source(spark, source, schema, files_per_batch)
-    stats = (
-        readings.withColumn("_et", event_time("reading_ts"))
-        .withWatermark("_et", lateness)
-        .groupBy("sensor_id", "metric", F.window("_et", "10 minutes").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count("reading").alias("n_readings"),
-            F.avg("reading").alias("avg_reading"),
-            F.min("reading").alias("min_reading"),
-            F.max("reading").alias("max_reading"),
+    table = TotalsTable(spark, table_root, ["sensor_id", "metric", "window_start"], {
+        "n_rows": F.sum, "n_readings": F.sum, "total": F.sum, "min_reading": F.min, "max_reading": F.max,
+    })
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        windows = batch.groupBy("sensor_id", "metric", F.window(event_time("reading_ts"), "10 minutes").alias("w")).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count("reading").alias("n_readings"), F.sum("reading").alias("total"),
+            F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading"),
         )
-        .select("sensor_id", "metric", wall_clock("w.start").alias("window_start"), wall_clock("w.end").alias("window_end"),
-                "n_rows", "n_readings", "avg_reading", "min_reading", "max_reading")
+        table.write_batch(windows.withColumn("window_start", wall_clock("w.start")).drop("w"), batch_id)
+
+    _run(_source(spark, source, schema, files_per_batch), add, checkpoint, table)
+    return table.read().select(
+        "sensor_id", "metric", "window_start", (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_end"),
+        "n_rows", "n_readings", F.try_divide("total", "n_readings").alias("avg_reading"), "min_reading", "max_reading",
     )
-    table = UpsertTable(spark, table_root, ["sensor_id", "metric", "window_start"], [])
-    _run(stats.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.write_batch(df, bid)), checkpoint)
-    return table.read()
 
 
 def stream_account_balances(spark: SparkSession, source: str, schema: T.StructType, table_root: str,
                             checkpoint: str, files_per_batch: int = 2) -> DataFrame:
     """Each account's running balance (credits minus debits), transaction count and latest time, kept current."""
-    ledger = _source(spark, source, schema, files_per_batch)
+    table = TotalsTable(spark, table_root, ["account_id"], {"balance": F.sum, "n_txns": F.sum, "last_txn_ts": F.max})
     kind = norm_text("txn_type")
     signed = F.when(kind == "credit", F.col("amount")).when(kind == "debit", -F.col("amount")).otherwise(F.lit(0))
-    balances = ledger.groupBy("account_id").agg(
-        F.sum(signed).cast("decimal(28,2)").alias("balance"),
-        F.count(F.lit(1)).alias("n_txns"),
-        F.max("txn_ts").alias("last_txn_ts"),
-    )
-    table = UpsertTable(spark, table_root, ["account_id"], [])
-    _run(balances.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.write_batch(df, bid)), checkpoint)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch.groupBy("account_id").agg(
+            F.sum(signed).cast("decimal(28,2)").alias("balance"),
+            F.count(F.lit(1)).alias("n_txns"),
+            F.max("txn_ts").alias("last_txn_ts"),
+        ), batch_id)
+
+    _run(_source(spark, source, schema, files_per_batch), add, checkpoint, table)
     return table.read()
 
 
@@ -134,29 +136,28 @@ def sessions_from_buckets(buckets: DataFrame, key: str, gap_us: int) -> DataFram
 
 
 def stream_session_windows(spark: SparkSession, source: str, schema: T.StructType, table_root: str,
-                           checkpoint: str, gap_minutes: int = 30, lateness: str = "7 days",
-                           files_per_batch: int = 2) -> DataFrame:
+                           checkpoint: str, gap_minutes: int = 30, files_per_batch: int = 2) -> DataFrame:
     """Per-user activity sessions split by more than `gap_minutes` of silence, from a late-arriving stream.
 
-    The stream keeps, per user and `gap_minutes`-wide event-time bucket, the first and last event
-    time and the event count; a bucket's state is dropped once the watermark (`lateness` behind the
-    newest event) passes it. Updated buckets are upserted each micro-batch, and sessions are formed
-    from the buckets when the table is read. A gap of exactly `gap_minutes` continues a session;
-    session_end is the last event plus the gap.
+    Every micro-batch adds, per user and `gap_minutes`-wide bucket of event time, the first and last
+    time and the number of its new events. Sessions are formed from the buckets when the table is
+    read, so a late event can still join or extend them. A gap of exactly `gap_minutes` continues a
+    session; session_end is the last event plus the gap.
     """
     gap_us = int(gap_minutes) * 60 * 1_000_000
-    events = _source(spark, source, schema, files_per_batch)
-    buckets = (
-        events.withColumn("_et", event_time("event_ts"))
-        .withWatermark("_et", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy("user_id", F.window("_et", f"{int(gap_minutes)} minutes").alias("_w"))
-        .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.count(F.lit(1)).alias("n"))
-        .select("user_id", F.col("_w.start").alias("bucket"), "first_ts", "last_ts", "n")
-    )
-    table = UpsertTable(spark, table_root, ["user_id", "bucket"], [])
-    _run(buckets.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.write_batch(df, bid)), checkpoint)
-    sessions = sessions_from_buckets(table.read(), "user_id", gap_us)
+    events = DistinctRows(spark, f"{table_root}/events", _picked(schema, "event_id", "user_id", "event_ts"), "event_id", "event_ts")
+    buckets = TotalsTable(spark, f"{table_root}/buckets", ["user_id", "bucket"], {"first_ts": F.min, "last_ts": F.max, "n": F.sum})
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        events.write_batch(batch, batch_id)
+        width = F.window(event_time("event_ts"), f"{int(gap_minutes)} minutes")
+        new = events.read([batch_id]).groupBy("user_id", width.alias("w")).agg(
+            F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.count(F.lit(1)).alias("n")
+        )
+        buckets.write_batch(new.withColumn("bucket", F.col("w.start")).drop("w"), batch_id)
+
+    _run(_source(spark, source, schema, files_per_batch), add, checkpoint, buckets)
+    sessions = sessions_from_buckets(buckets.read(), "user_id", gap_us)
     return sessions.select(
         "user_id", "session_start",
         F.timestamp_add("MICROSECOND", F.lit(gap_us), F.col("_last")).alias("session_end"), "n_events",
@@ -164,47 +165,40 @@ def stream_session_windows(spark: SparkSession, source: str, schema: T.StructTyp
 
 
 def stream_zombie_sessions(spark: SparkSession, source: str, schema: T.StructType, table_root: str,
-                           checkpoint: str, lateness: str = "7 days", bucket: str = "1 day",
-                           files_per_batch: int = 2) -> DataFrame:
+                           checkpoint: str, files_per_batch: int = 2) -> DataFrame:
     """Flags long, scroll-heavy sessions without purchases from the clickstream as it arrives.
 
-    Counts are kept per session and event-time `bucket`; once the watermark passes a bucket no
-    accepted event can change it and its state is dropped. Updated buckets are upserted each
-    micro-batch into `<table_root>/batch=*`; at the end of each run a session's buckets are added
-    together, the flag rule applied, and the flagged sessions published to `<table_root>/flagged`.
+    Every micro-batch adds its new events to the counts of their sessions and judges those sessions
+    again. The verdicts go to a table keyed by session, which holds the current state after each
+    micro-batch: a late purchase takes a flag back.
     """
-    events = _source(spark, source, schema, files_per_batch).where(F.col("session_id").isNotNull())
+    needed = _picked(schema, "event_id", "session_id", "user_id", "event_ts", "event_type")
+    events = DistinctRows(spark, f"{table_root}/events", needed, "event_id", "event_ts")
+    totals = TotalsTable(spark, f"{table_root}/totals", ["session_id"], {
+        "first_ts": F.min, "last_ts": F.max, "user_id": F.min, "scrolls": F.sum, "clicks": F.sum, "purchases": F.sum,
+    })
+    verdicts = UpsertTable(spark, f"{table_root}/verdicts", ["session_id"], [])
     kind = norm_text("event_type")
-    parts = (
-        events.withColumn("_et", event_time("event_ts"))
-        .withWatermark("_et", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .groupBy("session_id", F.window("_et", bucket).alias("_w"))
-        .agg(
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        events.write_batch(batch.where(F.col("session_id").isNotNull()), batch_id)
+        totals.write_batch(events.read([batch_id]).groupBy("session_id").agg(
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
             F.min("user_id").alias("user_id"),
             F.count_if(kind == "scroll").alias("scrolls"),
             F.count_if(kind == "click").alias("clicks"),
             F.count_if(kind == "purchase").alias("purchases"),
+        ), batch_id)
+        current = totals.touched_by(batch_id).withColumn("duration_minutes", minutes_between("first_ts", "last_ts"))
+        flagged = (
+            (F.col("duration_minutes") > 30) & (F.col("scrolls") >= 5)
+            & (F.col("clicks") < F.lit(0.2) * F.col("scrolls")) & (F.col("purchases") == 0)
         )
-        .select("session_id", F.col("_w.start").alias("bucket"), "first_ts", "last_ts", "user_id", "scrolls", "clicks", "purchases")
-    )
-    table = UpsertTable(spark, f"{table_root}/buckets", ["session_id", "bucket"], [])
-    _run(parts.writeStream.outputMode("update").foreachBatch(lambda df, bid: table.write_batch(df, bid)), checkpoint)
-    current = (
-        table.read()
-        .groupBy("session_id")
-        .agg(
-            F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.min("user_id").alias("user_id"),
-            F.sum("scrolls").alias("scrolls"), F.sum("clicks").alias("clicks"), F.sum("purchases").alias("purchases"),
+        verdicts.write_batch(
+            current.select("session_id", "user_id", "duration_minutes", F.col("scrolls").alias("scroll_count"), flagged.alias("flagged")),
+            batch_id,
         )
-        .withColumn("duration_minutes", minutes_between("first_ts", "last_ts"))
-    )
-    flagged = current.where(
-        (F.col("duration_minutes") > 30) & (F.col("scrolls") >= 5)
-        & (F.col("clicks") < F.lit(0.2) * F.col("scrolls")) & (F.col("purchases") == 0)
-    )
-    out = flagged.select("session_id", "user_id", "duration_minutes", F.col("scrolls").cast("bigint").alias("scroll_count"))
-    out.write.mode("overwrite").parquet(f"{table_root}/flagged")
-    return spark.read.parquet(f"{table_root}/flagged")
+
+    _run(_source(spark, source, schema, files_per_batch), add, checkpoint, totals, verdicts)
+    return verdicts.read().where("flagged").drop("flagged")

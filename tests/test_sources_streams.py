@@ -6,6 +6,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from tablecraft.plans import files, ledger
 from tablecraft.sources.tables_keyed import UpsertTable
 from tablecraft.streaming import jobs
@@ -207,3 +209,46 @@ def test_stream_purchase_upsert_keeps_newest_version(spark):
     spark.createDataFrame([(1, 3, t), (2, 1, t)], schema).coalesce(1).write.mode("append").parquet(src)
     out = jobs.stream_purchase_upsert(spark, src, sch, os.path.join(root, "out"), os.path.join(root, "ck"))
     assert rows(out) == [(1, 5, t + dt.timedelta(days=1)), (2, 1, t)]
+
+
+def test_streams_take_events_that_arrive_a_month_late(spark):
+    """Made-up clickstream: a session of views and scrolls, whose late events come after a restart."""
+    t = dt.datetime(2024, 1, 1)
+    schema = "event_id long, user_id long, session_id string, event_ts timestamp_ntz, event_type string, received_at timestamp_ntz"
+
+    def event(i, minute, kind="scroll", session="s", late=0):
+        at = t + dt.timedelta(minutes=minute)
+        return (i, 1, session, at, kind, at + dt.timedelta(days=late))
+
+    first = [event(i, 10 * i) for i in range(5)] + [event(10 + i, 10 * i, session="z") for i in range(5)]
+    newer = [event(90, 60 * 24 * 40, "view", "later")]
+    late = [event(5, 50, late=30), event(5, 50, late=30), event(0, 0), event(15, 50, session="z", late=30),
+            event(16, 55, "purchase", "z", late=30)]
+    root = tempfile.mkdtemp(prefix="late-")
+    src = os.path.join(root, "src")
+    kind = spark.createDataFrame([], schema).schema
+    calls = {"dedup": jobs.stream_event_dedup, "windows": jobs.stream_session_windows, "zombies": jobs.stream_zombie_sessions}
+    out = {}
+    for part in (first, newer, late):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(src)
+        for name, job in calls.items():
+            out[name] = job(spark, src, kind, os.path.join(root, name), os.path.join(root, f"{name}-ckpt"))
+        if part is newer:
+            assert {r["session_id"] for r in out["zombies"].collect()} == {"s", "z"}
+    assert sorted(r["event_id"] for r in out["dedup"].collect()) == [0, 1, 2, 3, 4, 5, 10, 11, 12, 13, 14, 15, 16, 90]
+    assert rows(out["windows"], "session_start", "n_events") == [(t, 13), (t + dt.timedelta(days=40), 1)]
+    assert rows(out["zombies"]) == [("s", 1, 50, 6)]
+
+
+def test_unfinished_batches_are_ignored_and_compacted_ones_are_final(spark):
+    table = UpsertTable(spark, tempfile.mkdtemp(prefix="upsert-"), ["k"], ["v"])
+    one, two = (spark.createDataFrame([(1, v)], "k int, v int") for v in (1, 2))
+    table.write_batch(one, 0)
+    table.write_batch(two, 1)
+    os.remove(os.path.join(table.root, "batch=000000000001", "_SUCCESS"))  # as after a write that was cut off
+    assert rows(table.read()) == [(1, 1)]
+    table.write_batch(two, 1)
+    table.compact()
+    with pytest.raises(ValueError):
+        table.write_batch(one, 1)
+    assert rows(table.read()) == [(1, 2)]
