@@ -1,16 +1,14 @@
 """Order-dependent scans that stay parallel when one key holds a large share of the rows.
 
-A plain `row_number()` over the whole input, or a window over a hot key, runs in one task. These
-operators range-partition on the ordering instead, so a hot key is split across many tasks; each
-task works on its sorted slice and a small table with one or two rows per partition carries the
-state across slice boundaries. The partitioned data is checkpointed to the shared checkpoint
-folder once, which fixes the slices and lets a lost executor's work be re-read instead of recomputed.
+A plain `row_number()` over the whole input, or a window over a hot key, runs in one task. Positions
+come from range-partitioned slices instead, checkpointed once so that they stay fixed. Work per key is
+cut into blocks of time: each (key, block) is a group of its own, and a table with one row per block
+carries what a block has to know of the others.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +25,14 @@ def _sort_keys(order: list) -> list:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _block(df: DataFrame, by: Column) -> Column:
+    """Cuts an ordering into blocks: one per hour of a time, one per thousand of a number."""
+    kind = df.select(by).schema[0].dataType
+    if isinstance(kind, T.NumericType):
+        return F.floor(by / 1000)
+    return F.unix_date(F.to_date(by)).cast("bigint") * 24 + F.hour(by)
+
+
 def row_positions(df: DataFrame, order: list, pos_col: str = "position", num_partitions: int | None = None) -> DataFrame:
     """Adds the 0-based position of each row in the total order `order`, computed without a single-task sort.
 
@@ -58,164 +64,54 @@ def row_positions(df: DataFrame, order: list, pos_col: str = "position", num_par
     )
 
 
-def gap_sessions(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    tiebreak: str,
-    gap_seconds: int = 1800,
-    out_col: str = "session_no",
-    num_partitions: int | None = None,
-) -> DataFrame:
+def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int = 1800, out_col: str = "session_no") -> DataFrame:
     """Numbers each key's sessions: a new session starts at an event more than `gap_seconds` after the
     key's previous event (exactly the gap continues the session). Numbers start at 1 per key.
 
-    The events are range-partitioned on (key, ts, tiebreak), so a key with a third of all rows is
-    spread over several tasks. Each task numbers the sessions of its slice with NumPy; a table of at
-    most two rows per slice then shifts the numbers of keys that continue from an earlier slice.
+    Time is cut into spans as long as the gap, so events of one span always share a session, and only
+    the first and last time of each span decide where sessions start. A key has no more spans than its
+    active time allows, however many events it has. NULL is a key like any other; an event without a
+    time gets no number.
     """
-    spark = df.sparkSession
-    shared_checkpoint_dir(spark)
-    n = _num_slices(df, num_partitions)
     gap_us = int(gap_seconds) * 1_000_000
-    order = [key, ts, tiebreak]
-    src = df.withColumn("_ts_us", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts)))
-    sliced = src.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    out_schema = T.StructType(
-        list(sliced.schema.fields)
-        + [T.StructField("_slice", T.IntegerType()), T.StructField("_local_no", T.LongType())]
-    )
-
-    def number(batches):
-        from pyspark import TaskContext
-
-        slice_id = TaskContext.get().partitionId()
-        carry_key, carry_ts, carry_no = None, None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            k = pdf[key].to_numpy()
-            t = pdf["_ts_us"].to_numpy(dtype="int64")
-            size = len(k)
-            same = np.zeros(size, dtype=bool)
-            prev_t = np.zeros(size, dtype="int64")
-            same[1:] = k[1:] == k[:-1]
-            prev_t[1:] = t[:-1]
-            if carry_key is not None:
-                same[0] = k[0] == carry_key
-                prev_t[0] = carry_ts
-            key_start = ~same
-            new = key_start | ((t - prev_t) > gap_us)
-            csum = np.cumsum(new.astype("int64"))
-            csum_before = np.concatenate([[0], csum[:-1]])
-            idx = np.arange(size)
-            run_start = np.maximum.accumulate(np.where(key_start, idx, -1))
-            before = np.where(run_start >= 0, csum_before[np.maximum(run_start, 0)], -carry_no)
-            local = csum - before
-            carry_key, carry_ts, carry_no = k[-1], t[-1], int(local[-1])
-            yield pdf.assign(_slice=np.int32(slice_id), _local_no=local.astype("int64"))
-
-    numbered = sliced.mapInPandas(number, out_schema).checkpoint(eager=True)
-
-    bounds = (
-        numbered.groupBy("_slice")
-        .agg(F.min(key).alias("_kmin"), F.max(key).alias("_kmax"))
-        .withColumnRenamed("_slice", "_bslice")
-    )
-    edge = (
-        numbered.join(
-            F.broadcast(bounds),
-            (F.col("_slice") == F.col("_bslice")) & ((F.col(key) == F.col("_kmin")) | (F.col(key) == F.col("_kmax"))),
-        )
-        .groupBy("_slice", key)
-        .agg(
-            F.min("_ts_us").alias("_first_us"),
-            F.max("_ts_us").alias("_last_us"),
-            F.max("_local_no").alias("_count"),
-        )
-    )
-    w = Window.partitionBy(key).orderBy("_slice")
-    prior = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
-    cont = F.when(
-        F.lag("_last_us").over(w).isNotNull() & ((F.col("_first_us") - F.lag("_last_us").over(w)) <= gap_us), 1
-    ).otherwise(0)
-    shifts = (
-        edge.withColumn("_cont", cont)
-        .withColumn(
-            "_shift",
-            F.coalesce(F.sum("_count").over(prior), F.lit(0)) - F.sum("_cont").over(upto),
-        )
-        .select("_slice", key, "_shift")
-    )
-    return (
-        numbered.join(F.broadcast(shifts), ["_slice", key], "left")
-        .withColumn(out_col, (F.col("_local_no") + F.coalesce(F.col("_shift"), F.lit(0))).cast("bigint"))
-        .drop("_slice", "_local_no", "_shift", "_ts_us")
-    )
+    us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
+    # a struct is never NULL itself, so rows with a NULL key find their span in the join
+    events = df.withColumn("_span", F.struct(F.col(key).alias("key"), (us - F.pmod(us, F.lit(gap_us))).alias("start")))
+    spans = events.where(F.col(ts).isNotNull()).groupBy("_span").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    by_key = Window.partitionBy("_span.key").orderBy("_span.start")
+    silence = F.timestamp_diff("MICROSECOND", F.lag("_last").over(by_key), F.col("_first"))
+    starts = spans.withColumn("_starts", F.when(silence <= gap_us, 0).otherwise(1))
+    numbers = starts.select("_span", F.sum("_starts").over(by_key).cast("bigint").alias(out_col))
+    return events.join(numbers, "_span", "left").drop("_span")
 
 
 def neighbour_values(
-    df: DataFrame,
-    key: str,
-    order: list,
-    cols: list[str],
-    direction: str = "next",
-    prefix: str | None = None,
-    num_partitions: int | None = None,
+    df: DataFrame, key: str, order: list, cols: list[str], direction: str = "next", prefix: str | None = None
 ) -> DataFrame:
     """Adds, for every row, `cols` of the next (or previous) row of the same key in `order`.
 
     The columns are named `<prefix><col>`, plus `<prefix>exists`, false on a key's last (or first)
-    row, where the values are NULL. Rows are range-partitioned on (key, order), so a key holding a
-    third of all rows spans many slices; a window over each slice finds neighbours inside it, and a
-    table of one row per slice supplies the neighbour across a slice border.
+    row, where the values are NULL. `order` begins with a time or a number, ascending. Each hour (or
+    thousand) of a key is a group of its own, so a key holding a third of all rows spans many tasks;
+    the one row of each block that faces the neighbouring block supplies the value across the border.
     """
     if direction not in ("next", "previous"):
         raise ValueError("direction must be 'next' or 'previous'")
     prefix = prefix if prefix is not None else ("next_" if direction == "next" else "prev_")
-    spark = df.sparkSession
-    shared_checkpoint_dir(spark)
-    keys = [F.col(key)] + _sort_keys(order)
-    n = _num_slices(df, num_partitions)
-    sliced = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-        .checkpoint(eager=True)
+    step, back = (F.lead, F.lag) if direction == "next" else (F.lag, F.lead)
+    keys = _sort_keys(order)
+    values = F.struct(F.lit(True).alias("exists"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(cols)])
+    blocks = df.withColumn("_block", F.struct(F.col(key).alias("key"), _block(df, keys[0]).alias("at")))
+    inside = Window.partitionBy("_block").orderBy(*keys)
+    borders = (
+        blocks.select("_block", values.alias("_values"), back(F.lit(True)).over(inside).alias("_inner"))
+        .where("_inner IS NULL")
+        .select("_block", step("_values").over(Window.partitionBy("_block.key").orderBy("_block.at")).alias("_beyond"))
+    )
+    out = blocks.withColumn("_near", step(values).over(inside)).join(borders, "_block", "left")
+    near = F.coalesce("_near", "_beyond")
+    return out.select(
+        *df.columns,
+        near.isNotNull().alias(f"{prefix}exists"),
+        *[near[f"v{i}"].alias(f"{prefix}{c}") for i, c in enumerate(cols)],
     )
-    within = Window.partitionBy("_slice").orderBy("_local")
-    shift = F.lead if direction == "next" else F.lag
-    inner = sliced.withColumn("_nk", shift(key).over(within)).withColumn("_nhas", shift(F.lit(True)).over(within))
-    for c in cols:
-        inner = inner.withColumn(f"_n_{c}", shift(c).over(within))
-
-    # the row at each slice edge that faces the neighbouring slice
-    if direction == "next":
-        edge_rows = sliced.where(F.col("_local") == 0)
-        border_order = Window.orderBy("_slice")
-        border = edge_rows.select(
-            F.col("_slice").alias("_bslice"),
-            *[F.lead(x).over(border_order).alias(f"_b_{x}") for x in [key, *cols]],
-            F.lead(F.lit(True)).over(border_order).alias("_bhas"),
-        )
-    else:
-        last = sliced.groupBy("_slice").agg(F.max_by(F.struct(key, *cols), F.col("_local")).alias("_e"))
-        border_order = Window.orderBy("_slice")
-        border = last.select(
-            F.col("_slice").alias("_bslice"),
-            *[F.lag(F.col("_e")[x]).over(border_order).alias(f"_b_{x}") for x in [key, *cols]],
-            F.lag(F.lit(True)).over(border_order).alias("_bhas"),
-        )
-    joined = inner.join(F.broadcast(border), (F.col("_slice") == F.col("_bslice")) & F.col("_nhas").isNull(), "left")
-    same_inner = F.col("_nhas").isNotNull() & (F.col("_nk") == F.col(key))
-    same_border = F.col("_nhas").isNull() & F.col("_bhas").isNotNull() & (F.col(f"_b_{key}") == F.col(key))
-    out = joined.withColumn(f"{prefix}exists", same_inner | same_border)
-    for c in cols:
-        out = out.withColumn(
-            f"{prefix}{c}",
-            F.when(same_inner, F.col(f"_n_{c}")).when(same_border, F.col(f"_b_{c}")),
-        )
-    drop = ["_slice", "_local", "_nk", "_nhas", "_bslice", "_bhas", f"_b_{key}"] + [f"_n_{c}" for c in cols] + [f"_b_{c}" for c in cols]
-    return out.drop(*drop)

@@ -17,7 +17,7 @@ def state_transitions(df: DataFrame, key: str, state: Column | str, order: list,
                       spread_keys: bool = False) -> DataFrame:
     """Rows in state `after` whose immediate predecessor (same key, in `order`) is in state `before`.
 
-    With `spread_keys` the predecessor is found by the range-split scan, for keys too large for one task.
+    With `spread_keys` the predecessor is looked up hour by hour, for keys too large for one task.
     """
     s = F.col(state) if isinstance(state, str) else state
     if spread_keys:
@@ -36,7 +36,7 @@ def state_transitions(df: DataFrame, key: str, state: Column | str, order: list,
 def next_delta(df: DataFrame, key: str, value: str, order: list, out: str = "delta", spread_keys: bool = False) -> DataFrame:
     """Next value minus this value in `order` per key; each key's last row is dropped.
 
-    With `spread_keys` the next row is found by the range-split scan, for keys too large for one task.
+    With `spread_keys` the next row is looked up hour by hour, for keys too large for one task.
     """
     if spread_keys:
         nxt = neighbour_values(df, key, order, [value], "next", "_n")

@@ -150,17 +150,31 @@ def test_gap_sessions_hot_key_across_slices(spark):
         eid += 1
     df = spark.createDataFrame(events, "k int, ts timestamp_ntz, id int").repartition(3)
     want = _brute_sessions([(k, t, i) for k, t, i in events], 1800)
-    got = {r["id"]: r["session_no"] for r in ordered.gap_sessions(df, "k", "ts", "id", 1800, num_partitions=7).collect()}
-    assert got == want
-    # small Arrow batches, so a key also continues across batches inside one slice
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    try:
-        got = {r["id"]: r["session_no"] for r in ordered.gap_sessions(df, "k", "ts", "id", 1800, num_partitions=3).collect()}
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = {r["id"]: r["session_no"] for r in ordered.gap_sessions(df, "k", "ts", 1800).collect()}
     assert got == want
 
 
+def test_gap_sessions_of_a_null_key_and_without_a_time(spark):
+    t = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame(
+        [(None, t, 1), (None, t + dt.timedelta(minutes=30), 2), (None, t + dt.timedelta(minutes=61), 3), (7, None, 4), (7, t, 5)],
+        "k int, ts timestamp_ntz, id int",
+    )
+    got = {r["id"]: r["session_no"] for r in ordered.gap_sessions(df, "k", "ts", 1800).collect()}
+    assert got == {1: 1, 2: 1, 3: 2, 4: None, 5: 1}
+
+
+def test_neighbours_across_hours_and_for_a_null_key(spark):
+    t = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame(
+        [(None, t, 1), (None, t + dt.timedelta(minutes=5), None), (None, t + dt.timedelta(days=3), 3), (7, t, 4)],
+        "k int, ts timestamp_ntz, v int",
+    )
+    nxt = ordered.neighbour_values(df, "k", ["ts"], ["v"], "next").collect()
+    assert sorted((r["v"] or 0, r["next_exists"], r["next_v"] or 0) for r in nxt) == [(0, True, 3), (1, True, 0), (3, False, 0), (4, False, 0)]
+
+
+
 def test_approx_distinct_small_groups_exact(spark):
     df = spark.createDataFrame([(d, u) for d in range(5) for u in range(d * 3)] + [(9, None)], "d int, u int")
     got = rows(sketches.approx_distinct_per_group(df, ["d"], "u", out="n"))

@@ -40,9 +40,9 @@ OPERATORS = {
     "nth_highest": lambda df: rk.nth_highest(df, ["k"], "v", 2),
     "pairs": lambda df: pair_counts(df.withColumn("day", F.to_date("ts")), "day", "k", 2),
     "positions": lambda df: ordered.row_positions(df, ["k", "ts", "id"], "p", num_partitions=5),
-    "sessions": lambda df: ordered.gap_sessions(df, "k", "ts", "id", 3600, num_partitions=5),
-    "next": lambda df: ordered.neighbour_values(df, "k", ["ts", "id"], ["v", "s"], "next", num_partitions=5),
-    "previous": lambda df: ordered.neighbour_values(df, "k", ["ts", "id"], ["v"], "previous", num_partitions=3),
+    "sessions": lambda df: ordered.gap_sessions(df, "k", "ts", 3600),
+    "next": lambda df: ordered.neighbour_values(df, "k", ["ts", "id"], ["v", "s"], "next"),
+    "previous": lambda df: ordered.neighbour_values(df, "k", ["ts", "id"], ["v"], "previous"),
 }
 
 

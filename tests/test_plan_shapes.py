@@ -14,8 +14,7 @@ MODULES = ["sales", "staff", "pay", "web", "ledger", "sensors", "trips", "posts"
 # Jobs whose output is every pair of a small, fixed list.
 NESTED_LOOP_OK = {"department_pairings"}
 # Jobs with a window over one row per slice (range-split scans) or over the k rows of a top-k.
-GLOBAL_WINDOW_OK = {"contact_consistent_positions", "sensor_next_delta", "click_then_purchase", "sensor_spike_flags",
-                    "top_customers_by_spend"}
+GLOBAL_WINDOW_OK = {"contact_consistent_positions", "top_customers_by_spend"}
 # The one job whose purpose is to run a user-supplied Python function.
 PYTHON_OK = {"reverse_product_name_words_udf"}
 
