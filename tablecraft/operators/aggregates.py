@@ -32,10 +32,11 @@ def distinct_items_summary(df: DataFrame, key: str, item: str, items_out: str =
     )
 
 
-def ordered_path(df: DataFrame, key: str, step: str, order: list[str], out: str = "path") -> DataFrame:
-    """A key's steps as an array in `order`, repeats kept."""
+def ordered_path(df: DataFrame, key: str, step: str, order: list[str], out: str = "path",
+                 also: tuple[Column, ...] = ()) -> DataFrame:
+    """A key's steps as an array in `order`, repeats kept, and any further aggregates in `also`."""
     ordered = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(step).alias("_step"))))
-    return df.groupBy(key).agg(F.transform(ordered, lambda s: s["_step"]).alias(out))
+    return df.groupBy(key).agg(F.transform(ordered, lambda s: s["_step"]).alias(out), *also)
 
 
 def signed_balance(df: DataFrame, key: str, amount: str, kind: Column, credit: str = "credit", debit: str = "debit",

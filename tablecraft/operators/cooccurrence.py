@@ -2,40 +2,39 @@
 
 Baskets are hash-partitioned by basket id and sorted, and each task counts the pairs of its
 baskets with NumPy, combining counts for the whole slice before anything is shuffled. Only the
-partial (item_1, item_2, count) rows travel, and their number per task is bounded by the number of
-distinct item pairs, not by the number of baskets. No per-basket pair rows are ever produced by Spark.
+partial (item_1, item_2, count) rows travel; a task that meets very many different pairs hands them on
+in parts. No per-basket pair rows are ever produced by Spark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_FLUSH_ROWS = 4_000_000
+_BLOCK_PAIRS = 4_000_000
 _BLOCK_ROWS = 500_000
 
 
-def _pairs_of_sorted(baskets: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All (a, b) with a before b inside each basket run of the sorted arrays."""
+def _pairs_of_sorted(baskets: np.ndarray, items: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All (a, b) with a before b inside each basket run of the sorted arrays, about `limit` pairs at a time.
+
+    Each row is paired with the later rows of its basket, so even one basket can be cut into parts.
+    """
     if len(baskets) < 2:
-        return items[:0], items[:0]
-    starts = np.flatnonzero(np.r_[True, baskets[1:] != baskets[:-1]])
-    sizes = np.diff(np.r_[starts, len(baskets)])
-    firsts, seconds = [], []
-    for k in np.unique(sizes):
-        if k < 2:
-            continue
-        group_starts = starts[sizes == k]
-        members = items[group_starts[:, None] + np.arange(k)[None, :]]
-        i, j = np.triu_indices(k, 1)
-        firsts.append(members[:, i].ravel())
-        seconds.append(members[:, j].ravel())
-    if not firsts:
-        return items[:0], items[:0]
-    return np.concatenate(firsts), np.concatenate(seconds)
+        return
+    ends = np.append(np.flatnonzero(baskets[1:] != baskets[:-1]) + 1, len(baskets))
+    later = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(baskets)) - 1
+    before = np.cumsum(later) - later
+    cuts = np.flatnonzero(np.diff(before // limit, prepend=-1))
+    for low, high in zip(cuts, np.append(cuts[1:], len(baskets))):
+        n = later[low:high]
+        first = np.repeat(np.arange(low, high), n)
+        yield items[first], items[first + 1 + np.arange(len(first)) - np.repeat(before[low:high] - before[low], n)]
 
 
 _CODE_BITS = 31
@@ -65,11 +64,13 @@ def pair_counts(
     min_count: int = 1,
     out: tuple[str, str, str] = ("item_1", "item_2", "basket_count"),
     block_rows: int = _BLOCK_ROWS,
+    block_pairs: int = _BLOCK_PAIRS,
 ) -> DataFrame:
     """One row per pair item_1 < item_2 with the number of distinct baskets holding both, kept from `min_count`.
 
     Each task reads its sorted slice in blocks of about `block_rows` rows; a basket cut by a
-    block border is carried into the next block.
+    block border is carried into the next block. Memory holds about `block_pairs` pairs at a time,
+    however large the baskets are.
     """
     item_type = df.schema[item].dataType
     distinct = df.select(basket, item).where(F.col(basket).isNotNull() & F.col(item).isNotNull()).distinct()
@@ -79,43 +80,34 @@ def pair_counts(
     )
 
     def count(batches):
-        acc_a, acc_b, acc_n = [], [], []
-        held = 0
-        carry = None
+        held = []
+
+        def reduced():
+            return _reduce(*[np.concatenate(part) for part in zip(*held)])
 
         def add(frame):
-            nonlocal held
-            a, b = _pairs_of_sorted(frame[basket].to_numpy(), frame[item].to_numpy())
-            if len(a):
-                ra, rb, rn = _reduce(a, b, np.ones(len(a), dtype="int64"))
-                acc_a.append(ra)
-                acc_b.append(rb)
-                acc_n.append(rn)
-                held += len(ra)
+            """Counts the pairs of whole baskets; hands counts on once many different pairs are held."""
+            for a, b in _pairs_of_sorted(frame[basket].to_numpy(), frame[item].to_numpy(), block_pairs):
+                held.append(_reduce(a, b, np.ones(len(a), dtype="int64")))
+                if sum(len(part[0]) for part in held) > block_pairs:
+                    held[:] = [reduced()]
+                    if len(held[0][0]) > block_pairs // 2:
+                        yield pd.DataFrame(dict(zip(("_a", "_b", "_n"), held.pop())))
 
         pending, pending_rows = [], 0
         for pdf in batches:
-            if pdf.empty:
-                continue
             pending.append(pdf)
             pending_rows += len(pdf)
             if pending_rows < block_rows:
                 continue
-            block = pd.concat(([carry] if carry is not None else []) + pending, ignore_index=True)
-            pending, pending_rows = [], 0
+            block = pd.concat(pending, ignore_index=True)
             tail = block[basket].to_numpy() == block[basket].iloc[-1]
-            carry = block[tail]
-            add(block[~tail])
-            if held > _FLUSH_ROWS:
-                ra, rb, rn = _reduce(np.concatenate(acc_a), np.concatenate(acc_b), np.concatenate(acc_n))
-                acc_a, acc_b, acc_n, held = [ra], [rb], [rn], len(ra)
+            pending, pending_rows = [block[tail]], 0
+            yield from add(block[~tail])
         if pending:
-            carry = pd.concat(([carry] if carry is not None else []) + pending, ignore_index=True)
-        if carry is not None and len(carry):
-            add(carry)
-        if acc_a:
-            ra, rb, rn = _reduce(np.concatenate(acc_a), np.concatenate(acc_b), np.concatenate(acc_n))
-            yield pd.DataFrame({"_a": ra, "_b": rb, "_n": rn})
+            yield from add(pd.concat(pending, ignore_index=True))
+        if held:
+            yield pd.DataFrame(dict(zip(("_a", "_b", "_n"), reduced())))
 
     a, b, n = out
     return (

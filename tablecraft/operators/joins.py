@@ -88,10 +88,17 @@ def table_diff(
     compare: list[str],
     labels: tuple[str, str, str] = ("new in source", "new in target", "mismatch"),
     out: str = "comment",
+    target_names: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Key and a comment for every key that is only in source, only in target, or differs (NULL-safe)."""
+    """Key and a comment for every key that is only in source, only in target, or differs (NULL-safe).
+
+    `target_names` gives the target's name of each column that is called differently there.
+    """
+    there = {c: (target_names or {}).get(c, c) for c in [*keys, *compare]}
     s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in compare]).withColumn("_in_s", F.lit(True))
-    t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in compare]).withColumn("_in_t", F.lit(True))
+    t = target.select(
+        *[F.col(there[c]).alias(c) for c in keys], *[F.col(there[c]).alias(f"_t_{c}") for c in compare], F.lit(True).alias("_in_t")
+    )
     j = s.join(t, keys, "full")
     differs = None
     for c in compare:
@@ -179,9 +186,16 @@ def category_pairs(
     facts: DataFrame, dim: DataFrame, user: str, item: str, category: str, min_users: int = 3,
     out=("category_1", "category_2", "customer_count"),
 ) -> DataFrame:
-    """Pairs of categories (smaller first) with the number of distinct users who bought from both."""
+    """Pairs of categories (smaller first) with the number of distinct users who bought from both.
+
+    Categories are few, so users with the same set of them are counted together before any pair is made.
+    """
     bought = facts.select(user, item).join(dim.select(item, category).where(F.col(category).isNotNull()), item)
-    return pair_counts(bought, user, category, min_users, out)
+    per_user = bought.where(F.col(user).isNotNull()).groupBy(user).agg(F.sort_array(F.collect_set(category)).alias("_set"))
+    sets = per_user.groupBy("_set").agg(F.count(F.lit(1)).alias("_n"))
+    firsts = sets.select("_n", "_set", F.explode("_set").alias(out[0]))
+    pairs = firsts.select("_n", out[0], F.explode("_set").alias(out[1])).where(F.col(out[0]) < F.col(out[1]))
+    return pairs.groupBy(out[0], out[1]).agg(F.sum("_n").alias(out[2])).where(F.col(out[2]) >= min_users)
 
 
 def product_pairs(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecraft.functions.columns import norm_text
-from tablecraft.functions.text import exactly_one_at
 from tablecraft.operators.dedup import priority_merge
+from tablecraft.operators.rows import valid_email_filter
 from tablecraft.sources.files import clean_load_csv, csv_partitioned_sink, csv_to_json_chunks
 from tablecraft.sources.workspace import work_dir
 
@@ -29,9 +29,9 @@ def merge_valid_email_feeds(feed_a: DataFrame, feed_b: DataFrame, out: str, defa
     dropped; a feed-B row wins over a feed-A row, and the latest extracted_at wins inside a feed.
     The result is written to `out` (overwritten), one folder per dept_id, and returned.
     """
-    a = feed_a.withColumn("priority_source", F.lit("hr_core"))
-    b = feed_b.withColumn("priority_source", F.lit("payroll"))
-    merged = priority_merge([b, a], ["emp_id"], {"salary": default_salary}, exactly_one_at("email"), ["extracted_at"])
+    a = valid_email_filter(feed_a, "email").withColumn("priority_source", F.lit("hr_core"))
+    b = valid_email_filter(feed_b, "email").withColumn("priority_source", F.lit("payroll"))
+    merged = priority_merge([b, a], ["emp_id"], {"salary": default_salary}, F.lit(True), ["extracted_at"])
     result = merged.select("emp_id", "emp_name", "age", "email", "dept_id", F.col("salary").cast("bigint"), "priority_source")
     csv_partitioned_sink(result, out, ["dept_id"])
     return result

@@ -6,7 +6,7 @@ of each sale (`current_sales`). Money is quantity times the sale's own unit_pric
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators import aggregates as ag
@@ -15,6 +15,7 @@ from tablecraft.operators import ranking as rk
 from tablecraft.operators.dedup import dedup_keep_first
 from tablecraft.operators.joins import extremes_imbalance
 from tablecraft.functions.columns import micros_between, ratio_half_up
+from tablecraft.operators.windows import running_and_group_total, running_total
 from tablecraft.plans.common import SALES_CTE, current_sales, sale_amounts
 from tablecraft.sources.tables import inline_table, read_table, sql_over_views
 
@@ -152,8 +153,6 @@ def store_monthly_cumulative_sales(spark: SparkSession, folder: str) -> DataFram
     monthly = sales.groupBy("store_id", F.date_format("sale_ts", "yyyy-MM").alias("month")).agg(
         F.sum("amount").alias("revenue")
     )
-    from tablecraft.operators.windows import running_and_group_total
-
     return running_and_group_total(monthly, "store_id", "revenue", "month", 1000, ("running_total", "store_total"))
 
 
@@ -341,8 +340,7 @@ def customer_running_spend(spark: SparkSession, folder: str) -> DataFrame:
     """
     sales = sale_amounts(_sales(spark, folder)).withColumn("sale_date", F.to_date("sale_ts"))
     daily = sales.groupBy("customer_id", "sale_date").agg(F.sum("amount").alias("_day"))
-    w = Window.partitionBy("customer_id").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = daily.withColumn("running_total", F.sum("_day").over(w)).drop("_day")
+    running = running_total(daily, "customer_id", "_day", "sale_date").drop("_day")
     return sales.select("sale_id", "customer_id", "sale_date", "amount").join(running, ["customer_id", "sale_date"]).select(
         "sale_id", "customer_id", "sale_date", "amount", "running_total"
     )
@@ -356,10 +354,10 @@ SELECT sale_id, customer_id, CAST(sale_ts AS DATE) AS sale_date, quantity * unit
 FROM s WHERE kind = 'purchase' AND unit_price IS NOT NULL
 """
 
-HIGH_VALUE_CUSTOMERS_SQL = """
+HIGH_VALUE_CUSTOMERS = """
 WITH latest AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY ingested_at DESC) AS rn FROM purchases
+    SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY ingested_at DESC) AS rn FROM {purchases}
   ) v WHERE rn = 1
 ),
 spend AS (
@@ -373,12 +371,13 @@ FROM spend
 GROUP BY customer_id, purchase_count, total_spend
 HAVING purchase_count >= 5 AND total_spend > (SELECT avg(total_spend) FROM spend)
 """
+HIGH_VALUE_CUSTOMERS_SQL = HIGH_VALUE_CUSTOMERS.format(purchases="purchases")
 
 
 def high_value_customers_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with at least five purchases and above-average spend, stated in SQL over named views
     (a common table expression, HAVING and a scalar subquery)."""
-    return sql_over_views(spark, HIGH_VALUE_CUSTOMERS_SQL, purchases=read_table(spark, folder, "purchases"))
+    return sql_over_views(spark, HIGH_VALUE_CUSTOMERS, purchases=read_table(spark, folder, "purchases"))
 
 
 def purchase_ingest_lag_report(spark: SparkSession, folder: str) -> DataFrame:

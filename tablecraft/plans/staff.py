@@ -15,7 +15,7 @@ from tablecraft.functions.text import exactly_one_at
 from tablecraft.operators import graph, joins as jn, rows as rw, text as tx
 from tablecraft.operators.aggregates import collect_distinct, group_count, null_profile
 from tablecraft.operators.dedup import dedup_by_identity, drop_first_duplicate, dedup_keep_latest
-from tablecraft.operators.ranking import nth_highest, top_rows_per_group
+from tablecraft.operators.ranking import nth_highest_enriched, top_rows_per_group
 from tablecraft.plans.common import STAFF_CTE, current_staff
 from tablecraft.sources.tables import read_table
 from tablecraft.sources.workspace import work_dir
@@ -183,10 +183,9 @@ QUALIFY count(*) OVER (PARTITION BY emp_id) = 1
 def second_highest_salary_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Employees on their department's second-highest distinct salary, with the department name."""
     cs = current_staff(_staff(spark, folder)).where(F.col("salary").isNotNull() & F.col("dept_id").isNotNull())
-    second = nth_highest(cs.select("dept_id", "emp_id", "salary"), ["dept_id"], "salary", 2)
-    return second.join(read_table(spark, folder, "departments").select("dept_id", "dept_name"), "dept_id").select(
-        "dept_id", "dept_name", "emp_id", "salary"
-    )
+    departments = read_table(spark, folder, "departments")
+    second = nth_highest_enriched(cs.select("dept_id", "emp_id", "salary"), departments, "dept_id", "salary", ["dept_name"], 2)
+    return second.select("dept_id", "dept_name", "emp_id", "salary")
 
 
 SECOND_HIGHEST_SALARY_BY_DEPARTMENT_SQL = f"""

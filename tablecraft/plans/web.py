@@ -124,9 +124,8 @@ SELECT user_id, first_error_date, first_purchase_date, CAST(first_purchase_date
 def session_navigation_path(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's pages in visit order (event_ts, then event_id), revisits kept, with its user and length."""
     e = _events(spark, folder, ["user_id", "session_id", "event_ts", "page"]).where(F.col("session_id").isNotNull())
-    paths = ag.ordered_path(e, "session_id", "page", ["event_ts", "event_id"], "path")
-    owners = e.groupBy("session_id").agg(F.min("user_id").alias("user_id"))
-    return paths.join(owners, "session_id").select("session_id", "user_id", F.size("path").alias("n_steps"), "path")
+    paths = ag.ordered_path(e, "session_id", "page", ["event_ts", "event_id"], "path", (F.min("user_id").alias("user_id"),))
+    return paths.select("session_id", "user_id", F.size("path").alias("n_steps"), "path")
 
 
 SESSION_NAVIGATION_PATH_SQL = """
@@ -138,15 +137,21 @@ FROM e GROUP BY session_id
 
 
 def web_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day: active users, sessions, events, purchases and purchase value."""
+    """Per day: active users, sessions, events, purchases and purchase value.
+
+    Events are first added up per session, so the distinct counts run over far fewer rows.
+    """
     e = _events(spark, folder, ["user_id", "session_id", "event_ts", "event_type", "event_value"])
     is_p = F.col("kind") == "purchase"
-    return e.groupBy(F.to_date("event_ts").alias("event_date")).agg(
+    visits = e.groupBy(F.to_date("event_ts").alias("event_date"), "user_id", "session_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_p).alias("p"), F.sum(F.when(is_p, F.col("event_value"))).alias("value")
+    )
+    return visits.groupBy("event_date").agg(
         F.count_distinct("user_id").alias("active_users"),
         F.count_distinct("session_id").alias("sessions"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(is_p).alias("purchases"),
-        F.coalesce(F.sum(F.when(is_p, F.col("event_value"))), F.lit(0.0)).alias("purchase_value"),
+        F.sum("n").alias("events"),
+        F.sum("p").alias("purchases"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("purchase_value"),
     )
 
 
@@ -163,7 +168,7 @@ FROM e GROUP BY 1
 def click_then_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase events whose immediately preceding event in the same session is a click.
 
-    Crawler sessions are long, so the preceding event is found by the range-split scan.
+    Crawler sessions are long, so the preceding event is looked up hour by hour.
     """
     e = _events(spark, folder, ["session_id", "event_ts", "event_type"]).where(F.col("session_id").isNotNull())
     return wn.state_transitions(e, "session_id", "kind", ["event_ts", "event_id"], "click", "purchase", spread_keys=True).select(
@@ -181,11 +186,11 @@ SELECT event_id, session_id, event_ts FROM l WHERE kind = 'purchase' AND prev =
 def sessionize_events(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
     """Every event with its user's session number, a new session after more than 30 minutes of silence.
 
-    Uses the range-split session scan, so the crawler account with a tenth of all events is numbered
-    by many tasks in parallel.
+    Sessions are found from half-hour spans, so the crawler account with a tenth of all events is
+    numbered by many tasks in parallel.
     """
     e = _events(spark, folder, ["user_id", "event_ts"])
-    return gap_sessions(e, "user_id", "event_ts", "event_id", gap_seconds, "session_no").select(
+    return gap_sessions(e, "user_id", "event_ts", gap_seconds, "session_no").select(
         "event_id", "user_id", "session_no"
     )
 

@@ -67,15 +67,15 @@ def clean_load_csv(
 
     Well-formed rows are written as Parquet to `out`; the raw text of malformed lines is written
     to `quarantine`. Both are returned as read back from storage, so a count of the loaded rows is
-    the count of what was stored.
+    the count of what was stored. The files are parsed once for each of the two outputs.
     """
-    parsed = csv_parse_modes(spark, src, text_schema(columns), mode="PERMISSIVE")
-    parsed = parsed.persist()
-    good = parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    bad = parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
-    good.write.mode("overwrite").parquet(out)
-    bad.write.mode("overwrite").parquet(quarantine)
-    parsed.unpersist()
+    schema = text_schema(columns)
+    csv_drop_malformed(spark, src, schema).write.mode("overwrite").parquet(out)
+    # Spark does not read the corrupt column alone, so the few malformed rows are first held with all columns
+    parsed = csv_parse_modes(spark, src, schema, mode="PERMISSIVE")
+    bad = parsed.where(F.col(CORRUPT).isNotNull()).persist()
+    bad.select(F.col(CORRUPT).alias("line")).write.mode("overwrite").parquet(quarantine)
+    bad.unpersist()
     return spark.read.parquet(out), spark.read.parquet(quarantine)
 
 

@@ -27,11 +27,9 @@ def inline_table(spark: SparkSession, rows: list[tuple], schema: list[str] | str
 
 
 def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Runs `sql` with each keyword DataFrame registered as a temporary view of that name.
+    """Runs `sql`, in which `{name}` stands for the DataFrame passed under that name.
 
-    CTEs, derived tables, scalar and IN subqueries and HAVING are all planned by Catalyst like the
-    equivalent DataFrame code.
+    Views that the session already has stay as they are. CTEs, derived tables, scalar and IN
+    subqueries and HAVING are all planned by Catalyst like the equivalent DataFrame code.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    return spark.sql(sql, **tables)

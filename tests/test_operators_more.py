@@ -81,8 +81,8 @@ def test_inline_table_and_sql_over_views(spark):
     facts = spark.createDataFrame([("a",), ("a",), ("c",)], "code string")
     out = sql_over_views(
         spark,
-        "WITH c AS (SELECT code, count(*) AS k FROM facts GROUP BY code) "
-        "SELECT l.code, c.k FROM c JOIN lk l USING (code) WHERE c.k > (SELECT min(n) FROM lk)",
+        "WITH c AS (SELECT code, count(*) AS k FROM {facts} GROUP BY code) "
+        "SELECT l.code, c.k FROM c JOIN {lk} l USING (code) WHERE c.k > (SELECT min(n) FROM {lk})",
         facts=facts, lk=lookup,
     )
     assert rows(out) == [("a", 2)]

@@ -154,6 +154,7 @@ def test_pair_counts_matches_brute_force_with_a_hot_basket(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     try:
         assert rows(pair_counts(df, "b", "item", 3, block_rows=7)) == want
+        assert rows(pair_counts(df, "b", "item", 3, block_rows=7, block_pairs=20)) == want
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
@@ -182,3 +183,17 @@ def test_at_capacity_and_extremes(spark):
     )
     out = jn.extremes_imbalance(stock, "g", "item", "price", "qty", 3)
     assert rows(out, "g", "dearest", "cheapest", "ratio") == [(1, "b", "a", None), (1, "d", "a", 3.33)]
+
+
+def test_table_diff_with_other_names_in_the_target(spark):
+    src = spark.createDataFrame([(1, "a"), (2, "b"), (4, None)], "id int, name string")
+    tgt = spark.createDataFrame([(1, "a"), (2, "x"), (3, "c"), (4, None)], "id1 int, name1 string")
+    out = jn.table_diff(src, tgt, ["id"], ["name"], target_names={"id": "id1", "name": "name1"})
+    assert rows(out) == [(2, "mismatch"), (3, "new in target")]
+
+
+def test_category_pairs_count_users_once(spark):
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "b"), (4, None)], "item int, cat string")
+    facts = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 2), (2, 1), (3, 1), (3, 4), (None, 1), (None, 2)], "user int, item int")
+    assert rows(jn.category_pairs(facts, dim, "user", "item", "cat", 2)) == [("a", "b", 2)]
+    assert rows(jn.category_pairs(facts, dim, "user", "item", "cat", 3)) == []
