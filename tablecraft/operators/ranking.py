@@ -83,12 +83,6 @@ def top_item_per_period(sales: DataFrame, dim: DataFrame, period: Column, item:
     return best.join(dim.select(item, name), item).select(period_out, item, name, out)
 
 
-SEASON_OF_MONTH = (
-    "CASE WHEN month IN (12, 1, 2) THEN 'Winter' WHEN month IN (3, 4, 5) THEN 'Spring' "
-    "WHEN month IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END"
-)
-
-
 def season(month: Column) -> Column:
     """Winter is December-February, then three-month Spring, Summer and Fall."""
     return (
