@@ -26,7 +26,6 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at shared storage reachable by all executors"
             )
         path = tempfile.mkdtemp(prefix="tablecraft-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
