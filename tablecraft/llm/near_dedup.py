@@ -14,10 +14,12 @@ done once its members are all connected or compared. Each round draws four times
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.llm.tables import stored
@@ -27,6 +29,8 @@ from tablecraft.operators.graph import connected_components
 #: A pair at similarity 0.8 shares no band with probability (1 - 0.8**6)**48, under one in a million.
 BANDS, ROWS = 48, 6
 PIVOTS = 4
+#: 64-bit words of the parity sketch that rules out distant pairs before their texts are read.
+SKETCH = 8
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +68,25 @@ def band_hashes(hashes: np.ndarray, first: np.ndarray, bands: int = BANDS, rows:
     return out
 
 
+def sketches(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One row of SKETCH words for each set: bit i is the parity of the number of shingles dealt to i.
+
+    The sketches of two sets differ in at most as many bits as there are shingles in only one of the sets.
+    """
+    spread = mix(hashes + np.uint64(3))
+    bits, place = np.uint64(1) << (spread & np.uint64(63)), (spread >> np.uint64(32)) % np.uint64(SKETCH)
+    return np.stack([np.bitwise_xor.reduceat(bits * (place == i), first) for i in range(SKETCH)], axis=1)
+
+
+def may_be_similar(size: Column, sketch: Column, other_size: Column, other_sketch: Column, percent: int) -> Column:
+    """False only where the sketches prove that two sets share less than `percent` percent of their union."""
+    differing = reduce(add, (F.bit_count(sketch[i].bitwiseXOR(other_sketch[i])) for i in range(SKETCH)))
+    apart = F.greatest(differing.cast("long"), F.abs(size - other_size))
+    return (100 - percent) * (size + other_size) >= (100 + percent) * apart
+
+
 def signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """For each document: `_key`, the size of its shingle set, a 128-bit hash of the set, and its band hashes."""
+    """For each document: `_key`, the size of its shingle set, a 128-bit hash of the set, its band hashes and sketch."""
 
     def sign(words: Words, rows: pa.RecordBatch) -> dict:
         owner, hashes = shingles(words, size)
@@ -73,19 +94,20 @@ def signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
         filled = np.flatnonzero(counts)
         first = (np.cumsum(counts) - counts)[filled]
         codes = np.zeros((2, len(counts)), dtype=np.uint64)
-        lists = np.zeros(0, dtype=np.uint64)
+        bands = parity = np.zeros(0, dtype=np.uint64)
         if len(filled):
             codes[:, filled] = [np.add.reduceat(mix(hashes + np.uint64(salt)), first) for salt in (1, 2)]
-            lists = band_hashes(hashes, first).ravel()
-        ends = np.concatenate([[0], np.cumsum((counts > 0) * BANDS)])
+            bands, parity = band_hashes(hashes, first).ravel(), sketches(hashes, first).ravel()
+        ends = np.concatenate([[0], np.cumsum(counts > 0)])
         return {
             "_key": rows.column(0), "_size": counts.astype(np.int64),
             "_set_a": codes[0].view(np.int64), "_set_b": codes[1].view(np.int64),
-            "_bands": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(lists.view(np.int64))),
+            "_bands": pa.ListArray.from_arrays(pa.array(ends * BANDS, pa.int32()), pa.array(bands.view(np.int64))),
+            "_sketch": pa.ListArray.from_arrays(pa.array(ends * SKETCH, pa.int32()), pa.array(parity.view(np.int64))),
         }
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"_key {kind}, _size long, _set_a long, _set_b long, _bands array<long>"
+    schema = f"_key {kind}, _size long, _set_a long, _set_b long, _bands array<long>, _sketch array<long>"
     return map_texts(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), "_text", ["_key"], schema, sign, lower=True)
 
 
@@ -131,17 +153,18 @@ def _components(members: DataFrame, texts: DataFrame, size: int, percent: int) -
         )
         chance = F.pmod(F.xxhash64("_node", F.lit(pivots)), F.lit(1 << 20)) / (1 << 20)
         drawn = (F.col("_label") != F.col("_main")) & (chance * F.col("_outside") < pivots)
-        tagged = stored(tagged.join(largest, "_bucket").select("_bucket", "_node", "_label", drawn.alias("_pivot")), "open-buckets")
+        tagged = stored(tagged.join(largest, "_bucket").select(*members.columns, "_label", drawn.alias("_pivot")), "open-buckets")
         if tagged.isEmpty():
             return labels
-        other = tagged.where("_pivot").select("_bucket", F.col("_node").alias("_n"), F.col("_label").alias("_l"))
+        other = tagged.where("_pivot").select("_bucket", *(F.col(c).alias(f"{c}_2") for c in ("_node", "_label", "_size", "_sketch")))
+        near = may_be_similar(*(F.col(c) for c in ("_size", "_sketch", "_size_2", "_sketch_2")), percent)
         pairs = (
-            tagged.join(other, "_bucket").where("_label != _l")
-            .select(F.least("_node", "_n").alias("a"), F.greatest("_node", "_n").alias("b"))
+            tagged.join(other, "_bucket").where((F.col("_label") != F.col("_label_2")) & near)
+            .select(F.least("_node", "_node_2").alias("a"), F.greatest("_node", "_node_2").alias("b"))
             .distinct()
         )
         links = stored(similar(pairs, texts, size, percent), "links")
-        members = tagged.where("NOT _pivot").select("_bucket", "_node")
+        members = tagged.where("NOT _pivot").select(members.columns)
         pivots *= 4
         if not links.isEmpty():
             named = [labels.select(F.col("_node").alias(side), F.col("_label").alias(f"_{side}")) for side in ("a", "b")]
@@ -164,9 +187,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     sets = ["_set_a", "_set_b", "_size"]
     classes = stored(signed.where("_size > 0").groupBy(*sets).agg(F.min("_key").alias("_node")), "classes")
     placed = signed.join(classes.select("_node"), F.col("_key") == F.col("_node"), "left_semi").select(
-        F.col("_key").alias("_node"), F.explode("_bands").alias("_bucket")
+        F.col("_key").alias("_node"), "_size", "_sketch", F.explode("_bands").alias("_bucket")
     )
-    shared = placed.groupBy("_bucket").count().where("count > 1").select("_bucket")
+    # Buckets with the same members are compared once: they agree in size and in two hashes of the members.
+    hashes = [F.bit_xor(F.xxhash64("_node", F.lit(salt))).alias(f"_members_{salt}") for salt in (1, 2)]
+    filled = placed.groupBy("_bucket").agg(F.count("*").alias("_count"), *hashes).where("_count > 1")
+    shared = filled.groupBy("_count", "_members_1", "_members_2").agg(F.min("_bucket").alias("_bucket")).select("_bucket")
     members = stored(placed.join(shared, "_bucket"), "buckets")
     texts = docs.select(F.col(key).alias("_node"), bytes_of(F.col(text)).alias("_text"))
     texts = stored(texts.join(members.select("_node").distinct(), "_node", "left_semi"), "candidates")
