@@ -187,13 +187,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     sets = ["_set_a", "_set_b", "_size"]
     classes = stored(signed.where("_size > 0").groupBy(*sets).agg(F.min("_key").alias("_node")), "classes")
     placed = signed.join(classes.select("_node"), F.col("_key") == F.col("_node"), "left_semi").select(
-        F.col("_key").alias("_node"), "_size", "_sketch", F.explode("_bands").alias("_bucket")
+        F.col("_key").alias("_node"), F.explode("_bands").alias("_bucket")
     )
     # Buckets with the same members are compared once: they agree in size and in two hashes of the members.
     hashes = [F.bit_xor(F.xxhash64("_node", F.lit(salt))).alias(f"_members_{salt}") for salt in (1, 2)]
     filled = placed.groupBy("_bucket").agg(F.count("*").alias("_count"), *hashes).where("_count > 1")
     shared = filled.groupBy("_count", "_members_1", "_members_2").agg(F.min("_bucket").alias("_bucket")).select("_bucket")
-    members = stored(placed.join(shared, "_bucket"), "buckets")
+    sketched = signed.select(F.col("_key").alias("_node"), "_size", "_sketch")
+    members = stored(placed.join(shared, "_bucket").join(sketched, "_node"), "buckets")
     texts = docs.select(F.col(key).alias("_node"), bytes_of(F.col(text)).alias("_text"))
     texts = stored(texts.join(members.select("_node").distinct(), "_node", "left_semi"), "candidates")
     labels = _components(members, texts, size, percent)
