@@ -3,16 +3,15 @@
 The filter stores no n-grams, only bits. An n-gram with a count in the q-th step of a geometric scale is
 entered q times, as (n-gram, 1) to (n-gram, q), and its count is read back by probing one step after
 the other until a probe fails. Counts cover the whole training text. They are gathered in parts by
-hash, each part sets the bits of its own segment, and the segments, of bounded total size, are
-broadcast to the tasks that score texts. If the n-grams need more room than that, the most frequent
-of each part are entered and the rest count as unseen by the model.
+hash, and each part sets the bits of its own segment in a shared table. The filter has room for every
+n-gram, so it grows with the training text and no task holds more of it than a segment: texts are
+scored in runs, each run sends its distinct n-grams to their segments, and their steps come back.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +21,16 @@ from pyspark.sql import functions as F
 from tablecraft.llm.tables import stored
 from tablecraft.llm.words import Words, bytes_of, map_texts, mix, text_runs
 
-FILTER_BYTES = 32 << 20
 BITS_PER_ENTRY, PROBES = 12, 8
-BASE = 1.5
+BASE, MOST_STEPS = 1.5, 100
 #: Weight of the single-word probabilities, in tokens, against what followed a word in training.
 PRIOR = 300.0
 COMMON_WORDS = 1 << 20
 PART_TOKENS = 2_000_000
+#: Text scored at once, and the bytes of it that are taken for a token when parts are planned.
+SCORED_BYTES, TOKEN_BYTES = 8 << 20, 6
+#: Bytes of an n-gram's hash that tell it from the others of its part.
+KEY_BYTES = 5
 END = np.uint64(0x5851F42D4C957F2D)
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -53,7 +55,7 @@ def level(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(counts) / math.log(BASE) + 1e-9).astype(np.int64)
 
 
-def level_counts(most: int = 100) -> np.ndarray:
+def level_counts(most: int = MOST_STEPS) -> np.ndarray:
     """The count each step stands for, the geometric mean of its ends; 0 for no step."""
     low = np.ceil(BASE ** np.arange(most) - 1e-6)
     high = np.maximum(low, np.ceil(BASE ** np.arange(1, most + 1) - 1e-6) - 1)
@@ -66,12 +68,9 @@ def _codes(grams: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     return code, mix(code) | np.uint64(1)
 
 
-def fill_segment(grams: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
-    """The bits of one segment for n-grams with their counts, the most frequent first if room is short."""
-    order = np.lexsort((grams, -counts))
-    grams, steps = grams[order], level(counts[order])
-    fits = np.cumsum(steps) * BITS_PER_ENTRY <= most_bytes * 8
-    grams, steps = grams[fits], steps[fits]
+def fill_segment(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bits of one segment for n-grams with their counts."""
+    steps = level(counts)
     bits = np.zeros(8 * max(1, math.ceil(steps.sum() * BITS_PER_ENTRY / 8)), dtype=bool)
     for step in range(1, int(steps.max(initial=0)) + 1):
         code, apart = _codes(grams[steps >= step], step)
@@ -80,28 +79,21 @@ def fill_segment(grams: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.n
     return np.packbits(bits)
 
 
-class CountFilter(NamedTuple):
-    """The segments end to end, and where each begins."""
-
-    data: np.ndarray
-    begins: np.ndarray
-
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """About how often each n-gram occurred in training."""
-        part = part_of(grams, len(self.begins) - 1)
-        begin, bits = self.begins[part] * 8, ((self.begins[part + 1] - self.begins[part]) * 8).astype(np.uint64)
-        levels, known = np.zeros(len(grams), dtype=np.int64), level_counts()
-        live = np.flatnonzero(bits)
-        for step in range(1, len(known)):
-            code, apart = _codes(grams[live], step)
-            for i in range(PROBES):  # most absent n-grams are gone after a probe or two
-                at = ((code + np.uint64(i) * apart) % bits[live]).astype(np.int64) + begin[live]
-                hit = (self.data[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-                live, code, apart = live[hit], code[hit], apart[hit]
-            if not len(live):
-                break
-            levels[live] = step
-        return known[levels]
+def read_levels(segment: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The step of each n-gram's count in training, 0 for none."""
+    levels, live = np.zeros(len(grams), dtype=np.uint8), np.arange(len(grams) if len(segment) else 0)
+    step, size = 0, np.uint64(8 * len(segment))
+    while len(live):
+        step += 1
+        code, apart = _codes(grams[live], step)
+        for i in range(PROBES):  # most absent n-grams are gone after a probe or two
+            at = ((code + np.uint64(i) * apart) % size).astype(np.int64)
+            hit = (segment[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+            live, code, apart = live[hit], code[hit], apart[hit]
+        levels[live] = step
+        if step == MOST_STEPS:
+            break
+    return levels
 
 
 def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
@@ -109,18 +101,34 @@ def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
     return ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def _cut(grams: np.ndarray, parts: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """The parts that sorted n-grams lie in, and from where to where each part's stand."""
+    part = part_of(grams, parts)
+    cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+    return part[cuts[:-1]], list(zip(cuts, cuts[1:]))
+
+
+def _to_keys(grams: np.ndarray) -> bytes:
+    return grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+
+
+def _from_keys(keys: list[bytes]) -> np.ndarray:
+    short = np.frombuffer(b"".join(keys), dtype=np.uint8).reshape(-1, KEY_BYTES)
+    out = np.zeros((len(short), 8), dtype=np.uint8)
+    out[:, :KEY_BYTES] = short
+    return out.view("<u8").ravel()
+
+
 def gram_parts(texts: DataFrame, parts: int) -> DataFrame:
     """N-gram counts of the texts (column `_text`), packed as one row per part for every few million tokens."""
 
     def pack(held: list[np.ndarray]) -> pa.RecordBatch:
         grams, counts = np.unique(np.concatenate(held), return_counts=True)
-        part = part_of(grams, parts)
-        cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-        spans = list(zip(cuts, cuts[1:]))
+        part, spans = _cut(grams, parts)
         return pa.RecordBatch.from_arrays(
             [
-                pa.array(part[cuts[:-1]]),
-                pa.array([grams[a:b].tobytes() for a, b in spans], pa.binary()),
+                pa.array(part),
+                pa.array([_to_keys(grams[a:b]) for a, b in spans], pa.binary()),
                 pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
             ],
             names=["part", "grams", "counts"],
@@ -140,28 +148,54 @@ def gram_parts(texts: DataFrame, parts: int) -> DataFrame:
     return texts.select(bytes_of(F.col("_text"))).mapInArrow(run, "part long, grams binary, counts binary")
 
 
-def build_filter(texts: DataFrame, n_tokens: int, most_bytes: int = FILTER_BYTES) -> CountFilter:
-    """The filter of all n-grams in the texts, at most `most_bytes` large.
+def build_filter(texts: DataFrame, parts: int) -> DataFrame:
+    """The filter of all n-grams in the texts: the bits (`bits`) of the segment of every part (`part`).
 
-    A part gets the n-grams of about PART_TOKENS tokens, so the memory a task needs doesn't grow with
-    the corpus, and an n-gram however common comes once from every few million tokens.
+    An n-gram however common comes to its part once from every few million tokens.
     """
-    parts = max(1, math.ceil(n_tokens / PART_TOKENS))
 
     def merge(group: pa.Table) -> pa.Table:
-        grams = np.frombuffer(b"".join(group["grams"].to_pylist()), dtype=np.uint64)
+        grams = _from_keys(group["grams"].to_pylist())
         counts = np.frombuffer(b"".join(group["counts"].to_pylist()), dtype=np.uint32)
         order = np.argsort(grams)
         grams, counts = grams[order], counts[order].astype(np.int64)
         first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-        segment = fill_segment(grams[first], np.add.reduceat(counts, first), most_bytes // parts)
+        segment = fill_segment(grams[first], np.add.reduceat(counts, first))
         return pa.table({"part": group["part"][:1], "bits": pa.array([segment.tobytes()], pa.binary())})
 
-    packed = gram_parts(texts, parts)
-    found = {r.part: r.bits for r in packed.groupBy("part").applyInArrow(merge, "part long, bits binary").toLocalIterator()}
-    segments = [found.get(i, b"") for i in range(parts)]
-    begins = np.concatenate([[0], np.cumsum([len(s) for s in segments])]).astype(np.int64)
-    return CountFilter(np.frombuffer(b"".join(segments), dtype=np.uint8), begins)
+    return gram_parts(texts, parts).groupBy("part").applyInArrow(merge, "part long, bits binary")
+
+
+def _tokens_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """`tokens` of a whole column, hashed a run at a time."""
+    found = [tokens(Words(data, offsets, lower=True)) for c in texts.chunks for _, _, data, offsets in text_runs(c)]
+    begins = np.cumsum([0] + [len(token) for token, _ in found])
+    return np.concatenate([token for token, _ in found]), np.concatenate([f + b for (_, f), b in zip(found, begins)])
+
+
+def gram_levels(runs: DataFrame, segments: DataFrame, parts: int) -> DataFrame:
+    """The steps of every run's distinct n-grams in the order of their hashes, as one row for each part.
+
+    `runs` has texts as bytes (`_bytes`) and the run each belongs to (`_run`).
+    """
+
+    def ask(group: pa.Table) -> pa.Table:
+        grams = np.unique(np.concatenate(_grams(*_tokens_of(group["_bytes"]))))
+        part, spans = _cut(grams, parts)
+        run = pa.array(np.full(len(part), group["_run"][0].as_py()))
+        return pa.table({"run": run, "part": part, "grams": pa.array([_to_keys(grams[a:b]) for a, b in spans], pa.binary())})
+
+    def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
+        keys = asked["grams"].to_pylist()
+        bits = np.frombuffer(b"".join(segment["bits"].to_pylist()), dtype=np.uint8)
+        levels = read_levels(bits, _from_keys(keys)).tobytes()
+        ends = np.cumsum([0] + [len(k) // KEY_BYTES for k in keys])
+        steps = pa.array([levels[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
+        return pa.table({"run": asked["run"], "part": asked["part"], "levels": steps})
+
+    asked = runs.groupBy("_run").applyInArrow(ask, "run long, part long, grams binary")
+    both = asked.groupBy("part").cogroup(segments.groupBy("part"))
+    return both.applyInArrow(answer, "run long, part long, levels binary")
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -175,7 +209,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return some.groupBy("_token").agg(F.sum("_count").alias("_count"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", most_bytes: int = FILTER_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probabilities of every text under a model of the `training` rows' texts.
 
     Words are lower-cased in A-Z; each text ends with an end token. Returns `key`, `n_tokens`, `n_known`
@@ -190,18 +224,19 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     total, distinct = vocabulary.agg(F.coalesce(F.sum("_count"), F.lit(0)), F.count("*")).first()
     frequent = vocabulary.orderBy(F.desc("_count"), "_token").limit(COMMON_WORDS).toArrow().sort_by("_token")
     size = total + distinct + 1
-    model = spark.sparkContext.broadcast(
-        (build_filter(texts, total, most_bytes), frequent["_token"].to_numpy(), frequent["_count"].to_numpy())
-    )
-
-    def score(words: Words, rows: pa.RecordBatch) -> dict:
-        counted, common, common_counts = model.value
-        token, first = tokens(words)
+    exact_counts = spark.sparkContext.broadcast((frequent["_token"].to_numpy(), frequent["_count"].to_numpy()))
+    n_bytes = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    parts = max(1, math.ceil(max(total, n_bytes / TOKEN_BYTES) / PART_TOKENS))
+    segments = stored(build_filter(texts, parts), "segments")
+
+    def score(rows: pa.Table, steps: pa.Table) -> pa.Table:
+        common, common_counts = exact_counts.value
+        token, first = _tokens_of(rows["_bytes"])
         single, pair = _grams(token, first)
-        (one, at_one), (two, at_two) = (np.unique(g, return_inverse=True) for g in (single, pair))
-        alone, together = counted.counts(one)[at_one], counted.counts(two)[at_two]
-        history = np.roll(alone, 1)
-        history[first] = counted.counts(mix(np.array([END]) + np.uint64(1)))[0]
+        _, at = np.unique(np.concatenate([single, pair]), return_inverse=True)
+        levels = np.frombuffer(b"".join(steps.sort_by("part")["levels"].to_pylist()), dtype=np.uint8)
+        alone, together = np.split(level_counts()[levels][at], 2)
+        history = np.roll(alone, 1)  # before a text's first token stands the end of another
         chance = (np.minimum(together, history) + PRIOR * (alone + 1) / size) / (history + PRIOR)
         exact = np.zeros(len(token), dtype=np.int64)
         if len(common):
@@ -209,19 +244,22 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
             exact = np.where(common[at] == token.view(np.int64), common_counts[at], 0)
         rare = exact == 0
         ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, first, dtype=np.int64))])
-        return {
-            "_key": rows.column(0),
-            "_tokens": words.counts + 1,
+        return pa.table({
+            "_key": rows["_key"],
+            "_tokens": np.diff(first, append=len(token)),
             "_known": np.add.reduceat(~rare, first, dtype=np.int64),
             "_base": np.add.reduceat(np.log10(exact + 1.0), first),
             "_score": np.add.reduceat(np.log10(chance), first),
             "_rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token[rare].view(np.int64))),
-        }
+        })
 
     kind = docs.schema[key].dataType.simpleString()
-    named = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    n_runs = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_bytes / SCORED_BYTES))
+    run = F.pmod(F.xxhash64(key, text), F.lit(n_runs)).cast("long")
+    runs = docs.select(run.alias("_run"), F.col(key).alias("_key"), bytes_of(F.col(text)).alias("_bytes"))
     schema = f"_key {kind}, _tokens long, _known long, _base double, _score double, _rare array<long>"
-    scored = stored(map_texts(named, "_text", ["_key"], schema, score, lower=True), "scores")
+    levels = gram_levels(runs, segments, parts)
+    scored = stored(runs.groupBy("_run").cogroup(levels.groupBy("run")).applyInArrow(score, schema), "scores")
     rest = (
         scored.select(F.col("_key").alias("_k"), F.explode("_rare").alias("_token"))
         .join(vocabulary, "_token")
