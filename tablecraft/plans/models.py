@@ -18,44 +18,54 @@ EARLY_TYPES = ["view", "scroll", "click", "add_to_cart", "login", "error"]
 
 
 def session_features(events: DataFrame, early: int = 5) -> DataFrame:
-    """Sessions at the moment of their `early`-th event: features of the events so far, and as label
-    whether a purchase follows.
+    """Sessions at each of their first `early` events (`n_events`): features of the events so far, and as
+    label whether a purchase follows. `is_latest` marks the last of these moments that a session has.
 
-    Sessions that end or buy before that moment are left out, since there is nothing to predict for
-    them, so neither a purchase nor a missing history can give the label away.
+    Moments after a purchase are left out, since there is nothing to predict for them. Sessions that end
+    at a moment stand beside those that go on from it, so a short history doesn't give the label away.
     """
     e = unique_events(events, ["user_id", "session_id", "event_ts", "event_type", "page", "device"]).where(
         F.col("session_id").isNotNull()
     )
-    w = Window.partitionBy("session_id").orderBy("event_ts", "event_id")
-    e = e.withColumn("_early", F.row_number().over(w) <= early)
-    seen, bought = F.col("_early"), F.col("kind") == "purchase"
-    first, last = (f(F.when(seen, F.col("event_ts"))) for f in (F.min, F.max))
+    session = Window.partitionBy("session_id")
+    bought = F.col("kind") == "purchase"
+    e = e.withColumn("_nth", F.row_number().over(session.orderBy("event_ts", "event_id"))).select(
+        "*",
+        F.min("user_id").over(session).alias("_user"),
+        F.max("_nth").over(session).alias("_size"),
+        F.coalesce(F.max(F.when(bought, F.col("_nth"))).over(session), F.lit(0)).alias("_last_purchase"),
+    )
+    moments = e.where(F.col("_nth") <= early).withColumn(
+        "n_events", F.explode(F.sequence("_nth", F.least("_size", F.lit(early))))
+    )
+    first, last = F.min("event_ts"), F.max("event_ts")
     return (
-        e.groupBy("session_id")
+        moments.groupBy("session_id", "n_events")
         .agg(
-            F.coalesce(F.max((bought & ~seen).cast("double")), F.lit(0.0)).alias("label"),
-            F.min("user_id").alias("user_id"),
-            F.count_if(seen).alias("_events"),
-            F.count_if(seen & bought).alias("_bought"),
-            *[F.count_if(seen & (F.col("kind") == t)).cast("double").alias(f"f_{t}") for t in EARLY_TYPES],
-            F.size(F.collect_set(F.when(seen, F.col("page")))).cast("double").alias("f_pages"),
-            (micros_between(first, last) / F.lit(1e6)).cast("double").alias("f_span_s"),
-            F.count_if(seen & F.col("device").isNull()).cast("double").alias("f_no_device"),
-            F.hour(first).cast("double").alias("f_hour"),
+            F.max((F.col("_last_purchase") > F.col("n_events")).cast("double")).alias("label"),
+            F.min("_user").alias("user_id"),
+            F.max(F.col("n_events") == F.least("_size", F.lit(early))).alias("is_latest"),
+            F.count_if(bought).alias("_bought"),
+            *[F.count_if(F.col("kind") == t).cast("double").alias(f"f_{t}") for t in EARLY_TYPES],
+            F.size(F.collect_set("page")).cast("double").alias("f_pages"),
+            F.coalesce(micros_between(first, last) / F.lit(1e6), F.lit(0.0)).cast("double").alias("f_span_s"),
+            F.count_if(F.col("device").isNull()).cast("double").alias("f_no_device"),
+            F.coalesce(F.hour(first), F.lit(0)).cast("double").alias("f_hour"),
+            F.max("n_events").cast("double").alias("f_events"),
         )
-        .where((F.col("_events") == early) & (F.col("_bought") == 0))
-        .drop("_events", "_bought")
+        .where(F.col("_bought") == 0)
+        .drop("_bought")
     )
 
 
-FEATURES = [f"f_{t}" for t in EARLY_TYPES] + ["f_pages", "f_span_s", "f_no_device", "f_hour"]
+FEATURES = [f"f_{t}" for t in EARLY_TYPES] + ["f_pages", "f_span_s", "f_no_device", "f_hour", "f_events"]
 
 
 def train_propensity(sessions: DataFrame, holdout_share: float = 0.2):
     """Fits scaled logistic regression on the sessions outside a hash-chosen hold-out; returns (model, scored).
 
-    `scored` has every session with its purchase score and whether it was held out.
+    The model learns from all moments of the sessions. `scored` has every session once, at its latest
+    moment, with its purchase score, the events that the score rests on and whether it was held out.
     """
     split = (F.pmod(F.xxhash64("session_id"), F.lit(1000)) < int(holdout_share * 1000)).alias("is_holdout")
     shared_checkpoint_dir(sessions.sparkSession)
@@ -66,11 +76,12 @@ def train_propensity(sessions: DataFrame, holdout_share: float = 0.2):
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipe.fit(data.where(~F.col("is_holdout")))
-    scored = model.transform(data).withColumn("purchase_score", vector_to_array("probability")[1])
-    return model, scored.select("session_id", "user_id", "label", "purchase_score", "is_holdout")
+    scored = model.transform(data.where("is_latest")).withColumn("purchase_score", vector_to_array("probability")[1])
+    return model, scored.select("session_id", "user_id", "label", "purchase_score", "is_holdout", "n_events")
 
 
 def session_purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    """Browsing sessions at their fifth event, with the model's score that a purchase follows."""
+    """Browsing sessions at their fifth event, or their last if they have fewer, with the model's score that a
+    purchase follows; sessions that have bought by then are left out."""
     _model, scored = train_propensity(session_features(read_table(spark, folder, "web_events")))
     return scored
