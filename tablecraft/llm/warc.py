@@ -1,4 +1,4 @@
-"""Web archives (WARC 1.1): writing pages as records, and a reader that recovers what a damaged file still holds.
+"""Web archives: writing pages as WARC 1.1 records, and a reader (1.0 and 1.1) that recovers what a damaged file still holds.
 
 Pages with equal payloads are stored once, as a response; the others become revisit records that
 name it. The reader checks each record's frame and digest. After a failed check it searches for the
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablecraft.llm.words import bytes_of
 
 VERSION = b"WARC/1.1\r\n"
+VERSIONS = (VERSION, b"WARC/1.0\r\n")
 END = b"\r\n\r\n"
 GZIP = b"\x1f\x8b\x08"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -89,11 +90,22 @@ def write_archive(
     ).text(path)
 
 
+def _differs(told: str, block: bytes) -> bool:
+    """Whether a digest is not the block's. Only those of known algorithms, in base32 or hexadecimal, can tell."""
+    name, _, value = told.partition(":")
+    name, value = name.lower().replace("-", ""), value.rstrip("=").lower()
+    if name not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return False
+    made = hashlib.new(name, block).digest()
+    forms = [made.hex(), base64.b32encode(made).decode().rstrip("=").lower()]
+    return value not in forms and len(value) in map(len, forms)
+
+
 def _parse(data: bytes, at: int) -> tuple[dict, int] | str:
     """The record at `at` and where it ends, or why there is none."""
-    if not data.startswith(VERSION, at):
+    if not data.startswith(VERSIONS, at):
         return "no version line"
-    head = data.find(END, at, at + 65536)
+    head = data.find(END, at)
     if head < 0:
         return "header without an end"
     fields = {}
@@ -109,7 +121,7 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | str:
     if data[end : end + 4] != END:
         return "length does not lead to the record's end"
     block = data[start:end]
-    if fields.get("warc-block-digest", digest_of := f"sha1:{digest(block)}") != digest_of:
+    if _differs(fields.get("warc-block-digest", ""), block):
         return "digest differs"
     return fields | {"block": block}, end + 4
 
@@ -131,7 +143,7 @@ def salvage(data: bytes) -> Iterator[tuple[dict | None, int, int, str]]:
     goes on from the next byte that could begin a record, so a damaged length never hides later records.
     """
     at, gap, reason = 0, -1, ""
-    begins = re.compile(re.escape(VERSION) + b"|" + re.escape(GZIP))
+    begins = re.compile(b"|".join(map(re.escape, (*VERSIONS, GZIP))))
     while at < len(data):
         packed = data.startswith(GZIP, at)
         found = _inflate(data, at) if packed else _parse(data, at)
