@@ -1,8 +1,8 @@
-"""Long repeated passages by a sparse suffix array.
+"""Long repeated passages found from sparsely retained suffixes.
 
 Only suffixes that begin at minimisers are retained, positions that content picks alike wherever a
-passage stands. All retained suffixes of the corpus are sorted; repeats stand next to each other, so
-each suffix is compared with its neighbours only, and matches are then extended left and right.
+passage stands. They are sorted by a hash of their first words, which puts equal beginnings next to
+each other, and the windows of words around those are then compared across the corpus.
 """
 
 from __future__ import annotations
