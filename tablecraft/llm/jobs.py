@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.llm.chunk_dedup import exact_duplicates
 from tablecraft.llm.language_model import score_texts
+from tablecraft.llm.merkle import build_manifest, fold_proof, proof_digest, record_digest
 from tablecraft.llm.mixing import mix_sources
 from tablecraft.llm.near_dedup import near_duplicates
 from tablecraft.llm.quality_rules import judge_quality
@@ -93,3 +94,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     scored = score_texts(docs, docs.where(key_remainder("doc_id", 7) != 2))
     return scored.withColumn("held_out", key_remainder("doc_id", 7) == 2)
+
+
+def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds a manifest of all documents and checks copies against it, half of which have lost their line feeds.
+
+    A copy without a line feed to lose is unchanged and still verified.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.when(key_remainder("doc_id", 2) == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    records = read_table(spark, folder, "documents").select(
+        "doc_id", "source", record_digest(*map(F.col, fields), F.col("text")).alias("leaf"), record_digest(*map(F.col, fields), altered).alias("copy")
+    )
+    manifest = build_manifest(records, "source", "doc_id", "leaf").withColumn("folded_root", fold_proof(F.col("copy"), F.col("proof")))
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
