@@ -15,6 +15,7 @@ from tablecraft.llm.near_dedup import near_duplicates
 from tablecraft.llm.quality_rules import judge_quality
 from tablecraft.llm.rule_classifier import classify_quality
 from tablecraft.llm.sentencepieces import decode_pieces, encode_pieces
+from tablecraft.llm.simhash import fingerprint_groups
 from tablecraft.llm.substring_dedup import digest_kept, remove_repeats
 from tablecraft.llm.suffix_dedup import repeated_spans
 from tablecraft.llm.warc import read_archive, write_archive
@@ -111,3 +112,8 @@ def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of documents whose fingerprints are close to it."""
+    return fingerprint_groups(read_table(spark, folder, "documents"))

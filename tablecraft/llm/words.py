@@ -115,6 +115,15 @@ class Words:
         sizes = np.diff(self.offsets)
         return Words(self.data[np.repeat(texts, sizes)], np.concatenate([[0], np.cumsum(sizes[texts])]))
 
+    @cached_property
+    def spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words' bytes with one space after each word, and where each word begins in them."""
+        size = self.end - self.start + 1
+        begin = np.concatenate([[0], np.cumsum(size)])
+        data = self.data.take(np.repeat(self.start - begin[:-1], size) + np.arange(begin[-1]), mode="clip")
+        data[begin[1:] - 1] = 32
+        return data, begin
+
     def word(self, i: int) -> bytes:
         return self.data[self.start[i] : self.end[i]].tobytes()
 
