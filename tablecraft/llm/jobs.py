@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.chunk_dedup import exact_duplicates
+from tablecraft.llm.collocations import collocations
 from tablecraft.llm.language_model import score_texts
 from tablecraft.llm.merkle import build_manifest, fold_proof, proof_digest, record_digest
 from tablecraft.llm.mixing import mix_sources
@@ -117,3 +118,8 @@ def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of documents whose fingerprints are close to it."""
     return fingerprint_groups(read_table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents"))
