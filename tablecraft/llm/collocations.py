@@ -5,8 +5,8 @@ shards. So each shard is mined completely at that lower support, whatever is fre
 candidate, and all candidates are then counted in the texts exactly. Only longer phrases whose word pairs
 are all candidates are mined at all.
 
-A shard is as large as the corpus makes it: its phrases travel as hashes, sorted into parts of bounded
-size, and each part is counted in one task. Candidates are marked in a filter of fixed size, which every
+A shard is as large as the corpus makes it: its phrases travel as hashes of four bytes, sorted into parts
+of bounded size, and each part is counted in one task. Candidates are marked in a filter of fixed size, which every
 task gets. A false mark only makes the exact count longer, so results do not depend on the filter.
 """
 
@@ -24,8 +24,8 @@ from tablecraft.llm.tables import stored
 from tablecraft.llm.words import Words, bytes_of, mix, text_runs
 
 LONGEST = 4
-#: At most 8: a shard's number takes the three lowest bits of a hash.
-SHARDS = 5
+#: The fewer shards, the fewer phrases are candidates in vain. At most 8: a shard's number takes three bits.
+SHARDS = 3
 FILTER_BITS = 1 << 27
 #: Hashes that a task gathers before it sends them on, and bytes of text whose phrases share a part.
 GATHERED = 1 << 22
@@ -77,18 +77,24 @@ class _Marks:
     stretch: int
     bits: np.ndarray
 
-    def part(self, hashes: np.ndarray) -> np.ndarray:
-        """Deals hashes into parts by their upper half, in ascending order."""
-        return ((hashes >> np.uint64(32)) * np.uint64(self.parts)) >> np.uint64(32)
+    def keys(self, hashes: np.ndarray, shard: np.ndarray) -> np.ndarray:
+        """Part, slot and shard of each phrase in one number, in this order from the highest bits.
 
-    def place(self, hashes: np.ndarray) -> np.ndarray:
-        """The bit of each hash, counted from the beginning of its part's stretch."""
-        return mix(hashes & ~np.uint64(7)) % np.uint64(self.stretch)
+        The upper half of a hash gives the part and the lower half the slot. Parts are small enough for their
+        phrases to rarely share a slot.
+        """
+        part = ((hashes >> np.uint64(32)) * np.uint64(self.parts)) >> np.uint64(32)
+        return part << np.uint64(32) | hashes & np.uint64(0xFFFFFFF8) | shard
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        place = self.part(hashes) * np.uint64(self.stretch) + self.place(hashes)
+        keys = self.keys(hashes, np.uint64(0))
+        place = (keys >> np.uint64(32)) * np.uint64(self.stretch) + self.place(keys)
         return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1) > 0
 
+    def place(self, keys: np.ndarray) -> np.ndarray:
+        """The bit of each phrase, counted from the beginning of its part's stretch."""
+        return ((keys & np.uint64(0xFFFFFFFF)) >> np.uint64(3)) % np.uint64(self.stretch)
+
 
 def _mine(texts: DataFrame, sizes: tuple[int, ...], marks: _Marks, support: int) -> None:
     """Marks every phrase of these sizes that reaches the lowered support in one of the shards.
@@ -108,18 +114,17 @@ def _mine(texts: DataFrame, sizes: tuple[int, ...], marks: _Marks, support: int)
             if size > 2:
                 keep = np.logical_and.reduce([frequent[start + i] for i in range(size - 1)])
                 start, found = start[keep], found[keep]
-            yield found & ~np.uint64(7) | pieces.shard[start]
+            yield known.value.keys(found, pieces.shard[start])
 
     def packed(gathered: list[np.ndarray]) -> pa.RecordBatch:
         keys = np.sort(np.concatenate(gathered))
         repeats = np.zeros(len(keys), dtype=bool)
         repeats[local:] = keys[local:] == keys[:-local]  # copies beyond the local support decide nothing
         keys = keys[~repeats]
-        part, first = np.unique(known.value.part(keys), return_index=True)
-        ends = pa.py_buffer(np.append(first, len(keys)).astype(np.int32) * 8)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(part.view(np.int64)), pa.Array.from_buffers(pa.binary(), len(part), [None, ends, pa.py_buffer(keys)])], names=["part", "keys"]
-        )
+        part, first = np.unique(keys >> np.uint64(32), return_index=True)
+        ends = pa.py_buffer(np.append(first, len(keys)).astype(np.int32) * 4)
+        slots = pa.Array.from_buffers(pa.binary(), len(part), [None, ends, pa.py_buffer(keys.astype(np.uint32))])
+        return pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), slots], names=["part", "slots"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, count = [], 0
@@ -134,13 +139,13 @@ def _mine(texts: DataFrame, sizes: tuple[int, ...], marks: _Marks, support: int)
             yield packed(gathered)
 
     def mark(table: pa.Table) -> pa.Table:
-        keys = np.sort(np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64))
+        keys = np.sort(np.frombuffer(b"".join(table["slots"].to_pylist()), np.uint32))
         frequent = keys[local - 1 :][keys[local - 1 :] == keys[: len(keys) - local + 1]]
         bits = np.zeros(known.value.stretch, dtype=bool)
-        bits[known.value.place(frequent)] = True
+        bits[known.value.place(frequent.astype(np.uint64))] = True
         return pa.table({"part": table["part"][:1], "marks": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    found = texts.mapInArrow(send, "part long, keys binary").groupBy("part").applyInArrow(mark, "part long, marks binary")
+    found = texts.mapInArrow(send, "part long, slots binary").groupBy("part").applyInArrow(mark, "part long, marks binary")
     for row in found.collect():  # FILTER_BITS in all, however large the corpus
         marks.bits[row.part * len(row.marks) : (row.part + 1) * len(row.marks)] |= np.frombuffer(row.marks, np.uint8)
 
