@@ -115,3 +115,21 @@ def neighbour_values(
         near.isNotNull().alias(f"{prefix}exists"),
         *[near[f"v{i}"].alias(f"{prefix}{c}") for i, c in enumerate(cols)],
     )
+
+
+def record_versions(df: DataFrame, key: str, order: list[str], attributes: list[str]) -> DataFrame:
+    """Turns repeated extracts of a record into versions: `version_no`, `attributes`, `valid_from`, `valid_to`, `is_current`.
+
+    Neighbouring rows of a key with the same attributes are one version; NULL equals only NULL. A version
+    holds from its first row's time, the first column of `order`, until the next version's; the last one
+    has no end. Rows that agree in the key and in `order` count once.
+    """
+    rows = df.groupBy(key, *order).agg(F.min(F.struct(*attributes)).alias("_now"))
+    near = neighbour_values(rows, key, order, ["_now"], "previous", "_prev_")
+    starts = near.where(~F.col("_prev_exists") | ~F.col("_now").eqNullSafe(F.col("_prev__now")))
+    by_key = Window.partitionBy(key).orderBy(*order)
+    following = F.lead(F.struct(order[0])).over(by_key)
+    return starts.select(
+        key, F.row_number().over(by_key).alias("version_no"), "_now.*",
+        F.col(order[0]).alias("valid_from"), following[order[0]].alias("valid_to"), following.isNull().alias("is_current"),
+    )

@@ -15,6 +15,7 @@ from tablecraft.functions.text import exactly_one_at
 from tablecraft.operators import graph, joins as jn, rows as rw, text as tx
 from tablecraft.operators.aggregates import collect_distinct, group_count, null_profile
 from tablecraft.operators.dedup import dedup_by_identity, drop_first_duplicate, dedup_keep_latest
+from tablecraft.operators.ordered import record_versions
 from tablecraft.operators.ranking import nth_highest_enriched, top_rows_per_group
 from tablecraft.plans.common import STAFF_CTE, current_staff
 from tablecraft.sources.tables import read_table
@@ -432,3 +433,56 @@ SELECT h.emp_id, hr_salary, payroll_salary,
 FROM h JOIN p USING (emp_id)
 WHERE hr_salary > 0 AND abs(payroll_salary - hr_salary) > 0.1 * hr_salary
 """
+
+
+def manager_team_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """For every manager: direct reports, all people below at any level, and those people's total salary.
+
+    Where managers form a loop, each of them has all the others below, but never themself.
+    """
+    cs = dedup_keep_latest(_staff(spark, folder), ["emp_id"], ["extracted_at", "source"]).select(
+        "emp_id", "manager_id", F.lit(1).cast("long").alias("all_reports"), F.col("salary").cast("long").alias("team_salary")
+    )
+    direct = cs.where("emp_id != manager_id").groupBy(F.col("manager_id").alias("emp_id")).agg(F.count("*").alias("direct_reports"))
+    totals = graph.descendant_totals(cs, "emp_id", "manager_id", ["all_reports", "team_salary"])
+    return direct.join(totals, "emp_id").select("emp_id", "direct_reports", "all_reports", "team_salary")
+
+
+MANAGER_TEAM_TOTALS_SQL = """
+WITH RECURSIVE cs AS (
+  SELECT * FROM staff WHERE emp_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY extracted_at DESC NULLS LAST, source DESC NULLS LAST) = 1
+),
+link AS (SELECT m.emp_id AS boss, e.emp_id AS report, e.salary FROM cs e JOIN cs m ON e.manager_id = m.emp_id),
+below(boss, report) AS (
+  SELECT boss, report FROM link UNION SELECT b.boss, l.report FROM below b JOIN link l ON l.boss = b.report
+)
+SELECT b.boss AS emp_id, (SELECT count(*) FROM link l WHERE l.boss = b.boss AND l.report <> l.boss) AS direct_reports,
+       count(*) AS all_reports, CAST(coalesce(sum(c.salary), 0) AS BIGINT) AS team_salary
+FROM below b JOIN cs c ON c.emp_id = b.report WHERE b.report <> b.boss GROUP BY b.boss
+"""
+
+
+def staff_history_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each employee's record as versions, with the time span in which each one held.
+
+    A resend that changes nothing makes no version, and a return to earlier values makes a new one.
+    """
+    attributes = ["emp_name", "email", "phone", "age", "dept_id", "manager_id", "salary", "hire_date", "city"]
+    return record_versions(_staff(spark, folder), "emp_id", ["extracted_at", "source"], attributes)
+
+
+STAFF_HISTORY_VERSIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (emp_id, extracted_at, source) *,
+         {'n': emp_name, 'e': email, 'p': phone, 'a': age, 'd': dept_id, 'm': manager_id, 's': salary, 'h': hire_date, 'c': city} AS v
+  FROM staff
+),
+c AS (
+  SELECT *, row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w AS starts
+  FROM r WINDOW w AS (PARTITION BY emp_id ORDER BY extracted_at NULLS FIRST, source NULLS FIRST)
+)
+SELECT emp_id, CAST(row_number() OVER w AS INTEGER) AS version_no, emp_name, email, phone, age, dept_id, manager_id, salary, hire_date, city,
+       extracted_at AS valid_from, lead(extracted_at) OVER w AS valid_to, lead(emp_id) OVER w IS NULL AND row_number() OVER w = count(*) OVER (PARTITION BY emp_id) AS is_current
+FROM c WHERE starts WINDOW w AS (PARTITION BY emp_id ORDER BY extracted_at NULLS FIRST, source NULLS FIRST)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import ratio_half_up
 from tablecraft.operators.aggregates import half_year_improvement
-from tablecraft.operators.graph import connected_components
+from tablecraft.operators.graph import connected_components, shortest_paths
 from tablecraft.operators.joins import round_trips
 from tablecraft.sources.tables import read_table
 
@@ -89,3 +89,11 @@ SELECT r.driver_id, origin, destination, trips, ((2 * trips * 10000 + total) //
        trips = best AS is_top
 FROM r JOIN d USING (driver_id)
 """
+
+
+def city_shortest_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The shortest driving distance between every two cities over the roads driven, through any others, beside
+    the direct road's length. Roads have a direction, and the shortest trip gives a road's length."""
+    return shortest_paths(
+        read_table(spark, folder, "trips"), "origin", "destination", "distance_km", ("from_city", "to_city", "distance_km", "direct_km")
+    )
