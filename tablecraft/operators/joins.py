@@ -89,17 +89,17 @@ def table_diff(
     labels: tuple[str, str, str] = ("new in source", "new in target", "mismatch"),
     out: str = "comment",
     target_names: dict[str, str] | None = None,
+    values: dict[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """Key and a comment for every key that is only in source, only in target, or differs (NULL-safe).
+    """Key and a comment for every key that is only in source, only in target, or differs (NULL-safe, keys included).
 
-    `target_names` gives the target's name of each column that is called differently there.
+    `target_names` gives the target's name of each column that is called differently there. `values` adds
+    compared columns to the result: {column: (name of the source's value, name of the target's)}.
     """
     there = {c: (target_names or {}).get(c, c) for c in [*keys, *compare]}
-    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in compare]).withColumn("_in_s", F.lit(True))
-    t = target.select(
-        *[F.col(there[c]).alias(c) for c in keys], *[F.col(there[c]).alias(f"_t_{c}") for c in compare], F.lit(True).alias("_in_t")
-    )
-    j = s.join(t, keys, "full")
+    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in [*keys, *compare]], F.lit(True).alias("_in_s"))
+    t = target.select(*[F.col(name).alias(f"_t_{c}") for c, name in there.items()], F.lit(True).alias("_in_t"))
+    j = s.join(t, [F.col(f"_s_{c}").eqNullSafe(F.col(f"_t_{c}")) for c in keys], "full")
     differs = None
     for c in compare:
         d = ~F.col(f"_s_{c}").eqNullSafe(F.col(f"_t_{c}"))
@@ -109,7 +109,8 @@ def table_diff(
         .when(F.col("_in_s").isNull(), F.lit(labels[1]))
         .when(differs, F.lit(labels[2]))
     )
-    return j.select(*keys, comment.alias(out)).where(F.col(out).isNotNull())
+    shown = [F.col(f"_{side}_{c}").alias(name) for c, names in (values or {}).items() for side, name in zip("st", names, strict=True)]
+    return j.select(*[F.coalesce(f"_s_{c}", f"_t_{c}").alias(c) for c in keys], comment.alias(out), *shown).where(F.col(out).isNotNull())
 
 
 def exclude_other_max(left: DataFrame, right: DataFrame, lcol: str, rcol: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,3 +108,41 @@ def merge_ledger_batches(spark: SparkSession, batches: list[DataFrame], root: st
     for b in batches:
         table.merge(b)
     return table.read().select("month", "country", "trans_count", "approved_count", "trans_total", "approved_total")
+
+
+def account_monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's opening balance, credits, debits and closing balance per month, quiet months included.
+
+    Statements run from the account's first month to the latest month in the ledger.
+    """
+    ledger, kind, none = read_table(spark, folder, "ledger"), norm_text("txn_type"), F.lit(0).cast(MONEY)
+
+    def total(name):
+        return F.sum(F.when(kind == name, F.col("amount")).otherwise(none)).cast(MONEY)
+
+    month = F.trunc(F.to_date("txn_ts"), "month")
+    moved = ledger.groupBy("account_id", month.alias("m")).agg(total("credit").alias("credits"), total("debit").alias("debits"), F.count("*").alias("n_txns"))
+    span = F.sequence(F.min("m"), ledger.agg(F.max(month)).scalar(), F.expr("INTERVAL 1 MONTH"))
+    quiet = moved.groupBy("account_id").agg(span.alias("_months")).select(
+        "account_id", F.explode("_months").alias("m"), none.alias("credits"), none.alias("debits"), F.lit(0).cast("long").alias("n_txns")
+    )
+    months = moved.union(quiet).groupBy("account_id", "m").agg(*[F.sum(c).alias(c) for c in ("credits", "debits", "n_txns")])
+    change = F.col("credits") - F.col("debits")
+    closing = F.sum(change).over(Window.partitionBy("account_id").orderBy("m"))
+    amounts = {"opening_balance": closing - change, "credits": F.col("credits"), "debits": F.col("debits"), "closing_balance": closing}
+    return months.select(
+        "account_id", F.date_format("m", "yyyy-MM").alias("month"), *[c.cast(MONEY).alias(n) for n, c in amounts.items()], "n_txns"
+    )
+
+
+ACCOUNT_MONTHLY_STATEMENTS_SQL = """
+WITH t AS (SELECT account_id, date_trunc('month', txn_ts) AS m, amount, lower(trim(txn_type)) AS kind FROM ledger),
+g AS (SELECT account_id, unnest(generate_series(min(m), (SELECT max(m) FROM t), INTERVAL 1 MONTH)) AS m FROM t GROUP BY account_id),
+s AS (
+  SELECT g.account_id, g.m, coalesce(sum(amount) FILTER (WHERE kind = 'credit'), 0) AS c, coalesce(sum(amount) FILTER (WHERE kind = 'debit'), 0) AS d, count(t.m) AS n
+  FROM g LEFT JOIN t ON t.account_id IS NOT DISTINCT FROM g.account_id AND t.m = g.m GROUP BY 1, 2
+)
+SELECT account_id, strftime(m, '%Y-%m') AS month, sum(c - d) OVER w - (c - d) AS opening_balance, c AS credits, d AS debits,
+       sum(c - d) OVER w AS closing_balance, n AS n_txns
+FROM s WINDOW w AS (PARTITION BY account_id ORDER BY m)
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import ratio_half_up
+from tablecraft.functions.columns import norm_text, ratio_half_up
 from tablecraft.operators import aggregates as ag, joins as jn, windows as wn
 from tablecraft.operators.ordered import gap_sessions
 from tablecraft.operators.sketches import approx_distinct_per_group
@@ -255,3 +255,33 @@ g AS (
 )
 SELECT *, ((2 * late_events * 10000 + events) // (2 * events)) / 10000.0 AS late_share FROM g
 """
+
+
+def web_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how many browsing sessions go from viewing to filling a cart to purchasing, in that order.
+
+    A session gets as far as its first view, its first cart event after that and a purchase after that, so
+    three minima decide; a session's events are never sorted, however many it has. Repeats change no minimum.
+    """
+    moment = F.struct("event_ts", "event_id")
+    events = read_table(spark, folder, "web_events").where("session_id IS NOT NULL").select(
+        "session_id", "event_ts", norm_text("event_type").alias("kind"), moment.alias("at")
+    )
+    sessions = events.groupBy("session_id").agg(F.min("event_ts").alias("start"), F.min(F.when(F.col("kind") == "view", F.col("at"))).alias("viewed"))
+    for kind, before, stage in (("add_to_cart", "viewed", "carted"), ("purchase", "carted", "purchased")):
+        later = events.where(F.col("kind") == kind).join(sessions.select("session_id", before), "session_id").where(F.col("at") > F.col(before))
+        sessions = sessions.join(later.groupBy("session_id").agg(F.min("at").alias(stage)), "session_id", "left")
+    return sessions.groupBy(F.date_format("start", "yyyy-MM").alias("month")).agg(
+        F.count("*").alias("sessions"), *[F.count(stage).alias(stage) for stage in ("viewed", "carted", "purchased")],
+        (F.count("purchased") / F.count("*")).alias("conversion"),
+    )
+
+
+WEB_CONVERSION_FUNNEL_SQL = f"""
+WITH {EVENTS_CTE},
+o AS (SELECT session_id, event_ts, kind, row_number() OVER (PARTITION BY session_id ORDER BY event_ts NULLS FIRST, event_id) AS i FROM e WHERE session_id IS NOT NULL),
+v AS (SELECT session_id, strftime(min(event_ts), '%Y-%m') AS month, min(i) FILTER (WHERE kind = 'view') AS v FROM o GROUP BY 1),
+c AS (SELECT v.session_id, month, v, min(i) FILTER (WHERE kind = 'add_to_cart' AND i > v) AS c FROM v JOIN o USING (session_id) GROUP BY 1, 2, 3),
+p AS (SELECT c.session_id, month, v, c, min(i) FILTER (WHERE kind = 'purchase' AND i > c) AS p FROM c JOIN o USING (session_id) GROUP BY 1, 2, 3, 4)
+SELECT month, count(*) AS sessions, count(v) AS viewed, count(c) AS carted, count(p) AS purchased, count(p) / count(*) AS conversion FROM p GROUP BY month
+"""

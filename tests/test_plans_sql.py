@@ -7,7 +7,7 @@ import pytest
 
 from oracle import assert_same
 
-MODULES = ["sales", "staff", "pay", "web", "ledger", "sensors", "trips", "posts", "logs", "catalog", "products", "files"]
+MODULES = ["sales", "staff", "pay", "web", "ledger", "sensors", "trips", "posts", "logs", "catalog", "products", "files", "sales_reports"]
 
 # Jobs whose SQL constant is not named <JOB>_SQL or that take DataFrames rather than (spark, folder).
 SKIP = {"high_value_customers", "server_log_csv_parse", "post_json_flatten"}
