@@ -181,8 +181,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     Words are compared without regard to the case of A-Z. Returns `key`, `n_shingles` (distinct ones),
     `component_id` (the smallest key in the document's group) and `kept`, true for that one document.
     A text with fewer than `size` words is one shingle; null texts and texts without words have none
-    and are linked with nothing. `key` should be unique and not null.
+    and are linked with nothing. `key` should be unique and not null. `percent` is 80 or more: the bands are
+    too narrow to find all pairs below.
     """
+    if percent < 80:
+        raise ValueError("percent must be 80 or more")
     signed = stored(signatures(docs, key, text, size), "signatures")
     sets = ["_set_a", "_set_b", "_size"]
     classes = stored(signed.where("_size > 0").groupBy(*sets).agg(F.min("_key").alias("_node")), "classes")

@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.llm.tables import stored
 from tablecraft.llm.words import bytes_of
 
 VERSION = b"WARC/1.1\r\n"
 VERSIONS = (VERSION, b"WARC/1.0\r\n")
 END = b"\r\n\r\n"
 GZIP = b"\x1f\x8b\x08"
+GZIP_BLOCK = 1 << 16
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "page_id string, record_type string, refers_to string, url string, payload_bytes long, payload_digest string, payload binary"
 GAPS = "file string, start long, length long, reason string"
@@ -60,17 +62,19 @@ def write_archive(
     """Writes a record for every page to WARC files in the new folder `path`.
 
     Of pages with equal payloads of at least `least_bytes`, the one with the smallest key is stored and
-    the others refer to it. Null payloads count as empty, null addresses as empty. A payload that a third of
-    the pages share is no burden: the smallest key comes from a combining aggregate, and the join that
-    hands it out can be split.
+    the others refer to it. Null payloads count as empty, null addresses as empty; a page without a key is
+    read back without one and never referred to. Only payloads that occur more than once are looked up, in a
+    table of their own, so while that is small no page has to be moved.
     """
     named = pages.select(F.col(key).alias("_key"), F.coalesce(F.col(url), F.lit("")).alias("_url"), bytes_of(F.col(html)).alias("_payload"))
     named = named.withColumn("_sha1", F.sha1("_payload"))
     first = (
         named.where(F.octet_length("_payload") >= least_bytes)
         .groupBy(F.col("_sha1").alias("_same"))
-        .agg(F.min("_key").alias("_first"))
+        .agg(F.min("_key").alias("_first"), F.count("*").alias("_copies"))
+        .where("_copies > 1")
     )
+    first = stored(first.drop("_copies"), "repeated-payloads")
     linked = named.join(first, F.col("_sha1") == F.col("_same"), "left").select(
         F.col("_key").cast("string"), "_url", "_payload",
         F.when(~F.col("_first").eqNullSafe(F.col("_key")), F.col("_first")).cast("string").alias("_original"),
@@ -127,13 +131,16 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | str:
 
 
 def _inflate(data: bytes, at: int) -> tuple[bytes, int] | str:
-    """The gzip member at `at`, unpacked, and where it ends."""
-    member = zlib.decompressobj(31)
+    """The gzip member at `at`, unpacked, and where it ends. Only the member is read, not the rest of the file."""
+    member, out = zlib.decompressobj(31), []
     try:
-        out = member.decompress(memoryview(data)[at:])
+        while at < len(data) and not member.eof:
+            block = data[at : at + GZIP_BLOCK]
+            out.append(member.decompress(block))
+            at += len(block)
     except zlib.error as error:
         return f"gzip: {error}"
-    return (out, len(data) - len(member.unused_data)) if member.eof else "gzip: cut off"
+    return (b"".join(out), at - len(member.unused_data)) if member.eof else "gzip: cut off"
 
 
 def salvage(data: bytes) -> Iterator[tuple[dict | None, int, int, str]]:
@@ -166,7 +173,7 @@ def salvage(data: bytes) -> Iterator[tuple[dict | None, int, int, str]]:
 
 
 def _page(name: str | None) -> str | None:
-    return re.sub(r"^<urn:page:(.*)>$", r"\1", name) if name else None
+    return re.sub(r"^<urn:page:(.*)>$", r"\1", name) or None if name else None
 
 
 def _row(fields: dict) -> dict:
