@@ -39,10 +39,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that their sources meet the target weights.
 
-    The mix takes whole runs of documents; one that it takes in part is kept if that is half or more.
+    The mix takes whole runs of documents; one that it takes in part is kept if that is half or more. A
+    document without words adds nothing to any source and is left out.
     """
     copies = unused_name(docs)
-    taken = mix_sources(docs).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias(copies))
+    taken = mix_sources(docs).select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias(copies))
     repeated = docs.join(taken.where(F.col(copies) > 0), "doc_id")
     return repeated.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
