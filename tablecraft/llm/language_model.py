@@ -5,7 +5,8 @@ entered q times, as (n-gram, 1) to (n-gram, q), and its count is read back by pr
 the other until a probe fails. Counts cover the whole training text. They are gathered in parts by
 hash, and each part sets the bits of its own segment in a shared table. The filter has room for every
 n-gram, so it grows with the training text and no task holds more of it than a segment: texts are
-scored in runs, each run sends its distinct n-grams to their segments, and their steps come back.
+scored in runs, each run sends its distinct n-grams to their segments, and their steps come back. The exact
+counts of single tokens lie beside the segments and come back the same way.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ BITS_PER_ENTRY, PROBES = 12, 8
 BASE, MOST_STEPS = 1.5, 100
 #: Weight of the single-word probabilities, in tokens, against what followed a word in training.
 PRIOR = 300.0
-COMMON_WORDS = 1 << 20
 PART_TOKENS = 2_000_000
 #: Text scored at once, and the bytes of it that are taken for a token when parts are planned.
 SCORED_BYTES, TOKEN_BYTES = 8 << 20, 6
@@ -173,40 +173,77 @@ def _tokens_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([token for token, _ in found]), np.concatenate([f + b for (_, f), b in zip(found, begins)])
 
 
+def word_counts(texts: DataFrame) -> DataFrame:
+    """Exact count (`_count`) of every distinct token in the column `_text`, by its whole key as an n-gram (`_gram`)."""
+
+    def count(words: Words, _) -> dict:
+        token, first = tokens(words)
+        found, times = np.unique(_grams(token, first)[0], return_counts=True)
+        return {"_gram": found.view(np.int64), "_count": times}
+
+    some = map_texts(texts, "_text", [], "_gram long, _count long", count, lower=True)
+    return some.groupBy("_gram").agg(F.sum("_count").alias("_count"))
+
+
+def counts_by_part(vocabulary: DataFrame, parts: int) -> DataFrame:
+    """The counts of `word_counts` as one row for each part: keys in ascending order (`words`) and their `times`."""
+
+    def pack(group: pa.Table) -> pa.Table:
+        grams, counts = group["_gram"].to_numpy().view(np.uint64), group["_count"].to_numpy()
+        order = np.argsort(grams)
+        return pa.table({
+            "part": group["part"][:1],
+            "words": pa.array([grams[order].tobytes()], pa.binary()), "times": pa.array([counts[order].tobytes()], pa.binary()),
+        })
+
+    part = F.shiftright(F.shiftrightunsigned("_gram", 32) * F.lit(parts), 32).alias("part")
+    return vocabulary.select(part, "_gram", "_count").groupBy("part").applyInArrow(pack, "part long, words binary, times binary")
+
+
+def _joined(column: pa.ChunkedArray) -> bytes:
+    return b"".join(column.drop_null().to_pylist())
+
+
 def gram_levels(runs: DataFrame, segments: DataFrame, parts: int) -> DataFrame:
-    """The steps of every run's distinct n-grams in the order of their hashes, as one row for each part.
+    """What training knows of every run's distinct n-grams, in the order of their keys, as one row for each part.
 
-    `runs` has texts as bytes (`_bytes`) and the run each belongs to (`_run`).
+    `runs` has texts as bytes (`_bytes`) and the run each belongs to (`_run`); `segments` has the rows of
+    `build_filter` and `counts_by_part`. Returns the steps of single tokens (`alone`) and of pairs
+    (`together`), and the tokens' exact counts (`times`).
     """
 
     def ask(group: pa.Table) -> pa.Table:
-        grams = np.unique(np.concatenate(_grams(*_tokens_of(group["_bytes"]))))
-        part, spans = _cut(grams, parts)
-        run = pa.array(np.full(len(part), group["_run"][0].as_py()))
-        return pa.table({"run": run, "part": part, "grams": pa.array([_to_keys(grams[a:b]) for a, b in spans], pa.binary())})
+        words, pairs = (np.unique(g) for g in _grams(*_tokens_of(group["_bytes"])))
+        places = part_of(words, parts), part_of(pairs, parts)
+        part = np.unique(np.concatenate(places))
+        spans = [list(zip(np.searchsorted(p, part), np.searchsorted(p, part, "right"), strict=True)) for p in places]
+        return pa.table({
+            "run": pa.array(np.full(len(part), group["_run"][0].as_py())), "part": part,
+            "words": pa.array([words[a:b].tobytes() for a, b in spans[0]], pa.binary()),
+            "pairs": pa.array([_to_keys(pairs[a:b]) for a, b in spans[1]], pa.binary()),
+        })
 
     def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
-        keys = asked["grams"].to_pylist()
-        bits = np.frombuffer(b"".join(segment["bits"].to_pylist()), dtype=np.uint8)
-        levels = read_levels(bits, _from_keys(keys)).tobytes()
-        ends = np.cumsum([0] + [len(k) // KEY_BYTES for k in keys])
-        steps = pa.array([levels[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
-        return pa.table({"run": asked["run"], "part": asked["part"], "levels": steps})
-
-    asked = runs.groupBy("_run").applyInArrow(ask, "run long, part long, grams binary")
+        bits = np.frombuffer(_joined(segment["bits"]), dtype=np.uint8)
+        known, times = np.frombuffer(_joined(segment["words"]), np.uint64), np.frombuffer(_joined(segment["times"]), np.int64)
+        words = np.frombuffer(_joined(asked["words"]), np.uint64)
+        exact = np.zeros(len(words), dtype=np.int64)
+        if len(known):
+            at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+            exact = np.where(known[at] == words, times[at], 0)
+        out = {"run": asked["run"], "part": asked["part"]}
+        for name, keys, size, found in (
+            ("alone", "words", 8, read_levels(bits, _from_keys([_to_keys(words)]))),
+            ("together", "pairs", KEY_BYTES, read_levels(bits, _from_keys(asked["pairs"].to_pylist()))),
+            ("times", "words", 8, exact),
+        ):
+            ends = np.cumsum([0] + [len(k) // size for k in asked[keys].to_pylist()])
+            out[name] = pa.array([found[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+        return pa.table(out)
+
+    asked = runs.groupBy("_run").applyInArrow(ask, "run long, part long, words binary, pairs binary")
     both = asked.groupBy("part").cogroup(segments.groupBy("part"))
-    return both.applyInArrow(answer, "run long, part long, levels binary")
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """Exact count of every distinct token (`_token`, a hash; `_count`) in the column `_text`."""
-
-    def count(words: Words, _) -> dict:
-        found, times = np.unique(tokens(words)[0], return_counts=True)
-        return {"_token": found.view(np.int64), "_count": times}
-
-    some = map_texts(texts, "_text", [], "_token long, _count long", count, lower=True)
-    return some.groupBy("_token").agg(F.sum("_count").alias("_count"))
+    return both.applyInArrow(answer, "run long, part long, alone binary, together binary, times binary")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,62 +252,44 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     Words are lower-cased in A-Z; each text ends with an end token. Returns `key`, `n_tokens`, `n_known`
     (tokens that training has), `train_tokens`, `base_score` (single tokens with exact counts, one added
     to each) and `score` (the filter's bigram model). Null texts count as empty and consist of their end.
-    Exact counts of the COMMON_WORDS most frequent tokens travel with the tasks; those of the others
-    come by a join.
     """
     spark = docs.sparkSession
     texts = training.select(F.col(text).alias("_text"))
     vocabulary = stored(word_counts(texts), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("_count"), F.lit(0)), F.count("*")).first()
-    frequent = vocabulary.orderBy(F.desc("_count"), "_token").limit(COMMON_WORDS).toArrow().sort_by("_token")
     size = total + distinct + 1
-    exact_counts = spark.sparkContext.broadcast((frequent["_token"].to_numpy(), frequent["_count"].to_numpy()))
     n_bytes = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     parts = max(1, math.ceil(max(total, n_bytes / TOKEN_BYTES) / PART_TOKENS))
-    segments = stored(build_filter(texts, parts), "segments")
+    segments = stored(build_filter(texts, parts).unionByName(counts_by_part(vocabulary, parts), allowMissingColumns=True), "segments")
 
     def score(rows: pa.Table, steps: pa.Table) -> pa.Table:
-        common, common_counts = exact_counts.value
         token, first = _tokens_of(rows["_bytes"])
-        single, pair = _grams(token, first)
-        _, at = np.unique(np.concatenate([single, pair]), return_inverse=True)
-        levels = np.frombuffer(b"".join(steps.sort_by("part")["levels"].to_pylist()), dtype=np.uint8)
-        alone, together = np.split(level_counts()[levels][at], 2)
+        single, pair = (np.unique(g, return_inverse=True)[1] for g in _grams(token, first))
+        steps = steps.sort_by("part")
+        alone, together = (level_counts()[np.frombuffer(_joined(steps[c]), np.uint8)] for c in ("alone", "together"))
+        alone, together, exact = alone[single], together[pair], np.frombuffer(_joined(steps["times"]), np.int64)[single]
         history = np.roll(alone, 1)  # before a text's first token stands the end of another
         chance = (np.minimum(together, history) + PRIOR * (alone + 1) / size) / (history + PRIOR)
-        exact = np.zeros(len(token), dtype=np.int64)
-        if len(common):
-            at = np.minimum(np.searchsorted(common, token.view(np.int64)), len(common) - 1)
-            exact = np.where(common[at] == token.view(np.int64), common_counts[at], 0)
-        rare = exact == 0
-        ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, first, dtype=np.int64))])
         return pa.table({
             "_key": rows["_key"],
             "_tokens": np.diff(first, append=len(token)),
-            "_known": np.add.reduceat(~rare, first, dtype=np.int64),
+            "_known": np.add.reduceat(exact > 0, first, dtype=np.int64),
             "_base": np.add.reduceat(np.log10(exact + 1.0), first),
             "_score": np.add.reduceat(np.log10(chance), first),
-            "_rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token[rare].view(np.int64))),
         })
 
     kind = docs.schema[key].dataType.simpleString()
     n_runs = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_bytes / SCORED_BYTES))
     run = F.pmod(F.xxhash64(key, text), F.lit(n_runs)).cast("long")
     runs = docs.select(run.alias("_run"), F.col(key).alias("_key"), bytes_of(F.col(text)).alias("_bytes"))
-    schema = f"_key {kind}, _tokens long, _known long, _base double, _score double, _rare array<long>"
+    schema = f"_key {kind}, _tokens long, _known long, _base double, _score double"
     levels = gram_levels(runs, segments, parts)
-    scored = stored(runs.groupBy("_run").cogroup(levels.groupBy("run")).applyInArrow(score, schema), "scores")
-    rest = (
-        scored.select(F.col("_key").alias("_k"), F.explode("_rare").alias("_token"))
-        .join(vocabulary, "_token")
-        .groupBy("_k")
-        .agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("_count") + 1)).alias("_part"))
-    )
-    return scored.join(rest, F.col("_key") == F.col("_k"), "left").select(
+    scored = runs.groupBy("_run").cogroup(levels.groupBy("run")).applyInArrow(score, schema)
+    return scored.select(
         F.col("_key").alias(key),
         F.col("_tokens").alias("n_tokens"),
-        (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
+        F.col("_known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("_base") + F.coalesce("_part", F.lit(0.0)) - F.col("_tokens") * math.log10(size)).alias("base_score"),
+        (F.col("_base") - F.col("_tokens") * math.log10(size)).alias("base_score"),
         F.col("_score").alias("score"),
     )
