@@ -1,6 +1,6 @@
 """Abandoned carts from the clickstream as it arrives, for reminders.
 
-Cart and purchase events are kept in a plain Parquet table by day. Within a day only a user's last purchase
+Cart and purchase events are kept in a plain Parquet table by month. Within a day only a user's last purchase
 decides whether one followed, and across midnight only the first of the next day, so a cart is judged from
 two rows however much the user buys. Every micro-batch judges its own carts again and those that its
 purchases may settle, and appends the verdicts; the latest verdict on a cart counts. A micro-batch that runs
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tablecraft.functions.columns import norm_text
 from tablecraft.operators.dedup import dedup_keep_latest
 
-EVENTS = "event_id long, user_id long, event_ts timestamp_ntz, page string, kind string, day date"
+EVENTS = "event_id long, user_id long, event_ts timestamp_ntz, page string, kind string, day date, month date"
 VERDICTS = "event_id long, user_id long, cart_ts timestamp_ntz, page string, abandoned boolean, batch_id long"
 #: The day of events without a time.
 NO_DAY = dt.date(1970, 1, 1)
@@ -48,16 +48,16 @@ def stream_abandoned_carts(spark: SparkSession, source: str, schema: T.StructTyp
 
     def add(batch: DataFrame, batch_id: int) -> None:
         kind, day = norm_text("event_type"), F.coalesce(F.to_date("event_ts"), F.lit(NO_DAY))
-        new = batch.select("event_id", "user_id", "event_ts", "page", kind.alias("kind"), day.alias("day"))
+        new = batch.select("event_id", "user_id", "event_ts", "page", kind.alias("kind"), day.alias("day"), F.trunc(day, "month").alias("month"))
         new = new.where(F.col("kind").isin("add_to_cart", "purchase")).persist()
-        new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(stored)
+        new.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(stored)
         # a purchase may settle carts of its own day and of the day before; a NULL user is a user like any other here
         reached = F.when(F.col("kind") == "purchase", F.array("day", F.date_sub("day", 1))).otherwise(F.array("day"))
         touched = new.select("user_id", F.explode(reached).alias("day")).distinct().select(F.struct("user_id", "day").alias("_at"))
         days = {r.day for r in touched.select("_at.day").distinct().collect()}
         near = days | {d + dt.timedelta(days=1) for d in days}
         if days:
-            events = spark.read.schema(EVENTS).parquet(stored).where(F.col("day").isin(*near))
+            events = spark.read.schema(EVENTS).parquet(stored).where(F.col("month").isin(*{d.replace(day=1) for d in near}) & F.col("day").isin(*near))
             carts = events.where("kind = 'add_to_cart'").dropDuplicates(["event_id"]).withColumn("_at", F.struct("user_id", "day"))
             judged = judge_carts(events, carts.join(touched, "_at", "left_semi").drop("_at"))
             judged.select("event_id", "user_id", F.col("event_ts").alias("cart_ts"), "page", "abandoned", F.lit(batch_id).cast("long").alias("batch_id")) \
