@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablecraft.sources.workspace import shared_checkpoint_dir
 
 
-def chain_top(nodes: DataFrame, node: str, parent: str, out=("top_id", "depth"), max_rounds: int | None = None) -> DataFrame:
+def chain_top(nodes: DataFrame, node: str, parent: str, out=("top_id", "depth")) -> DataFrame:
     """For each node, the end of its parent chain and the number of hops to it.
 
     A chain ends at a node whose parent is NULL (the node itself, 0 hops) or at a parent id that
@@ -38,7 +38,7 @@ def chain_top(nodes: DataFrame, node: str, parent: str, out=("top_id", "depth"),
         .checkpoint(eager=True)
     )
     total = state.count()
-    rounds = max_rounds or (int(math.ceil(math.log2(max(total, 2)))) + 2)
+    rounds = int(math.ceil(math.log2(max(total, 2)))) + 2
     for _ in range(rounds):
         pending = state.where(~F.col("_done")).count()
         if pending == 0:

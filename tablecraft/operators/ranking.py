@@ -97,7 +97,7 @@ def seasonal_leaders(sales: DataFrame, dim: DataFrame, item: str, category: str,
                      out=("season", "category", "total_quantity", "total_revenue")) -> DataFrame:
     """Top category per season by quantity, then revenue; full ties kept; years pooled.
 
-    Sales are joined to their category and summed per (season, category) first; the ranking then
+    Revenue is summed as decimals, so that equal sums tie in whatever order their rows arrive. Sales are joined to their category and summed per (season, category) first; the ranking then
     runs over at most four seasons times the number of categories.
     """
     s_out, c_out, q_out, r_out = out
@@ -106,10 +106,10 @@ def seasonal_leaders(sales: DataFrame, dim: DataFrame, item: str, category: str,
     )
     totals = joined.groupBy(season(F.month(date)).alias(s_out), c_out).agg(
         F.sum(qty).cast("bigint").alias(q_out),
-        F.coalesce(F.sum(F.col(qty) * F.col(price)), F.lit(0.0)).alias(r_out),
+        F.coalesce(F.sum((F.col(qty) * F.col(price)).cast("decimal(28,8)")), F.lit(0)).alias(r_out),
     )
     w = Window.partitionBy(s_out).orderBy(F.col(q_out).desc(), F.col(r_out).desc())
-    return totals.withColumn("_r", F.rank().over(w)).where("_r = 1").drop("_r")
+    return totals.withColumn("_r", F.rank().over(w)).where("_r = 1").drop("_r").withColumn(r_out, F.col(r_out).cast("double"))
 
 
 def most_occurrences(df: DataFrame, key: str, array: str, target=1, out: str = "occurrences") -> DataFrame:

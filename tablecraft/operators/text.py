@@ -75,8 +75,11 @@ def parse_log_fields(df: DataFrame, text: str, labels=LOG_LABELS, message: str =
     return df.withColumns(cols).drop("_pieces", "_rest")
 
 
-def split_records(df: DataFrame, text: str, fields: list[str], sep: str = "|", index_col: str = "seq") -> DataFrame:
-    """Cuts a delimited string into rows of len(fields) values each, numbered from 0; a short tail pads with NULL."""
+def split_records(df: DataFrame, text: str, fields: list[str], sep: str = "|", index_col: str = "seq", first: str | None = None) -> DataFrame:
+    """Cuts a delimited string into rows of len(fields) values each, numbered from 0; a short tail pads with NULL.
+
+    Where one long list is packed into several strings, the column `first` has the number of each string's first record.
+    """
     k = len(fields)
     parts = F.split(F.col(text), re.escape(sep), -1)
     n_records = F.ceil(F.size(parts) / F.lit(k)).cast("int")
@@ -84,7 +87,7 @@ def split_records(df: DataFrame, text: str, fields: list[str], sep: str = "|", i
     exploded = df.withColumn("_parts", parts).select("*", F.posexplode(starts).alias(index_col, "_start"))
     return exploded.withColumns(
         {f: F.get(F.col("_parts"), F.col("_start") * k + i) for i, f in enumerate(fields)}
-    ).withColumn(index_col, F.col(index_col).cast("bigint")).drop("_parts", "_start", text)
+    ).withColumn(index_col, F.col(index_col).cast("bigint") + (F.col(first) if first else 0)).drop("_parts", "_start", text)
 
 
 def char_frequency(df: DataFrame, text: str, out: str = "char_counts") -> DataFrame:
