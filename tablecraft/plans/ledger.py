@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablecraft.functions.columns import norm_text
 from tablecraft.operators.aggregates import monthly_summary, signed_balance
+from tablecraft.sources.loads import merge_load
 from tablecraft.sources.tables import inline_table, read_table
-from tablecraft.sources.tables_keyed import IncrementalSummary
 
 MONEY = "decimal(28,2)"
 
@@ -83,31 +82,21 @@ FROM ledger JOIN lk ON lower(trim(ledger.status)) = lk.status GROUP BY 1, 2
 """
 
 
-def ledger_summary_table(spark: SparkSession, root: str) -> IncrementalSummary:
-    """The monthly per-country summary kept at `root`, merged batch by batch, each txn_id applied once."""
-    return IncrementalSummary(
-        spark,
-        root,
-        id_col="txn_id",
-        id_type=T.LongType(),
-        keys=["month", "country"],
-        summarize=ledger_month_country_summary,
-        measures={
-            "trans_count": "bigint",
-            "approved_count": "bigint",
-            "trans_total": MONEY,
-            "approved_total": MONEY,
-        },
-        id_partition=lambda df: F.date_format(df["txn_ts"], "yyyy-MM"),
-    )
+def merge_ledger_batches(spark: SparkSession, batches: list[DataFrame], root: str) -> DataFrame:
+    """Merges each batch of ledger rows into the monthly per-country summary at `root` and returns it.
 
+    Merged transactions are recorded by month. A batch replaces the summary of its own months only, in which each
+    txn_id counts once however often it was merged.
+    """
 
-def merge_ledger_batches(spark: SparkSession, batches: list[DataFrame], root: str) -> DataFrame:
-    """Merges each batch of ledger rows into the summary table at `root` and returns the table."""
-    table = ledger_summary_table(spark, root)
-    for b in batches:
-        table.merge(b)
-    return table.read().select("month", "country", "trans_count", "approved_count", "trans_total", "approved_total")
+    def summary(merged: DataFrame) -> DataFrame:
+        return ledger_month_country_summary(merged.dropDuplicates(["txn_id"])).withColumn("part", F.coalesce("month", F.lit("none")))
+
+    table = None
+    for batch in batches:
+        needed = batch.select("txn_id", "txn_ts", "country", "amount", "status")
+        table = merge_load(needed, root, F.date_format("txn_ts", "yyyy-MM"), summary)
+    return table
 
 
 def account_monthly_statements(spark: SparkSession, folder: str) -> DataFrame:

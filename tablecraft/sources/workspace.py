@@ -34,21 +34,3 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of the job `name` (not created until written)."""
     return f"{shared_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether `path` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of `path` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())

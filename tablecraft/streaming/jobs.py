@@ -1,10 +1,10 @@
 """Continuous versions of the clickstream, sales, sensor and ledger jobs.
 
 Every job runs with `trigger(availableNow=True)`: it processes whatever input has arrived and
-stops, and a later run resumes from the checkpoint. Every micro-batch goes through `foreachBatch`
-into tables whose batch folders are named by the micro-batch id, so a re-run micro-batch replaces
-its own output. What the jobs know of earlier batches lies in these tables, not in watermarked state:
-no row is ever too late, and the tables can be read at any time.
+stops, and a later run resumes from the checkpoint. Counts and sums are state of the query, kept by
+RocksDB on disk and saved with the checkpoint. Each micro-batch appends the groups it changed to a
+Parquet table, with its number; the latest row of a group is its present state, so a micro-batch
+that runs twice changes nothing.
 """
 
 from __future__ import annotations
@@ -12,12 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from tablecraft.functions.columns import minutes_between, norm_text
-from tablecraft.sources.tables_keyed import DistinctRows, TotalsTable, UpsertTable
+from tablecraft.operators.dedup import dedup_keep_latest
+from tablecraft.sources.loads import PART, merge_load
 
-#: A run that leaves more uncompacted batches than this compacts its table.
-COMPACT_AFTER = 50
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: How long an event is remembered to tell its repeats, and how late an event may come.
+REMEMBERED = "365 days"
+#: Sales in one partition of the sales table, by number.
+SALES_PER_PART = 10_000_000
 
 
 def _epoch_ntz() -> F.Column:
@@ -40,80 +46,98 @@ def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_batc
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _run(batches: DataFrame, add, checkpoint: str, *tables) -> None:
-    """Hands every new micro-batch and its id to `add`, then compacts those `tables` that need it."""
-    q = batches.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    for table in tables:
-        table.compact(COMPACT_AFTER)
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Processes what has arrived, with the query's state in RocksDB."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    query.awaitTermination()
 
 
-def _picked(schema: T.StructType, *names: str) -> T.StructType:
-    return T.StructType([schema[n] for n in names])
+def _once(events: DataFrame, time: str) -> DataFrame:
+    """Events without repeats of an `event_id`. `time` is the same for all repeats; `_at` holds it as a TIMESTAMP.
+
+    Ids are forgotten, and events refused, once they are older than the newest by REMEMBERED.
+    """
+    return events.withColumn("_at", event_time(time)).withWatermark("_at", REMEMBERED).dropDuplicatesWithinWatermark(["event_id"])
+
+
+def _kept_current(groups: DataFrame, keys: list[str], table: str, checkpoint: str) -> DataFrame:
+    """Appends every change of the streamed `groups` to `table` and returns the latest row of each."""
+    spark = groups.sparkSession
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in groups.schema] + [T.StructField("batch_id", T.LongType())])
+
+    def add(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+
+    spark.createDataFrame([], schema).write.mode("append").parquet(table)  # so that a stream without rows has a table too
+    _run(spark, groups.writeStream.outputMode("update").foreachBatch(add), checkpoint)
+    return dedup_keep_latest(spark.read.schema(schema).parquet(table), keys, ["batch_id"]).drop("batch_id")
 
 
 def stream_event_dedup(spark: SparkSession, source: str, schema: T.StructType, sink: str, checkpoint: str,
                        files_per_batch: int = 2) -> DataFrame:
     """Appends each clickstream event once to a Parquet table, dropping at-least-once repeats.
 
-    Repeats are identical rows, arrival time included, so a batch is compared with the stored events
-    of the months in which its own events arrived.
+    Repeats are identical rows, arrival time included. Spark's file sink records which files each
+    micro-batch finished, so a restart neither loses nor repeats an event.
+    """
+    events = _once(_source(spark, source, schema, files_per_batch), "received_at").drop("_at")
+    _run(spark, events.writeStream.format("parquet").option("path", sink), checkpoint)
+    return spark.read.schema(schema).parquet(sink)
+
+
+def newest_sales(sales: DataFrame) -> DataFrame:
+    """The row with the latest `ingested_at` of each sale."""
+    return dedup_keep_latest(sales, [PART, "sale_id"], ["ingested_at"])
+
+
+def merge_sales(load: DataFrame, root: str) -> DataFrame:
+    """Merges a load of the sales feed into the sales table at `root`, keyed by sale_id, and returns the table.
+
+    An older version never replaces a newer one, in whatever order loads come and however often.
     """
-    events = DistinctRows(spark, sink, schema, "event_id", "received_at")
-    _run(_source(spark, source, schema, files_per_batch), events.write_batch, checkpoint)
-    return events.read()
+    return merge_load(load, root, F.floor(F.col("sale_id") / SALES_PER_PART), newest_sales)
 
 
 def stream_purchase_upsert(spark: SparkSession, source: str, schema: T.StructType, table_root: str, checkpoint: str,
                            files_per_batch: int = 2) -> DataFrame:
     """Merges every micro-batch of the sales feed into a table keyed by sale_id; the newest ingested_at wins."""
-    table = UpsertTable(spark, table_root, ["sale_id"], ["ingested_at"])
-    _run(_source(spark, source, schema, files_per_batch), table.write_batch, checkpoint, table)
-    return table.read()
+
+    def add(load: DataFrame, _: int) -> None:
+        merge_sales(load, table_root)
+
+    _run(spark, _source(spark, source, schema, files_per_batch).writeStream.foreachBatch(add), checkpoint)
+    return merge_sales(spark.createDataFrame([], schema), table_root)
 
 
 def stream_sensor_window_stats(spark: SparkSession, source: str, schema: T.StructType, table_root: str,
                                checkpoint: str, files_per_batch: int = 2) -> DataFrame:
     """Ten-minute tumbling windows of reading_ts per sensor and metric: rows, readings, mean, min and max.
 
-    Each micro-batch adds its own counts, sums and extremes, so a row counts however late it arrives.
+    There is no watermark: a row counts however late it arrives.
     """
-    table = TotalsTable(spark, table_root, ["sensor_id", "metric", "window_start"], {
-        "n_rows": F.sum, "n_readings": F.sum, "total": F.sum, "min_reading": F.min, "max_reading": F.max,
-    })
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        windows = batch.groupBy("sensor_id", "metric", F.window(event_time("reading_ts"), "10 minutes").alias("w")).agg(
-            F.count(F.lit(1)).alias("n_rows"), F.count("reading").alias("n_readings"), F.sum("reading").alias("total"),
-            F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading"),
-        )
-        table.write_batch(windows.withColumn("window_start", wall_clock("w.start")).drop("w"), batch_id)
-
-    _run(_source(spark, source, schema, files_per_batch), add, checkpoint, table)
-    return table.read().select(
-        "sensor_id", "metric", "window_start", (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_end"),
-        "n_rows", "n_readings", F.try_divide("total", "n_readings").alias("avg_reading"), "min_reading", "max_reading",
+    window = F.window(event_time("reading_ts"), "10 minutes").alias("w")
+    stats = _source(spark, source, schema, files_per_batch).groupBy("sensor_id", "metric", window).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("reading").alias("n_readings"), F.avg("reading").alias("avg_reading"),
+        F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading"),
     )
+    stats = stats.select("sensor_id", "metric", wall_clock("w.start").alias("window_start"), wall_clock("w.end").alias("window_end"), *stats.columns[3:])
+    return _kept_current(stats, ["sensor_id", "metric", "window_start"], table_root, checkpoint)
 
 
 def stream_account_balances(spark: SparkSession, source: str, schema: T.StructType, table_root: str,
                             checkpoint: str, files_per_batch: int = 2) -> DataFrame:
     """Each account's running balance (credits minus debits), transaction count and latest time, kept current."""
-    table = TotalsTable(spark, table_root, ["account_id"], {"balance": F.sum, "n_txns": F.sum, "last_txn_ts": F.max})
     kind = norm_text("txn_type")
     signed = F.when(kind == "credit", F.col("amount")).when(kind == "debit", -F.col("amount")).otherwise(F.lit(0))
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch.groupBy("account_id").agg(
-            F.sum(signed).cast("decimal(28,2)").alias("balance"),
-            F.count(F.lit(1)).alias("n_txns"),
-            F.max("txn_ts").alias("last_txn_ts"),
-        ), batch_id)
-
-    _run(_source(spark, source, schema, files_per_batch), add, checkpoint, table)
-    return table.read()
+    balances = _source(spark, source, schema, files_per_batch).groupBy("account_id").agg(
+        F.sum(signed).cast("decimal(28,2)").alias("balance"), F.count(F.lit(1)).alias("n_txns"), F.max("txn_ts").alias("last_txn_ts")
+    )
+    return _kept_current(balances, ["account_id"], table_root, checkpoint)
 
 
 def sessions_from_buckets(buckets: DataFrame, key: str, gap_us: int) -> DataFrame:
@@ -139,25 +163,18 @@ def stream_session_windows(spark: SparkSession, source: str, schema: T.StructTyp
                            checkpoint: str, gap_minutes: int = 30, files_per_batch: int = 2) -> DataFrame:
     """Per-user activity sessions split by more than `gap_minutes` of silence, from a late-arriving stream.
 
-    Every micro-batch adds, per user and `gap_minutes`-wide bucket of event time, the first and last
-    time and the number of its new events. Sessions are formed from the buckets when the table is
-    read, so a late event can still join or extend them. A gap of exactly `gap_minutes` continues a
-    session; session_end is the last event plus the gap.
+    The stream keeps, per user and `gap_minutes`-wide bucket of event time, the first and last time and
+    the number of events. Sessions are formed from the buckets when the table is read, so a late event
+    can still join or extend them. A gap of exactly `gap_minutes` continues a session; session_end is the
+    last event plus the gap.
     """
     gap_us = int(gap_minutes) * 60 * 1_000_000
-    events = DistinctRows(spark, f"{table_root}/events", _picked(schema, "event_id", "user_id", "event_ts"), "event_id", "event_ts")
-    buckets = TotalsTable(spark, f"{table_root}/buckets", ["user_id", "bucket"], {"first_ts": F.min, "last_ts": F.max, "n": F.sum})
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        events.write_batch(batch, batch_id)
-        width = F.window(event_time("event_ts"), f"{int(gap_minutes)} minutes")
-        new = events.read([batch_id]).groupBy("user_id", width.alias("w")).agg(
-            F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.count(F.lit(1)).alias("n")
-        )
-        buckets.write_batch(new.withColumn("bucket", F.col("w.start")).drop("w"), batch_id)
-
-    _run(_source(spark, source, schema, files_per_batch), add, checkpoint, buckets)
-    sessions = sessions_from_buckets(buckets.read(), "user_id", gap_us)
+    events = _once(_source(spark, source, schema, files_per_batch), "event_ts")
+    buckets = events.groupBy("user_id", F.window("_at", f"{int(gap_minutes)} minutes").alias("w")).agg(
+        F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.count(F.lit(1)).alias("n")
+    )
+    buckets = buckets.select("user_id", F.col("w.start").alias("bucket"), "first_ts", "last_ts", "n")
+    sessions = sessions_from_buckets(_kept_current(buckets, ["user_id", "bucket"], table_root, checkpoint), "user_id", gap_us)
     return sessions.select(
         "user_id", "session_start",
         F.timestamp_add("MICROSECOND", F.lit(gap_us), F.col("_last")).alias("session_end"), "n_events",
@@ -168,37 +185,20 @@ def stream_zombie_sessions(spark: SparkSession, source: str, schema: T.StructTyp
                            checkpoint: str, files_per_batch: int = 2) -> DataFrame:
     """Flags long, scroll-heavy sessions without purchases from the clickstream as it arrives.
 
-    Every micro-batch adds its new events to the counts of their sessions and judges those sessions
-    again. The verdicts go to a table keyed by session, which holds the current state after each
-    micro-batch: a late purchase takes a flag back.
+    Every micro-batch judges the sessions of its events again; a late purchase takes a flag back.
     """
-    needed = _picked(schema, "event_id", "session_id", "user_id", "event_ts", "event_type")
-    events = DistinctRows(spark, f"{table_root}/events", needed, "event_id", "event_ts")
-    totals = TotalsTable(spark, f"{table_root}/totals", ["session_id"], {
-        "first_ts": F.min, "last_ts": F.max, "user_id": F.min, "scrolls": F.sum, "clicks": F.sum, "purchases": F.sum,
-    })
-    verdicts = UpsertTable(spark, f"{table_root}/verdicts", ["session_id"], [])
     kind = norm_text("event_type")
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        events.write_batch(batch.where(F.col("session_id").isNotNull()), batch_id)
-        totals.write_batch(events.read([batch_id]).groupBy("session_id").agg(
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-            F.min("user_id").alias("user_id"),
-            F.count_if(kind == "scroll").alias("scrolls"),
-            F.count_if(kind == "click").alias("clicks"),
-            F.count_if(kind == "purchase").alias("purchases"),
-        ), batch_id)
-        current = totals.touched_by(batch_id).withColumn("duration_minutes", minutes_between("first_ts", "last_ts"))
-        flagged = (
-            (F.col("duration_minutes") > 30) & (F.col("scrolls") >= 5)
-            & (F.col("clicks") < F.lit(0.2) * F.col("scrolls")) & (F.col("purchases") == 0)
-        )
-        verdicts.write_batch(
-            current.select("session_id", "user_id", "duration_minutes", F.col("scrolls").alias("scroll_count"), flagged.alias("flagged")),
-            batch_id,
-        )
-
-    _run(_source(spark, source, schema, files_per_batch), add, checkpoint, totals, verdicts)
-    return verdicts.read().where("flagged").drop("flagged")
+    events = _once(_source(spark, source, schema, files_per_batch).where(F.col("session_id").isNotNull()), "event_ts")
+    sessions = events.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"), F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"),
+        F.count_if(kind == "scroll").alias("scroll_count"), F.count_if(kind == "click").alias("_clicks"),
+        F.count_if(kind == "purchase").alias("_purchases"),
+    )
+    flagged = (
+        (F.col("duration_minutes") > 30) & (F.col("scroll_count") >= 5)
+        & (F.col("_clicks") < F.lit(0.2) * F.col("scroll_count")) & (F.col("_purchases") == 0)
+    )
+    verdicts = sessions.withColumn("duration_minutes", minutes_between("_first", "_last")).select(
+        "session_id", "user_id", "duration_minutes", "scroll_count", flagged.alias("flagged")
+    )
+    return _kept_current(verdicts, ["session_id"], table_root, checkpoint).where("flagged").drop("flagged")

@@ -7,9 +7,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.plans import files, ledger
-from tablecraft.sources.tables_keyed import UpsertTable
+from tablecraft.sources.loads import merge_load
 from tablecraft.streaming import jobs
 
 
@@ -57,19 +58,34 @@ def test_json_array_chunks_round_trip(spark):
         assert isinstance(records, list) and len(records) in (1000, 500)
 
 
-def test_upsert_table_is_order_independent_and_idempotent(spark):
+def test_sales_merge_in_any_order_and_again(spark):
     t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
-    b1 = spark.createDataFrame([(1, 5, t1), (2, 1, t0)], "k int, v int, at timestamp_ntz")
-    b2 = spark.createDataFrame([(1, 3, t0), (2, 9, t1), (3, 7, t0)], "k int, v int, at timestamp_ntz")
-    root = tempfile.mkdtemp(prefix="upsert-")
-    table = UpsertTable(spark, root, ["k"], ["at"])
-    table.write_batch(b2, 0)
-    table.write_batch(b1, 1)
-    table.write_batch(b2, 0)
-    assert rows(table.read()) == [(1, 5, t1), (2, 9, t1), (3, 7, t0)]
-    table.compact()
-    table.write_batch(spark.createDataFrame([(3, 8, t1), (1, 0, t0)], b1.schema), 2)
-    assert rows(table.read()) == [(1, 5, t1), (2, 9, t1), (3, 8, t1)]
+    schema = "sale_id long, v int, ingested_at timestamp_ntz"
+    far = 3 * jobs.SALES_PER_PART
+    b1 = spark.createDataFrame([(1, 5, t1), (2, 1, t0), (None, 4, t0)], schema)
+    b2 = spark.createDataFrame([(1, 3, t0), (2, 9, t1), (far, 7, t0)], schema)
+    root = tempfile.mkdtemp(prefix="sales-")
+    for load in (b2, b1, b2, b1.limit(0)):
+        table = jobs.merge_sales(load, root)
+    assert rows(table) == sorted([(1, 5, t1), (2, 9, t1), (far, 7, t0), (None, 4, t0)], key=repr)
+    assert rows(jobs.merge_sales(spark.createDataFrame([(far, 8, t1)], schema), root), "v") == [(4,), (5,), (8,), (9,)]
+
+
+def test_a_load_that_was_cut_off_is_put_right_by_running_it_again(spark):
+    schema = "k int, v int"
+    load = spark.createDataFrame([(1, 2), (12, 3)], schema)
+    root = tempfile.mkdtemp(prefix="cut-")
+
+    def fail(rows):
+        raise RuntimeError("made up for the test")
+
+    def total(rows):
+        return rows.distinct().groupBy("part").agg(F.sum("v").alias("v"))
+
+    merge_load(spark.createDataFrame([(2, 5)], schema), root, F.col("k") % 10, total)
+    with pytest.raises(RuntimeError):
+        merge_load(load, root, F.col("k") % 10, fail)
+    assert rows(merge_load(load, root, F.col("k") % 10, total)) == [(2,), (8,)]
 
 
 def test_incremental_summary_applies_each_id_once(spark):
@@ -238,17 +254,3 @@ def test_streams_take_events_that_arrive_a_month_late(spark):
     assert sorted(r["event_id"] for r in out["dedup"].collect()) == [0, 1, 2, 3, 4, 5, 10, 11, 12, 13, 14, 15, 16, 90]
     assert rows(out["windows"], "session_start", "n_events") == [(t, 13), (t + dt.timedelta(days=40), 1)]
     assert rows(out["zombies"]) == [("s", 1, 50, 6)]
-
-
-def test_unfinished_batches_are_ignored_and_compacted_ones_are_final(spark):
-    table = UpsertTable(spark, tempfile.mkdtemp(prefix="upsert-"), ["k"], ["v"])
-    one, two = (spark.createDataFrame([(1, v)], "k int, v int") for v in (1, 2))
-    table.write_batch(one, 0)
-    table.write_batch(two, 1)
-    os.remove(os.path.join(table.root, "batch=000000000001", "_SUCCESS"))  # as after a write that was cut off
-    assert rows(table.read()) == [(1, 1)]
-    table.write_batch(two, 1)
-    table.compact()
-    with pytest.raises(ValueError):
-        table.write_batch(one, 1)
-    assert rows(table.read()) == [(1, 2)]
