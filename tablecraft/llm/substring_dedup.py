@@ -1,24 +1,30 @@
 """Removing passages that already occurred, by seed and extend.
 
-Runs of a few words, winnowed so that any repeated window holds one, are joined across all documents.
-From each run found twice the match is extended both ways to the windows around it; neighbouring
-windows that repeat make up the maximal repeat, and its words are removed.
+Seeds are anchors: runs of a few words, winnowed so that any repeated window holds one. Every place of an
+anchor is joined with the anchor's first place, and the match is extended both ways as far as the words
+agree. Where that leaves windows open, because a later place may share more with this one than the first
+does, the places are joined again on longer seeds, until nothing is open. Windows found this way that
+touch make up the maximal repeats, whose words are removed.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.llm.repeats import confirm_repeats, minimisers, runs
-from tablecraft.llm.words import Words, map_texts
+from tablecraft.llm.repeats import minimisers, runs
+from tablecraft.llm.tables import stored
+from tablecraft.llm.words import Words, bytes_of, map_texts, text_runs
 
 ANCHOR = 6
+#: Bytes that stand for a word when places are compared; 0 stands for none.
+CODE = 4
 
 
 def anchors(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
@@ -38,29 +44,112 @@ def anchors(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     return map_texts(docs, text, [key], f"_anchor long, _key {kind}, _at int", pick)
 
 
-def _cut(key: object, text: bytes, later: np.ndarray, _: np.ndarray, size: int) -> Iterator[tuple]:
-    words = text.split()
-    kept, done = [], 0
-    for low, high in runs(later, size):
-        kept += words[done:low]
-        done = high
-    kept += words[done:]
-    yield key, len(words) - len(kept), b" ".join(kept).decode()
+def surroundings(touched: DataFrame, size: int, first: bool) -> DataFrame:
+    """The first places of all anchors, or the others, each with the words that a window of `size` around it can reach.
+
+    A window that begins `o` words ahead of the place has offset o; `_open` holds the offsets that lie in the text.
+    """
+    reach = size - ANCHOR
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, offsets in text_runs(batch.column(1)):
+                words, lists = Words(data, offsets), batch.column(2).slice(low, high - low)
+                seeds = lists.flatten()
+                text = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+                chosen = np.flatnonzero(seeds.field("_leads").to_numpy(zero_copy_only=False) == first)
+                text, seeds = text[chosen], seeds.take(pa.array(chosen))
+                at, begin, end = seeds.field("_at").to_numpy(), words.first[text], words.first[text + 1]
+                near = (begin + at)[:, None] + np.arange(-reach, size)
+                inside = (near >= begin[:, None]) & (near < end[:, None])
+                codes = (words.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+                around = np.where(inside, codes.take(near, mode="clip"), np.uint32(0)) if len(near) else near
+                ends = pa.array(np.arange(len(at) + 1) * CODE * (reach + size), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        seeds.field("_seed"),
+                        batch.column(0).slice(low, high - low).take(pa.array(text)),
+                        seeds.field("_at"),
+                        pa.array(np.maximum(0, at + size - (end - begin)).astype(np.int32)),
+                        pa.array(np.minimum(reach, at).astype(np.int32)),
+                        pa.Array.from_buffers(pa.binary(), len(at), [None, ends.buffers()[1], pa.py_buffer(around.astype(np.uint32).tobytes())]),
+                    ],
+                    names=["_seed", "_key", "_at", "_least", "_most", "_around"],
+                )
+
+    kind = touched.schema["_key"].dataType.simpleString()
+    places = touched.mapInArrow(look, f"_seed long, _key {kind}, _at int, _least int, _most int, _around binary")
+    return places.select("_seed", "_key", "_at", "_around", F.sequence("_least", "_most").alias("_open"), F.lit(0).alias("_low"), F.lit(reach).alias("_high"))
+
+
+def _words(around: Column, size: int, low: Column, high: Column) -> Column:
+    """The words that all windows with offsets `low` to `high` have in common."""
+    return F.substring(around, (F.lit(size - ANCHOR) - low) * CODE + 1, (F.lit(size) - high + low) * CODE)
+
+
+def extend(places: DataFrame, first: DataFrame, size: int) -> DataFrame:
+    """Adds to `places` the offsets of windows that agree with the seed's first place (`_shared`) and leaves the others open."""
+    both = places.join(first.select("_seed", F.col("_around").alias("_other")), "_seed")
+    agree = F.filter("_open", lambda o: _words(F.col("_around"), size, o, o) == _words(F.col("_other"), size, o, o))
+    both = both.withColumn("_shared", F.when(F.col("_around") == F.col("_other"), F.col("_open")).otherwise(agree))
+    both = both.withColumn("_open", F.array_except("_open", "_shared")).drop("_seed", "_other")
+    return both.withColumn("_around", F.when(F.size("_open") > 0, F.col("_around")))
+
+
+def _longer_seeds(places: DataFrame, size: int) -> DataFrame:
+    """Halves the range of open offsets of each place, so that its windows have more words in common to join on."""
+    middle = F.floor((F.col("_low") + F.col("_high")) / 2).cast("int")
+    halves = F.array(F.struct(F.col("_low").alias("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("_high").alias("high")))
+    halved = places.select("_key", "_at", "_around", "_open", F.explode(halves).alias("_half")).select(
+        F.xxhash64(_words(F.col("_around"), size, F.col("_half.low"), F.col("_half.high")), "_half.low").alias("_seed"),
+        "_key", "_at", "_around", F.filter("_open", lambda o: o.between(F.col("_half.low"), F.col("_half.high"))).alias("_open"),
+        F.col("_half.low").alias("_low"), F.col("_half.high").alias("_high"),
+    )
+    return halved.where(F.size("_open") > 0)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], size: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        removed, left = [], []
+        for text, starts in zip(batch.column(1), batch.column(2)):
+            words, kept, done = text.as_py().split(), [], 0
+            for low, high in runs(np.unique(starts.values.to_numpy()), size):
+                kept += words[done:low]
+                done = high
+            kept += words[done:]
+            removed.append(len(words) - len(kept))
+            left.append(b" ".join(kept).decode())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.int64()), pa.array(left, pa.string())], names=names)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 20) -> DataFrame:
     """Documents with repeats, without every word in a window of `size` words that also starts earlier.
 
     Earlier means in a document with a smaller key, or further up in the same one. Returns `key`,
-    `n_removed` and `kept_text` (the words left, one space between them) for each document that shares
-    an anchor with another place; all others stay as they are. Null and short texts share none.
+    `n_removed` and `kept_text` (the words left, one space between them) for each document that loses
+    words; all others stay as they are. Null and short texts lose none. `key` must be unique and not null.
     """
-    repeated = anchors(docs, key, text, size).groupBy("_anchor").count().where("count > 1").select("_anchor")
-    seeds = anchors(docs, key, text, size).join(repeated, "_anchor", "left_semi").select("_key", "_at")
-    kind = docs.schema[key].dataType.simpleString()
-    return confirm_repeats(
-        docs, seeds, key, text, size, size - ANCHOR, f"`{key}` {kind}, n_removed long, kept_text string",
-        lambda *found: _cut(*found, size),
+    place = F.struct("_key", "_at")
+    repeated = anchors(docs, key, text, size).groupBy("_anchor").agg(F.count("*").alias("_times"), F.min(place).alias("_first"))
+    seeds = anchors(docs, key, text, size).join(repeated.where("_times > 1"), "_anchor")
+    seed = F.struct("_at", F.col("_anchor").alias("_seed"), (place == F.col("_first")).alias("_leads"))
+    spots = seeds.groupBy("_key").agg(F.collect_list(seed).alias("_seeds"))
+    texts = docs.select(F.col(key).alias("_key"), bytes_of(F.col(text)).alias("_text"))
+    touched = stored(texts.join(spots, "_key").select("_key", "_text", "_seeds"), "seeded-documents")
+
+    found = [stored(extend(surroundings(touched, size, False), surroundings(touched, size, True), size), "matches")]
+    while not (rest := found[-1].where(F.size("_open") > 0)).isEmpty():
+        places = _longer_seeds(rest, size)
+        first = places.groupBy("_seed").agg(F.count("*").alias("_times"), F.min(F.struct("_key", "_at", "_around")).alias("_first"))
+        first = first.where("_times > 1").select("_seed", "_first.*")
+        later = places.join(first.select("_seed", F.struct("_key", "_at").alias("_first")), "_seed").where(place != F.col("_first")).drop("_first")
+        found.append(stored(extend(later, first, size), "matches"))
+    starts = F.transform("_shared", lambda o: F.col("_at") - o)
+    shared = reduce(DataFrame.union, [f.where(F.size("_shared") > 0).select("_key", starts.alias("_starts")) for f in found])
+    cuts = shared.groupBy("_key").agg(F.flatten(F.collect_list("_starts")).alias("_starts"))
+    kind, names = docs.schema[key].dataType.simpleString(), [key, "n_removed", "kept_text"]
+    return touched.select("_key", "_text").join(cuts, "_key").mapInArrow(
+        lambda batches: _cut(batches, size, names), f"`{key}` {kind}, n_removed long, kept_text string"
     )
 
 
