@@ -1,8 +1,9 @@
 """Long repeated passages found from sparsely retained suffixes.
 
 Only suffixes that begin at minimisers are retained, positions that content picks alike wherever a
-passage stands. They are sorted by a hash of their first words, which puts equal beginnings next to
-each other, and the windows of words around those are then compared across the corpus.
+passage stands. They are sorted by their words, so each suffix stands next to the one it shares most
+words with. Where neighbours share enough words, the match is extended left and right over the windows
+of words around it.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ GRAM = 5
 
 
 def sparse_suffixes(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """Retained suffixes: `_key`, `_at` and the suffix's first `size` / 2 words as a number to sort by.
+    """Retained suffixes: `_key`, `_at` and `_suffix`, the first `size` / 2 words in two bytes each.
 
-    Suffixes sort by a hash of these words; any fixed order of the alphabet brings equal beginnings together.
+    The order of the alphabet is that of the words' codes. Two words may share a code, which only adds matches to look at.
     """
     head = size // 2
 
@@ -31,34 +32,39 @@ def sparse_suffixes(docs: DataFrame, key: str, text: str, size: int) -> DataFram
         chosen = start[minimisers(hashes, words.text[start], size - head + 1)]
         chosen = chosen[chosen + head <= words.first[words.text[chosen] + 1]]
         owner = words.text[chosen]
+        codes = (words.hashes >> np.uint64(48)).astype(np.uint16)[chosen[:, None] + np.arange(head)]
+        ends = pa.array(np.arange(len(chosen) + 1) * 2 * head, pa.int32())
         return {
-            "_suffix": words.hashes_of(chosen, head).view(np.int64),
+            "_suffix": pa.Array.from_buffers(pa.binary(), len(chosen), [None, ends.buffers()[1], pa.py_buffer(codes.tobytes())]),
             "_key": rows.column(0).take(pa.array(owner)),
             "_at": (chosen - words.first[owner]).astype(np.int32),
         }
 
     kind = docs.schema[key].dataType.simpleString()
-    return map_texts(docs, text, [key], f"_suffix long, _key {kind}, _at int", pick)
+    return map_texts(docs, text, [key], f"_suffix binary, _key {kind}, _at int", pick)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted suffixes, those that begin like the one before or after.
+def common_words(suffixes: pa.Array, head: int) -> np.ndarray:
+    """How many of their first `head` words each suffix and the next one begin with alike."""
+    codes = np.frombuffer(b"".join(suffixes.to_pylist()), np.uint16).reshape(-1, head)
+    return np.cumprod(codes[1:] == codes[:-1], axis=1).sum(axis=1)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], head: int) -> Iterator[pa.RecordBatch]:
+    """Of sorted suffixes, those that share `head` words with the one before or after.
 
     The first and last suffix of a sorted part are passed on too, as their other neighbour is elsewhere.
     """
-    held = None
-    before = None
+    held, before = None, True  # the suffix whose next neighbour is still to come, and whether it matched the one before
     for batch in batches:
         if held is not None:
             batch = pa.concat_batches([held, batch])
         if not len(batch):
             continue
-        suffix = batch.column(0).to_numpy()
-        same = suffix[1:] == suffix[:-1]
-        alike = np.append(before is None or suffix[0] == before, same) | np.append(same, False)
-        yield batch.slice(0, len(batch) - 1).filter(pa.array(alike[:-1])).select(["_key", "_at"])
-        held = batch.slice(len(batch) - 1)
-        before = suffix[-2] if len(suffix) > 1 else before
+        alike = common_words(batch.column(0), head) >= head
+        matched = np.append(before, alike)
+        yield batch.slice(0, len(batch) - 1).filter(pa.array(matched[:-1] | alike)).select(["_key", "_at"])
+        held, before = batch.slice(len(batch) - 1), matched[-1]
     if held is not None:
         yield held.select(["_key", "_at"])
 
@@ -80,7 +86,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     kind = docs.schema[key].dataType.simpleString()
     suffixes = sparse_suffixes(docs, key, text, size).repartitionByRange(*order).sortWithinPartitions(*order)
     return confirm_repeats(
-        docs, suffixes.mapInArrow(_neighbours, f"_key {kind}, _at int"), key, text, size, size - size // 2,
+        docs, suffixes.mapInArrow(lambda batches: _neighbours(batches, size // 2), f"_key {kind}, _at int"), key, text, size, size - size // 2,
         f"`{key}` {kind}, start_word int, n_words int, seen_earlier boolean, passage string",
         lambda *found: _spans(*found, size),
     )
