@@ -254,3 +254,15 @@ def test_streams_take_events_that_arrive_a_month_late(spark):
     assert sorted(r["event_id"] for r in out["dedup"].collect()) == [0, 1, 2, 3, 4, 5, 10, 11, 12, 13, 14, 15, 16, 90]
     assert rows(out["windows"], "session_start", "n_events") == [(t, 13), (t + dt.timedelta(days=40), 1)]
     assert rows(out["zombies"]) == [("s", 1, 50, 6)]
+
+
+def test_streams_take_many_small_files_at_once(spark):
+    """A micro-batch costs as much as opening and saving all state, so small files must share one."""
+    schema = "event_id long, user_id long, event_ts timestamp_ntz"
+    root = tempfile.mkdtemp(prefix="small-")
+    src, ckpt = os.path.join(root, "src"), os.path.join(root, "ckpt")
+    events = spark.range(12).selectExpr("id AS event_id", "1L AS user_id", "timestamp_ntz'2024-01-01 00:00:00' AS event_ts")
+    events.repartition(6, "event_id").write.option("maxRecordsPerFile", 1).parquet(src)
+    out = jobs.stream_session_windows(spark, src, spark.createDataFrame([], schema).schema, os.path.join(root, "out"), ckpt)
+    assert rows(out, "user_id", "n_events") == [(1, 12)]
+    assert [f for f in os.listdir(os.path.join(ckpt, "offsets")) if not f.startswith(".")] == ["0"]
