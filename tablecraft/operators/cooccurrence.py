@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_BLOCK_PAIRS = 4_000_000
+_BLOCK_PAIRS = 1_000_000
+#: Different pairs that a task holds before it hands their counts on, in blocks.
+_HELD_BLOCKS = 6
 _BLOCK_ROWS = 500_000
 
 
@@ -37,24 +39,35 @@ def _pairs_of_sorted(baskets: np.ndarray, items: np.ndarray, limit: int) -> Iter
         yield items[first], items[first + 1 + np.arange(len(first)) - np.repeat(before[low:high] - before[low], n)]
 
 
-_CODE_BITS = 31
+class _PairTotals:
+    """Counts of item pairs, added up in sorted arrays. Items are numbered in the order in which they turn up."""
 
+    def __init__(self):
+        self.numbers: dict = {}
+        self.clear()
 
-def _reduce(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Adds up the counts of equal (a, b) pairs.
+    def clear(self) -> None:
+        self.codes = self.n = np.zeros(0, dtype=np.int64)
 
-    Non-negative integer items below 2**31 are packed into one int64 code and reduced with a sort;
-    other item types go through a pandas group-by.
-    """
-    if len(a) == 0:
-        return a, b, n
-    if a.dtype.kind in "iu" and a.min() >= 0 and b.min() >= 0 and max(a.max(), b.max()) < (1 << _CODE_BITS):
-        codes = (a.astype("int64") << _CODE_BITS) | b.astype("int64")
-        uniq, inverse = np.unique(codes, return_inverse=True)
-        total = np.bincount(inverse, weights=n, minlength=len(uniq)).astype("int64")
-        return (uniq >> _CODE_BITS).astype(a.dtype), (uniq & ((1 << _CODE_BITS) - 1)).astype(b.dtype), total
-    g = pd.DataFrame({"_a": a, "_b": b, "_n": n}).groupby(["_a", "_b"], as_index=False, sort=False)["_n"].sum()
-    return g["_a"].to_numpy(), g["_b"].to_numpy(), g["_n"].to_numpy(dtype="int64")
+    def numbered(self, items: pd.Series) -> np.ndarray:
+        place, values = pd.factorize(items)
+        return np.array([self.numbers.setdefault(v, len(self.numbers)) for v in values], dtype=np.int64)[place]
+
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        codes, n = np.unique(a << 32 | b, return_counts=True)
+        at = np.searchsorted(self.codes, codes)
+        known = at < len(self.codes)
+        known[known] = self.codes[at[known]] == codes[known]
+        self.n[at[known]] += n[known]
+        if not known.all():
+            self.codes, self.n = (np.insert(old, at[~known], new[~known]) for old, new in ((self.codes, codes), (self.n, n)))
+
+    def frames(self, rows: int) -> Iterator[pd.DataFrame]:
+        items = pd.Series(list(self.numbers))
+        for low in range(0, len(self.codes), rows):
+            codes = self.codes[low : low + rows]
+            a, b = (items.take(side).to_numpy() for side in (codes >> 32, codes & 0xFFFFFFFF))
+            yield pd.DataFrame({"_a": a, "_b": b, "_n": self.n[low : low + rows]})
 
 
 def pair_counts(
@@ -69,8 +82,8 @@ def pair_counts(
     """One row per pair item_1 < item_2 with the number of distinct baskets holding both, kept from `min_count`.
 
     Each task reads its sorted slice in blocks of about `block_rows` rows; a basket cut by a
-    block border is carried into the next block. Memory holds about `block_pairs` pairs at a time,
-    however large the baskets are.
+    block border is carried into the next block. Memory holds about `block_pairs` pairs at a time and
+    the counts of a few times as many different ones, however large the baskets are.
     """
     item_type = df.schema[item].dataType
     distinct = df.select(basket, item).where(F.col(basket).isNotNull() & F.col(item).isNotNull()).distinct()
@@ -80,19 +93,19 @@ def pair_counts(
     )
 
     def count(batches):
-        held = []
-
-        def reduced():
-            return _reduce(*[np.concatenate(part) for part in zip(*held)])
+        totals = _PairTotals()
 
         def add(frame):
-            """Counts the pairs of whole baskets; hands counts on once many different pairs are held."""
-            for a, b in _pairs_of_sorted(frame[basket].to_numpy(), frame[item].to_numpy(), block_pairs):
-                held.append(_reduce(a, b, np.ones(len(a), dtype="int64")))
-                if sum(len(part[0]) for part in held) > block_pairs:
-                    held[:] = [reduced()]
-                    if len(held[0][0]) > block_pairs // 2:
-                        yield pd.DataFrame(dict(zip(("_a", "_b", "_n"), held.pop())))
+            """Counts the pairs of whole baskets; hands counts on once many different pairs or items are held."""
+            nonlocal totals
+            if len(totals.numbers) > block_rows:
+                yield from totals.frames(block_pairs)
+                totals = _PairTotals()
+            for a, b in _pairs_of_sorted(frame[basket].to_numpy(), totals.numbered(frame[item]), block_pairs):
+                totals.add(a, b)
+                if len(totals.codes) > _HELD_BLOCKS * block_pairs:
+                    yield from totals.frames(block_pairs)
+                    totals.clear()
 
         pending, pending_rows = [], 0
         for pdf in batches:
@@ -106,8 +119,7 @@ def pair_counts(
             yield from add(block[~tail])
         if pending:
             yield from add(pd.concat(pending, ignore_index=True))
-        if held:
-            yield pd.DataFrame(dict(zip(("_a", "_b", "_n"), reduced())))
+        yield from totals.frames(block_pairs)
 
     a, b, n = out
     return (

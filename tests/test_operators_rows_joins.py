@@ -2,12 +2,15 @@
 
 import itertools
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tablecraft.operators import joins as jn
 from tablecraft.operators import rows as rw
-from tablecraft.operators.cooccurrence import pair_counts
+from tablecraft.operators.cooccurrence import _PairTotals, pair_counts
 
 
 def rows(df, *cols):
@@ -197,3 +200,17 @@ def test_category_pairs_count_users_once(spark):
     facts = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 2), (2, 1), (3, 1), (3, 4), (None, 1), (None, 2)], "user int, item int")
     assert rows(jn.category_pairs(facts, dim, "user", "item", "cat", 2)) == [("a", "b", 2)]
     assert rows(jn.category_pairs(facts, dim, "user", "item", "cat", 3)) == []
+
+
+def test_pair_totals_hold_little_more_than_the_different_pairs():
+    """Made-up baskets that hold a million pairs at a time, of 2,000 items."""
+    totals, rng = _PairTotals(), np.random.default_rng(1)
+    items = totals.numbered(pd.Series(np.arange(2000)))
+    tracemalloc.start()
+    for _ in range(10):
+        a, b = rng.choice(items, (2, 1_000_000))
+        totals.add(a, b)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert totals.n.sum() == 10_000_000 and len(totals.codes) <= 4_000_000
+    assert peak < 250e6
