@@ -111,16 +111,20 @@ def account_monthly_statements(spark: SparkSession, folder: str) -> DataFrame:
 
     month = F.trunc(F.to_date("txn_ts"), "month")
     moved = ledger.groupBy("account_id", month.alias("m")).agg(total("credit").alias("credits"), total("debit").alias("debits"), F.count("*").alias("n_txns"))
-    span = F.sequence(F.min("m"), ledger.agg(F.max(month)).scalar(), F.expr("INTERVAL 1 MONTH"))
-    quiet = moved.groupBy("account_id").agg(span.alias("_months")).select(
-        "account_id", F.explode("_months").alias("m"), none.alias("credits"), none.alias("debits"), F.lit(0).cast("long").alias("n_txns")
-    )
-    months = moved.union(quiet).groupBy("account_id", "m").agg(*[F.sum(c).alias(c) for c in ("credits", "debits", "n_txns")])
+    account = Window.partitionBy("account_id").orderBy("m")
     change = F.col("credits") - F.col("debits")
-    closing = F.sum(change).over(Window.partitionBy("account_id").orderBy("m"))
-    amounts = {"opening_balance": closing - change, "credits": F.col("credits"), "debits": F.col("debits"), "closing_balance": closing}
+    balances = moved.withColumn("_closing", F.sum(change).over(account)).withColumn("_next", F.lead("m").over(account))
+    # quiet months follow from the month before them, so only months with transactions are grouped and sorted
+    last = F.coalesce(F.add_months("_next", -1), ledger.agg(F.max(month)).scalar())
+    months = balances.select("*", F.posexplode_outer(F.sequence("m", last, F.expr("INTERVAL 1 MONTH"))).alias("_quiet", "_month"))
+    quiet, closing = F.coalesce(F.col("_quiet"), F.lit(0)) > 0, F.col("_closing")
+    amounts = {
+        "opening_balance": F.when(quiet, closing).otherwise(closing - change), "credits": F.when(quiet, none).otherwise(F.col("credits")),
+        "debits": F.when(quiet, none).otherwise(F.col("debits")), "closing_balance": closing,
+    }
     return months.select(
-        "account_id", F.date_format("m", "yyyy-MM").alias("month"), *[c.cast(MONEY).alias(n) for n, c in amounts.items()], "n_txns"
+        "account_id", F.date_format("_month", "yyyy-MM").alias("month"), *[c.cast(MONEY).alias(n) for n, c in amounts.items()],
+        F.when(quiet, 0).otherwise(F.col("n_txns")).alias("n_txns"),
     )
 
 

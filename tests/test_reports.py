@@ -90,3 +90,17 @@ def test_price_differences_and_baskets(spark, folder):
 def test_a_missing_key_on_both_sides_is_one_key(spark):
     one, other = (spark.createDataFrame([(None, v), (1, 5)], "k long, v long") for v in (3, 4))
     assert _rows(table_diff(one, other, ["k"], ["v"])) == [(None, "mismatch")] and _rows(table_diff(one, one, ["k"], ["v"])) == []
+
+
+def test_quiet_months_are_added_after_the_last_shuffle(spark, folder):
+    plan = ledger.account_monthly_statements(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_statements_of_rows_without_a_month(spark, tmp_path):
+    one = [(1, None, Decimal(5), "credit"), (1, D1, Decimal(2), "debit"), (2, D3, Decimal(1), "credit")]
+    spark.createDataFrame(one, "account_id long, txn_ts timestamp_ntz, amount decimal(18,2), txn_type string").write.parquet(f"{tmp_path}/ledger.parquet")
+    out = ledger.account_monthly_statements(spark, str(tmp_path)).where("account_id = 1").orderBy("month").collect()
+    assert [(r.month, int(r.opening_balance), int(r.closing_balance), r.n_txns) for r in out] == [
+        (None, 0, 5, 1), ("2024-11", 5, 3, 1), ("2024-12", 3, 3, 0), ("2025-01", 3, 3, 0), ("2025-02", 3, 3, 0)
+    ]
