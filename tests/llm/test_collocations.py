@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tablecraft.llm import collocations
@@ -63,3 +64,15 @@ def test_collocations_equal_brute_force(spark, rows, monkeypatch):
 
 def test_no_rows(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_copies_in_one_shard_are_no_candidates_below_the_support(spark):
+    """Copies of a made-up text share a shard, where 12 reach the lowered support of 10."""
+    def marked(shards):
+        texts = spark.createDataFrame([("en", 1, s, bytearray(b"one two three")) for s in shards], "lang string, seed long, shard long, bytes binary")
+        marks = collocations._Marks(1, 1 << 16, np.zeros(1 << 13, dtype=np.uint8))
+        collocations._mine(texts, (1, 2), marks, 30)
+        return int(np.unpackbits(marks.bits).sum())
+
+    assert marked([0] * 12) == marked([0] * 20 + [1] * 9) == 0
+    assert marked([0] * 30) == marked([0] * 11 + [1] * 10 + [2] * 9) == 5
