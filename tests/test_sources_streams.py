@@ -266,3 +266,20 @@ def test_streams_take_many_small_files_at_once(spark):
     out = jobs.stream_session_windows(spark, src, spark.createDataFrame([], schema).schema, os.path.join(root, "out"), ckpt)
     assert rows(out, "user_id", "n_events") == [(1, 12)]
     assert [f for f in os.listdir(os.path.join(ckpt, "offsets")) if not f.startswith(".")] == ["0"]
+
+
+def _one_batch(spark, job, columns):
+    """Runs `job` on six small files and checks that they shared a micro-batch; returns the result."""
+    root = tempfile.mkdtemp(prefix="small-")
+    src, ckpt = os.path.join(root, "src"), os.path.join(root, "ckpt")
+    arrived = spark.range(6).selectExpr(*columns)
+    arrived.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(src)
+    out = job(spark, src, arrived.schema, os.path.join(root, "out"), ckpt)
+    assert [f for f in os.listdir(os.path.join(ckpt, "offsets")) if not f.startswith(".")] == ["0"]
+    return out
+
+
+def test_zombie_stream_takes_small_files_at_once(spark):
+    at = "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 10 * id) AS event_ts"
+    out = _one_batch(spark, jobs.stream_zombie_sessions, ["id AS event_id", "1L AS user_id", "'s' AS session_id", "'scroll' AS event_type", at])
+    assert rows(out) == [("s", 1, 50, 6)]
