@@ -283,3 +283,9 @@ def test_zombie_stream_takes_small_files_at_once(spark):
     at = "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 10 * id) AS event_ts"
     out = _one_batch(spark, jobs.stream_zombie_sessions, ["id AS event_id", "1L AS user_id", "'s' AS session_id", "'scroll' AS event_type", at])
     assert rows(out) == [("s", 1, 50, 6)]
+
+
+def test_sales_stream_takes_small_files_at_once(spark):
+    at = "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(id) AS ingested_at"
+    out = _one_batch(spark, jobs.stream_purchase_upsert, ["id % 2 AS sale_id", "id AS quantity", at])
+    assert rows(out, "sale_id", "quantity") == [(0, 4), (1, 5)]
