@@ -289,3 +289,9 @@ def test_sales_stream_takes_small_files_at_once(spark):
     at = "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(id) AS ingested_at"
     out = _one_batch(spark, jobs.stream_purchase_upsert, ["id % 2 AS sale_id", "id AS quantity", at])
     assert rows(out, "sale_id", "quantity") == [(0, 4), (1, 5)]
+
+
+def test_sensor_stream_takes_small_files_at_once(spark):
+    at = "timestamp_ntz'2024-01-01 00:00:00' AS reading_ts"
+    out = _one_batch(spark, jobs.stream_sensor_window_stats, ["1L AS sensor_id", "'temp' AS metric", "CAST(id AS double) AS reading", at])
+    assert rows(out, "n_rows", "avg_reading") == [(6, 2.5)]
