@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tablecraft.plans import files, ledger
 from tablecraft.sources.loads import merge_load
@@ -295,3 +296,27 @@ def test_sensor_stream_takes_small_files_at_once(spark):
     at = "timestamp_ntz'2024-01-01 00:00:00' AS reading_ts"
     out = _one_batch(spark, jobs.stream_sensor_window_stats, ["1L AS sensor_id", "'temp' AS metric", "CAST(id AS double) AS reading", at])
     assert rows(out, "n_rows", "avg_reading") == [(6, 2.5)]
+
+
+@pytest.fixture
+def started(monkeypatch):
+    """The streaming queries that a test starts."""
+    queries, start = [], DataStreamWriter.start
+
+    def begin(writer, *args, **options):
+        queries.append(start(writer, *args, **options))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", begin)
+    return queries
+
+
+def _rows_counted(queries):
+    """Rows of state as counted by each stateful operator; counting them costs a look-up for every write."""
+    return [s["numRowsTotal"] for q in queries for p in q.recentProgress for s in p["stateOperators"]]
+
+
+def test_zombie_stream_writes_state_without_counting_it(spark, started):
+    at = "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 10 * id) AS event_ts"
+    _one_batch(spark, jobs.stream_zombie_sessions, ["id AS event_id", "1L AS user_id", "'s' AS session_id", "'scroll' AS event_type", at])
+    assert _rows_counted(started) == [0, 0]
