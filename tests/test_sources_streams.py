@@ -320,3 +320,9 @@ def test_zombie_stream_writes_state_without_counting_it(spark, started):
     at = "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 10 * id) AS event_ts"
     _one_batch(spark, jobs.stream_zombie_sessions, ["id AS event_id", "1L AS user_id", "'s' AS session_id", "'scroll' AS event_type", at])
     assert _rows_counted(started) == [0, 0]
+
+
+def test_sensor_stream_writes_state_without_counting_it(spark, started):
+    at = "timestamp_ntz'2024-01-01 00:00:00' AS reading_ts"
+    _one_batch(spark, jobs.stream_sensor_window_stats, ["1L AS sensor_id", "'temp' AS metric", "CAST(id AS double) AS reading", at])
+    assert _rows_counted(started) == [0]
